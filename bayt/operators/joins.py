@@ -34,3 +34,12 @@ def broadcast_bounded(df: DataFrame) -> DataFrame:
     junk dimension of at most 512 flag combinations.
     """
     return F.broadcast(df)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a scalar statistic, a pair of bounds) to every row.
+
+    The one-row side is broadcast, so the large side is neither shuffled nor
+    paired with anything but that single row.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -46,6 +46,8 @@ _city = (
     f"WHEN contains(strip_accents(lower({_trim('ville')})), 'casa') THEN 'casablanca' "
     f"ELSE strip_accents(lower({_trim('ville')})) END"
 )
+# The canonical city of the raw ``ville`` column.
+CANONICAL_CITY_EXPR = _city
 _type_guess = (
     "CASE WHEN contains(lower(titre), 'villa') THEN 'villa' WHEN contains(lower(titre), 'appartement') THEN 'appartement' "
     "WHEN contains(lower(titre), 'terrain') THEN 'terrain' WHEN contains(lower(titre), 'duplex') THEN 'duplex' "

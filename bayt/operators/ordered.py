@@ -29,34 +29,55 @@ def fill_ordered(df: DataFrame, value: str, order: str, range_width: int = FILL_
     o = F.col(order)
     rng = F.floor(o / F.lit(range_width)).cast("long")
     d = df.withColumn("_fr", rng)
-    w_up = Window.partitionBy("_fr").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_down = Window.partitionBy("_fr").orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both fills use running frames (unbounded preceding to current row), which
+    # Spark evaluates incrementally; the later-value fill runs over the reversed order.
+    w_up = Window.partitionBy("_fr").orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_down = Window.partitionBy("_fr").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_prev", F.last(value, ignorenulls=True).over(w_up)).withColumn(
-        "_next", F.first(value, ignorenulls=True).over(w_down)
+        "_next", F.last(value, ignorenulls=True).over(w_down)
     )
     known_order = F.when(F.col(value).isNotNull(), o)
     ranges = df.withColumn("_fr", rng).groupBy("_fr").agg(
         F.max_by(value, known_order).alias("_last"), F.min_by(value, known_order).alias("_first")
     )
     # One row per range: small enough for a single ordered window.
-    w_all = Window.partitionBy(F.lit(0)).orderBy("_fr")
-    ranges = ranges.withColumn(
-        "_carry_prev", F.last("_last", ignorenulls=True).over(w_all.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_carry_next", F.first("_first", ignorenulls=True).over(w_all.rowsBetween(1, Window.unboundedFollowing)))
+    w_fwd = Window.partitionBy(F.lit(0)).orderBy(F.col("_fr").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    w_bwd = Window.partitionBy(F.lit(0)).orderBy(F.col("_fr").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_carry_prev", F.last("_last", ignorenulls=True).over(w_fwd)).withColumn(
+        "_carry_next", F.last("_first", ignorenulls=True).over(w_bwd)
+    )
     out = d.join(ranges.select("_fr", "_carry_prev", "_carry_next"), on="_fr", how="left")
     filled = F.coalesce(F.col(value), F.col("_prev"), F.col("_carry_prev"), F.col("_next"), F.col("_carry_next"))
     return out.withColumn(value, filled).drop("_fr", "_prev", "_next", "_carry_prev", "_carry_next")
 
 
-def number_rows(df: DataFrame, order_cols: list[str | Column], name: str, start: int = 1) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in ascending ``order_cols``, fully distributed.
+# Largest row count numbered in a single ordered window.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_rows(
+    df: DataFrame, order_cols: list[str | Column], name: str, start: int = 1, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in ascending ``order_cols``.
+
+    The rows are counted first. Up to ``single_task_rows`` rows are numbered by
+    one ordered window; beyond that, :func:`number_rows_distributed` keeps the
+    work spread over all tasks. Ties in ``order_cols`` are numbered in an
+    unspecified order, so use a unique order for stable numbers.
+    """
+    if df.count() <= single_task_rows:
+        return number_rows_bounded(df, order_cols, name, start)
+    return number_rows_distributed(df, order_cols, name, start)
+
+
+def number_rows_distributed(df: DataFrame, order_cols: list[str | Column], name: str, start: int = 1) -> DataFrame:
+    """Number rows in ascending ``order_cols`` without moving them into one task.
 
     A global sort range-partitions the rows; ``monotonically_increasing_id`` then
     gives each row its position inside its sorted partition, and one offset per
     partition (a table as small as the partition count) turns it into a global
-    number. The sorted rows are checkpointed first, so the positions and the
-    offsets see the same partitions. Ties in ``order_cols`` are numbered in an
-    unspecified order, so use a unique order for stable numbers.
+    number. The sorted rows are written once first, so the positions and the
+    offsets see the same partitions.
     """
     s = (
         df.orderBy(*order_cols)

@@ -15,6 +15,11 @@ exact operator here works on counts instead:
 4. linear interpolation between the two neighbouring ranks.
 
 The result equals linear-interpolation quantiles (``quantile_cont``) exactly.
+
+When a size check shows that every group has few distinct values (room
+counts, build years, prices rounded to thousands), ``percentile`` over the
+histogram with counts as frequencies gives the same values in fewer stages;
+its buffer is then bounded by the checked number of distinct values.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ from bayt.operators.joins import join_null_safe
 
 # Buckets per unit of log1p(|value|); bucket width is about 0.1% of the value.
 BUCKETS_PER_LOG_UNIT = 1024
+# Largest number of distinct values per group for the single-buffer path.
+MAX_BUFFER_VALUES = 100_000
 
 
 def _bucket(v: Column, k: int) -> Column:
@@ -33,12 +40,24 @@ def _bucket(v: Column, k: int) -> Column:
     return F.floor(F.signum(v) * F.log1p(F.abs(v)) * F.lit(float(k))).cast("long")
 
 
+def value_histogram(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """``(by..., _v, _c)``: each distinct non-null value of a group with its row count."""
+    v = F.col(value).cast("double")
+    return (
+        df.select(*by, v.alias("_v"))
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .groupBy(*by, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: list[float],
     by: list[str] | None = None,
     buckets_per_log_unit: int = BUCKETS_PER_LOG_UNIT,
+    max_buffer_values: int = MAX_BUFFER_VALUES,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``by`` group, ignoring nulls and NaN.
 
@@ -46,16 +65,29 @@ def exact_quantiles(
     (double) and ``n`` (the group's non-null count). Null group keys form their
     own group. Groups without any value are absent. Quantiles interpolate
     linearly at position ``(n - 1) * q`` of the sorted values.
+
+    The distinct values per group are counted first. When no group has more
+    than ``max_buffer_values`` of them, ``percentile`` over the (value, count)
+    histogram is exact and its buffer holds at most that many entries.
+    Otherwise the bucketed path runs, whose memory does not depend on the data.
     """
     by = list(by or [])
-    v = F.col(value).cast("double")
-    hist = (
-        df.select(*by, v.alias("_v"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .groupBy(*by, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", _bucket(F.col("_v"), buckets_per_log_unit))
-    )
+    hist = value_histogram(df, value, by)
+    widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).collect()[0][0]
+    if widest is not None and widest <= max_buffer_values:
+        agg = hist.groupBy(*by).agg(
+            F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"), F.sum("_c").alias("n")
+        )
+        pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("_q").alias("value"))
+        return agg.select(*by, "n", F.explode(pairs).alias("_p")).select(
+            *by, F.col("_p.prob").alias("prob"), F.col("_p.value").alias("value"), F.col("n").cast("long").alias("n")
+        )
+    return _bucketed_quantiles(hist, probs, by, buckets_per_log_unit)
+
+
+def _bucketed_quantiles(hist: DataFrame, probs: list[float], by: list[str], buckets_per_log_unit: int) -> DataFrame:
+    """Exact quantiles from a value histogram, ranking only the log-scale buckets that hold the wanted ranks."""
+    hist = hist.withColumn("_b", _bucket(F.col("_v"), buckets_per_log_unit))
     buckets = hist.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
     # The bucket table has a constant bound per group, so a window over one
     # group's buckets (or over all of them when there is no grouping) is small.
@@ -96,7 +128,7 @@ def exact_quantiles(
     hi = F.element_at(F.col("_m"), F.col("_w.r1"))
     frac = (F.col("_n") - 1) * F.col("_w.prob") - F.col("_w.r0")
     val = F.when(F.col("_w.r0") == F.col("_w.r1"), lo).otherwise(lo + (hi - lo) * frac)
-    return out.select(*by, F.col("_w.prob").alias("prob"), val.alias("value"), F.col("_n").alias("n"))
+    return out.select(*by, F.col("_w.prob").alias("prob"), val.alias("value"), F.col("_n").cast("long").alias("n"))
 
 
 def approx_quantiles(

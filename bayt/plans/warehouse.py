@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bayt.operators.joins import join_null_safe
 from bayt.operators.ordered import number_rows, number_rows_bounded
 from bayt.plans.schema import DETAIL_FLAGS, ROOM_COLUMNS
+from bayt.session import materialize
 
 UNKNOWN = "unknown"
 
@@ -256,12 +257,18 @@ def resolve_facts(p: GoldParts, category: DataFrame | None = None) -> DataFrame:
     )
 
 
-def build_warehouse(silver: DataFrame, check_ids: bool = True) -> Warehouse:
-    """Silver rows to the 13 gold tables; fails on a repeated listing id before anything is built."""
+def build_warehouse(silver: DataFrame, check_ids: bool = True, persist=None) -> Warehouse:
+    """Silver rows to the 13 gold tables; fails on a repeated listing id before anything is built.
+
+    ``persist(df, name)`` stores one table and returns it read back; by default
+    each table is written once to the checkpoint folder, so reports over the
+    warehouse scan plain tables instead of re-deriving the keys.
+    """
     if check_ids:
         check_unique_ids(silver)
+    persist = persist or (lambda df, name: materialize(df))
     p = build_parts(silver)
-    tables = {
+    lazy = {
         "subdim_ville": p.ville.select("ville_id", "ville"),
         "subdim_quartier": p.quartier.select("quartier_id", "quartier"),
         "subdim_type_bien": p.type_bien.select("type_id", "type_bien"),
@@ -279,7 +286,9 @@ def build_warehouse(silver: DataFrame, check_ids: bool = True) -> Warehouse:
                                   F.col("age_estime").cast("int").alias("age_estime")),
         "fact_annonces": resolve_facts(p),
     }
-    wh = Warehouse(tables, p.rejects.select("line_no", "annonce_id", "reason"))
+    tables = {name: persist(df, name) for name, df in lazy.items()}
+    rejects = persist(p.rejects.select("line_no", "annonce_id", "reason"), "fact_rejects")
+    wh = Warehouse(tables, rejects)
     wh.parts = p
     return wh
 

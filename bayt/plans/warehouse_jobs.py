@@ -22,7 +22,7 @@ from bayt.plans.warehouse import (
     flat_view,
 )
 from bayt.session import new_run_id
-from bayt.sources.tables import audit_row, export_csv, layer_path, publish_run, write_clustered
+from bayt.sources.tables import audit_row, export_csv, layer_path, record_run, write_clustered
 
 log = logging.getLogger(__name__)
 
@@ -35,28 +35,33 @@ def warehouse_of(spark: SparkSession, source_dir: str) -> Warehouse:
     return build_warehouse(silver_of(spark, source_dir))
 
 
-def publish_warehouse(wh: Warehouse, root: str | None = None, run_id: str | None = None) -> str:
-    """Write the 13 gold tables and the fact rejects as one run, export the flat view, audit the load."""
-    spark = wh.fact.sparkSession
+def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str | None = None) -> tuple[Warehouse, str]:
+    """Build the 13 gold tables and the fact rejects straight into one run folder, record the run,
+    export the flat view and audit the load. A repeated listing id fails before anything is written."""
+    spark = silver.sparkSession
     run_id = run_id or new_run_id()
-    tables = dict(wh.tables)
-    tables["fact_rejects"] = wh.rejects
+    base = f"{layer_path(spark, 'gold', root)}/runs/{run_id}"
+
+    def persist(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
     try:
-        publish_run(spark, "gold", tables, root, run_id)
+        wh = build_warehouse(silver, persist=persist)
+        record_run(spark, "gold", run_id, [*wh.tables, "fact_rejects"], root)
         export_csv(flat_view(wh), f"{layer_path(spark, 'exports', root)}/flat/{run_id}")
-        rows = spark.read.parquet(f"{layer_path(spark, 'gold', root)}/runs/{run_id}/fact_annonces").count()
+        rows = wh.fact.count()
     except Exception as exc:
         audit_row(spark, "gold", "fact_annonces", None, "FAILED", str(exc)[:2000], root)
         raise
     audit_row(spark, "gold", "fact_annonces", rows, "SUCCESS", None, root)
-    return run_id
+    return wh, run_id
 
 
 def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the warehouse; returns the fact table of the published run."""
-    wh = warehouse_of(spark, source_dir)
-    run_id = publish_warehouse(wh)
-    return spark.read.parquet(f"{layer_path(spark, 'gold')}/runs/{run_id}/fact_annonces")
+    wh, _ = publish_warehouse(silver_of(spark, source_dir))
+    return wh.fact
 
 
 def dim_lookups_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,14 +54,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as a Parquet table in the checkpoint folder and read it back.
 
-    Later stages that join statistics back to these rows read the checkpoint
-    instead of recomputing every earlier step, and a lost executor costs a
-    re-read rather than a recomputation of the whole chain.
+    This cuts the lineage: later stages that join statistics back to these
+    rows read the table instead of recomputing every earlier step, and a lost
+    executor costs a re-read rather than a recomputation of the whole chain.
+    Unlike ``checkpoint()``, the rows are computed only once, and later reads
+    get column pruning and filter pushdown.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_id() -> str:

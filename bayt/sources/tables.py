@@ -43,11 +43,16 @@ def publish_run(spark: SparkSession, layer: str, tables: dict[str, DataFrame], r
     base = layer_path(spark, layer, root)
     for name, df in tables.items():
         write_table(df, f"{base}/runs/{run_id}/{name}")
+    record_run(spark, layer, run_id, list(tables), root)
+    return run_id
+
+
+def record_run(spark: SparkSession, layer: str, run_id: str, tables: list[str], root: str | None = None) -> None:
+    """Append the run to the layer manifest once all its tables are written; readers then switch to it."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(run_id, now, sorted(tables))], MANIFEST_SCHEMA).write.mode("append").parquet(
-        f"{base}/_manifest"
+        f"{layer_path(spark, layer, root)}/_manifest"
     )
-    return run_id
 
 
 def current_run(spark: SparkSession, layer: str, root: str | None = None) -> str | None:

@@ -35,3 +35,25 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def cleaned(spark, sf001):
+    """The silver cleaning of the sf0.01 listings, shared by the tests."""
+    from bayt.plans.cleaning_jobs import bronze_rows
+    from bayt.plans.listings import clean_listings
+
+    return clean_listings(bronze_rows(spark, sf001))
+
+
+@pytest.fixture(scope="session")
+def warehouse(cleaned):
+    """The gold warehouse built from the shared silver rows."""
+    from bayt.plans.warehouse import build_warehouse
+
+    return build_warehouse(cleaned.silver)

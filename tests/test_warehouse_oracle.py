@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
+from bayt.plans import warehouse as W
 from bayt.plans import warehouse_jobs as jobs
 from bayt.plans import warehouse_sql as sql
 from tests.oracle import assert_same_rows, duckdb_frame
 
 CASES = [
-    ("build_warehouse", jobs.build_warehouse_job, sql.BUILD_WAREHOUSE_SQL, ["annonce_id"]),
-    ("dim_lookups", jobs.dim_lookups_job, sql.DIM_LOOKUPS_SQL, ["dimension", "value"]),
-    ("dim_rooms", jobs.dim_rooms_job, sql.DIM_ROOMS_SQL, ["caracteristique_id"]),
-    ("dim_date", jobs.dim_date_job, sql.DIM_DATE_SQL, ["date_id"]),
-    ("dim_localisation", jobs.dim_localisation_job, sql.DIM_LOCALISATION_SQL, ["localisation_id"]),
-    ("dim_bien", jobs.dim_bien_job, sql.DIM_BIEN_SQL, ["bien_id"]),
-    ("dim_category", jobs.dim_category_job, sql.DIM_CATEGORY_SQL, ["prix_category_id"]),
-    ("dim_category_compat", jobs.dim_category_compat_job, sql.DIM_CATEGORY_COMPAT_SQL, ["prix_category_id"]),
-    ("dim_junk_flags", jobs.dim_junk_flags_job, sql.DIM_JUNK_FLAGS_SQL, ["detail_id"]),
-    ("dim_anomalies", jobs.dim_anomalies_job, sql.DIM_ANOMALIES_SQL, ["anomalie_id"]),
-    ("fact_rejects", jobs.fact_rejects_job, sql.FACT_REJECTS_SQL, ["line_no"]),
-    ("build_fact_compat", jobs.build_fact_compat_job, sql.BUILD_FACT_COMPAT_SQL, ["annonce_id"]),
-    ("export_flat_csv", jobs.export_flat_csv_job, sql.EXPORT_FLAT_CSV_SQL, ["annonce_id"]),
-    ("write_clustered_fact", jobs.write_clustered_fact_job, sql.WRITE_CLUSTERED_FACT_SQL, ["annonce_id"]),
+    ("fact", lambda wh: wh.fact, sql.BUILD_WAREHOUSE_SQL, ["annonce_id"]),
+    ("dim_lookups", W.dim_lookups, sql.DIM_LOOKUPS_SQL, ["dimension", "value"]),
+    ("dim_rooms", lambda wh: wh["subdim_caracteristique"], sql.DIM_ROOMS_SQL, ["caracteristique_id"]),
+    ("dim_date", lambda wh: wh["dim_date"], sql.DIM_DATE_SQL, ["date_id"]),
+    ("dim_localisation", lambda wh: wh["dim_localisation"], sql.DIM_LOCALISATION_SQL, ["localisation_id"]),
+    ("dim_bien", lambda wh: wh["dim_bien"], sql.DIM_BIEN_SQL, ["bien_id"]),
+    ("dim_category", lambda wh: wh["dim_category"], sql.DIM_CATEGORY_SQL, ["prix_category_id"]),
+    ("dim_junk_flags", lambda wh: wh["subdim_anomalie_detail"], sql.DIM_JUNK_FLAGS_SQL, ["detail_id"]),
+    ("dim_anomalies", lambda wh: wh["dim_anomalies"], sql.DIM_ANOMALIES_SQL, ["anomalie_id"]),
+    ("fact_rejects", lambda wh: wh.rejects, sql.FACT_REJECTS_SQL, ["line_no"]),
+    ("export_flat_csv", W.flat_view, sql.EXPORT_FLAT_CSV_SQL, ["annonce_id"]),
+    ("clustered_fact", W.clustered_fact, sql.WRITE_CLUSTERED_FACT_SQL, ["annonce_id"]),
 ]
 
 
-@pytest.mark.parametrize("name,job,query,key", CASES, ids=[c[0] for c in CASES])
-def test_gold_matches_sql(spark, data_root, name, job, query, key):
-    folder = os.path.join(data_root, "sf0.01")
-    expected = duckdb_frame(query, folder)
-    assert_same_rows(job(spark, folder), expected, key)
+@pytest.mark.parametrize("name,pick,query,key", CASES, ids=[c[0] for c in CASES])
+def test_gold_matches_sql(warehouse, sf001, name, pick, query, key):
+    assert_same_rows(pick(warehouse), duckdb_frame(query, sf001), key)
+
+
+def test_compat_category_and_facts_match_sql(cleaned, sf001):
+    facts, compat = W.build_fact_compat(cleaned.silver)
+    assert_same_rows(compat, duckdb_frame(sql.DIM_CATEGORY_COMPAT_SQL, sf001), ["prix_category_id"])
+    assert_same_rows(facts, duckdb_frame(sql.BUILD_FACT_COMPAT_SQL, sf001), ["annonce_id"])
+
+
+def test_published_build_and_clustered_layout(spark, sf001):
+    fact = jobs.build_warehouse_job(spark, sf001)
+    assert_same_rows(fact, duckdb_frame(sql.BUILD_WAREHOUSE_SQL, sf001), ["annonce_id"])
+    back = jobs.write_clustered_fact_job(spark, sf001)
+    assert back.count() == fact.count()
+    assert "pub_year" in back.columns

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayt.functions.text import canonical_city
+from bayt.operators.joins import attach_row
 from bayt.operators.quantiles import approx_quantiles, exact_quantiles, stack_values
 from bayt.plans.listings import (
     CleaningConfig,
-    clean_listings,
     coerce_types,
     dedup_rows,
     fill_dates,
@@ -115,8 +115,7 @@ def label_by_global_quantiles_job(spark: SparkSession, source_dir: str) -> DataF
         F.count_if(F.col("transaction") == cfg.sale_label).alias("s"),
     )
     fallback = F.when(F.col("s") > F.col("r"), F.lit(cfg.sale_label)).otherwise(F.lit(cfg.rental_label))
-    # The counts table is one row.
-    return labelled.crossJoin(F.broadcast(counts.select(fallback.alias("_fb")))).select(
+    return attach_row(labelled, counts.select(fallback.alias("_fb"))).select(
         "line_no", F.coalesce(F.col("transaction"), F.col("_fb")).alias("transaction")
     )
 
@@ -139,42 +138,6 @@ def impute_year_built_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return res.base.select("line_no", "annee_construction")
 
 
-def silver_rows(spark: SparkSession, source_dir: str, cfg: CleaningConfig | None = None) -> DataFrame:
-    return clean_listings(bronze_rows(spark, source_dir), cfg).silver
-
-
-def flag_outliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """IQR outlier flags: price per transaction, area and rooms globally."""
-    return silver_rows(spark, source_dir).select(
-        "line_no", "prix_outlier", "surface_outlier", "nb_chambres_outlier", "nb_salles_bain_outlier", "etage_outlier"
-    )
-
-
-def flag_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule flags: impossible rooms for the area, luxury, low price, small area."""
-    return silver_rows(spark, source_dir).select(
-        "line_no", "logic_anomaly", "luxury", "suspicious_price", "suspicious_surface"
-    )
-
-
-def flag_anomaly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unit price, broken-ratio flag and overall anomaly flag."""
-    return silver_rows(spark, source_dir).select("line_no", "prix_par_m2", "prix_par_m2_broken", "is_anomaly")
-
-
-def derive_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated age and calendar parts; logs the count of future build years."""
-    cfg = CleaningConfig()
-    silver = silver_rows(spark, source_dir, cfg)
-    log.info("future build years: %d", silver.where(F.col("annee_construction") > cfg.as_of_year).count())
-    return silver.select("line_no", "age_estime", "year", "month", "quarter", "day")
-
-
-def band_listings_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Area bands and price quartile bands."""
-    return silver_rows(spark, source_dir).select("line_no", "categorie_surface", "categorie_prix")
-
-
 def _price_stat_rows(res, approx: bool) -> DataFrame:
     """The named price statistics as rows of (stat, value, rows)."""
     spark = res.base.sparkSession
@@ -227,16 +190,3 @@ def price_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_quantiles_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same statistics from ``percentile_approx``, for very large inputs (opt-in)."""
     return _price_stat_rows(prepare_base(bronze_rows(spark, source_dir)), approx=True)
-
-
-def flag_price_outliers_global_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Price outliers against one pooled fence, next to the per-transaction flag."""
-    res = clean_listings(bronze_rows(spark, source_dir))
-    q1, q3 = res.price_stats.get("prix", 0.25), res.price_stats.get("prix", 0.75)
-    p = F.col("prix")
-    if q1 is None:
-        flag = F.lit(False)
-    else:
-        iqr = q3 - q1
-        flag = F.coalesce((p < F.lit(q1 - 1.5 * iqr)) | (p > F.lit(q3 + 1.5 * iqr)), F.lit(False))
-    return res.silver.select("line_no", flag.alias("prix_outlier_global"), "prix_outlier")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from bayt.functions.parse import parse_iso_date, parse_number, to_int_truncated
 from bayt.functions.text import canonical_city, normalize_label
 from bayt.operators.dedup import dedup_exact
+from bayt.operators.joins import attach_row
 from bayt.operators.impute import fill_group_median, fill_group_mode, group_mode, infer_from_keywords
 from bayt.operators.ordered import fill_ordered
 from bayt.operators.quantiles import collect_stats, exact_quantiles, stack_values
@@ -123,7 +124,7 @@ def label_transactions(typed: DataFrame, cfg: CleaningConfig, stats: Transaction
 def fill_with_global_mode(labelled: DataFrame) -> DataFrame:
     """Give undecided transactions the overall most frequent label (ties take the smallest)."""
     mode = group_mode(labelled, "transaction", [], "_mode")
-    return labelled.crossJoin(F.broadcast(mode)).withColumn(
+    return attach_row(labelled, mode).withColumn(
         "transaction", F.coalesce(F.col("transaction"), F.col("_mode"))
     ).drop("_mode")
 

@@ -17,7 +17,7 @@ from bayt.plans.listings import CleaningConfig, clean_counts, clean_listings
 from bayt.plans.warehouse_jobs import publish_warehouse
 from bayt.session import new_run_id
 from bayt.sources.bronze import stage_rows
-from bayt.sources.tables import audit_row, export_csv, layer_path, publish_run, read_published
+from bayt.sources.tables import audit_row, export_csv, layer_path, publish_run, read_published, source_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,14 @@ def load_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze
 
 
-def publish_silver(bronze: DataFrame, root: str | None = None, cfg: CleaningConfig | None = None) -> tuple[DataFrame, dict]:
+def publish_silver(bronze: DataFrame, root: str | None = None, cfg: CleaningConfig | None = None,
+                   source: str | None = None) -> tuple[DataFrame, dict]:
     """Clean bronze rows, replace the silver table, export it as CSV, report counts and audit the load."""
     spark = bronze.sparkSession
     try:
         res = clean_listings(bronze.select("line_no", *[c for c in bronze.columns if c not in ("line_no", "source_file", "_loaded_at")]), cfg)
         run_id = new_run_id()
-        publish_run(spark, "silver", {"annonces_clean": res.silver}, root, run_id)
+        publish_run(spark, "silver", {"annonces_clean": res.silver}, root, run_id, source)
         silver = spark.read.parquet(f"{layer_path(spark, 'silver', root)}/runs/{run_id}/annonces_clean")
         export_csv(silver, f"{layer_path(spark, 'exports', root)}/silver/{run_id}")
         counts = clean_counts(res)
@@ -75,11 +76,12 @@ def publish_silver(bronze: DataFrame, root: str | None = None, cfg: CleaningConf
 
 def clean_listings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze to the 32-column silver table, published, exported and audited."""
-    silver, _ = publish_silver(stage_rows(read_listings_raw(spark, source_dir)))
+    fp = source_fingerprint(spark, [f"{source_dir}/listings_raw.parquet"])
+    silver, _ = publish_silver(stage_rows(read_listings_raw(spark, source_dir)), source=fp)
     return silver
 
 
-def run_full_refresh(spark: SparkSession, raw: DataFrame, root: str | None = None) -> DataFrame:
+def run_full_refresh(spark: SparkSession, raw: DataFrame, root: str | None = None, source: str | None = None) -> DataFrame:
     """Bronze, silver and gold in order, each from the previous layer's published table.
 
     Returns one row per layer that ran. When a layer fails, its row is FAILED
@@ -94,9 +96,9 @@ def run_full_refresh(spark: SparkSession, raw: DataFrame, root: str | None = Non
     steps = [
         ("bronze", "stg_annonces", lambda: load_staging(spark, raw, root)[1]),
         ("silver", "annonces_clean",
-         lambda: publish_silver(read_published(spark, "bronze", "stg_annonces", root), root)[1]["silver_rows"]),
+         lambda: publish_silver(read_published(spark, "bronze", "stg_annonces", root), root, source=source)[1]["silver_rows"]),
         ("gold", "fact_annonces",
-         lambda: publish_warehouse(read_published(spark, "silver", "annonces_clean", root), root)[0].fact.count()),
+         lambda: publish_warehouse(read_published(spark, "silver", "annonces_clean", root), root, source=source)[0].fact.count()),
     ]
     for layer, table, run in steps:
         t0 = time.perf_counter()
@@ -112,4 +114,5 @@ def run_full_refresh(spark: SparkSession, raw: DataFrame, root: str | None = Non
 
 def run_full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of bronze, silver and gold from listings_raw; rows loaded per layer."""
-    return run_full_refresh(spark, read_listings_raw(spark, source_dir))
+    fp = source_fingerprint(spark, [f"{source_dir}/listings_raw.parquet"])
+    return run_full_refresh(spark, read_listings_raw(spark, source_dir), source=fp)

@@ -1,7 +1,8 @@
 """Report, check and profiling jobs over a folder of raw tables.
 
-Each job takes ``(spark, source_dir)``, builds silver and gold from
-``listings_raw`` and returns its report as a DataFrame.
+Each job takes ``(spark, source_dir)`` and returns its report as a DataFrame,
+computed over the published silver and gold layers built from that folder's
+``listings_raw`` (built and published first when none exists).
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from bayt.plans import measures as M
 from bayt.plans import profile as P
 from bayt.plans import quality as Q
 from bayt.plans.cleaning_jobs import bronze_rows
-from bayt.plans.listings import clean_listings
-from bayt.plans.warehouse import Warehouse, build_warehouse, flat_view
+from bayt.plans.layers import silver_for, warehouse_for
+from bayt.plans.warehouse import Warehouse, flat_view
 
 log = logging.getLogger(__name__)
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return build_warehouse(clean_listings(bronze_rows(spark, source_dir)).silver)
+    return warehouse_for(spark, source_dir)
 
 
 def kpi_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,8 +103,7 @@ def measures_by_grouping_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver_and_gold(spark: SparkSession, source_dir: str):
-    silver = clean_listings(bronze_rows(spark, source_dir)).silver
-    return silver, build_warehouse(silver)
+    return silver_for(spark, source_dir), warehouse_for(spark, source_dir)
 
 
 def check_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,11 +120,11 @@ def check_foreign_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_required_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_required_columns(clean_listings(bronze_rows(spark, source_dir)).silver)
+    return Q.check_required_columns(silver_for(spark, source_dir))
 
 
 def check_ranges_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_ranges(clean_listings(bronze_rows(spark, source_dir)).silver)
+    return Q.check_ranges(silver_for(spark, source_dir))
 
 
 def check_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,25 +167,24 @@ def duplicate_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.value_counts(clean_listings(bronze_rows(spark, source_dir)).silver, ["ville", "type_bien", "transaction"])
+    return P.value_counts(silver_for(spark, source_dir), ["ville", "type_bien", "transaction"])
 
 
 def describe_numeric_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.describe(clean_listings(bronze_rows(spark, source_dir)).silver)
+    return P.describe(silver_for(spark, source_dir))
 
 
 def distinct_cities_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    bronze = bronze_rows(spark, source_dir)
-    return P.distinct_cities(clean_listings(bronze).silver, bronze, canonical_city)
+    return P.distinct_cities(silver_for(spark, source_dir), bronze_rows(spark, source_dir), canonical_city)
 
 
 def flag_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.flag_counts(clean_listings(bronze_rows(spark, source_dir)).silver)
+    return P.flag_counts(silver_for(spark, source_dir))
 
 
 def inspect_range_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.inspect_range_breaks(clean_listings(bronze_rows(spark, source_dir)).silver, Q.RANGE_RULES)
+    return P.inspect_range_breaks(silver_for(spark, source_dir), Q.RANGE_RULES)
 
 
 def sample_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.sample_rows(clean_listings(bronze_rows(spark, source_dir)).silver, n=1000, seed=42)
+    return P.sample_rows(silver_for(spark, source_dir), n=1000, seed=42)

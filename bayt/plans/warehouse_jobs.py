@@ -9,20 +9,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bayt.plans.cleaning_jobs import bronze_rows
 from bayt.plans.listings import CleaningConfig, clean_listings
-from bayt.plans.warehouse import (
-    Warehouse,
-    build_fact_compat,
-    build_warehouse,
-    clustered_fact,
-    dim_lookups,
-    flat_view,
-)
+from bayt.plans.warehouse import Warehouse, build_warehouse, flat_view
 from bayt.session import new_run_id
-from bayt.sources.tables import audit_row, export_csv, layer_path, record_run, write_clustered
+from bayt.sources.tables import audit_row, export_csv, layer_path, record_run
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +23,8 @@ def silver_of(spark: SparkSession, source_dir: str, cfg: CleaningConfig | None =
     return clean_listings(bronze_rows(spark, source_dir), cfg).silver
 
 
-def warehouse_of(spark: SparkSession, source_dir: str) -> Warehouse:
-    return build_warehouse(silver_of(spark, source_dir))
-
-
-def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str | None = None) -> tuple[Warehouse, str]:
+def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str | None = None,
+                      source: str | None = None) -> tuple[Warehouse, str]:
     """Build the 13 gold tables and the fact rejects straight into one run folder, record the run,
     export the flat view and audit the load. A repeated listing id fails before anything is written."""
     spark = silver.sparkSession
@@ -48,7 +37,7 @@ def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str |
 
     try:
         wh = build_warehouse(silver, persist=persist)
-        record_run(spark, "gold", run_id, [*wh.tables, "fact_rejects"], root)
+        record_run(spark, "gold", run_id, [*wh.tables, "fact_rejects"], root, source)
         export_csv(flat_view(wh), f"{layer_path(spark, 'exports', root)}/flat/{run_id}")
         rows = wh.fact.count()
     except Exception as exc:
@@ -59,70 +48,8 @@ def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str |
 
 
 def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and publish the warehouse; returns the fact table of the published run."""
-    wh, _ = publish_warehouse(silver_of(spark, source_dir))
-    return wh.fact
-
-
-def dim_lookups_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """City, district, type, year-built and transaction lookups as (dimension, value, id)."""
-    return dim_lookups(warehouse_of(spark, source_dir))
-
-
-def dim_rooms_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["subdim_caracteristique"]
-
-
-def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["dim_date"]
-
-
-def dim_localisation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["dim_localisation"]
-
-
-def dim_bien_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["dim_bien"]
-
-
-def dim_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["dim_category"]
+    """Build and publish the warehouse from the silver table of the same listings; returns the facts."""
+    from bayt.plans.layers import listings_fingerprint, silver_for
 
-
-def dim_junk_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["subdim_anomalie_detail"]
-
-
-def dim_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_of(spark, source_dir)["dim_anomalies"]
-
-
-def fact_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows kept out of the facts, with the first missing required column."""
-    return warehouse_of(spark, source_dir).rejects
-
-
-def dim_category_compat_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The band-pair category dimension and the facts a three-column join loses per pair."""
-    return build_fact_compat(silver_of(spark, source_dir))[1]
-
-
-def build_fact_compat_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Facts keyed through the band-pair category dimension; mismatched listings are lost."""
-    return build_fact_compat(silver_of(spark, source_dir))[0]
-
-
-def export_flat_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 22-column flat view, also written as a header CSV folder."""
-    flat = flat_view(warehouse_of(spark, source_dir))
-    export_csv(flat, f"{layer_path(spark, 'exports')}/flat/{new_run_id()}")
-    return flat
-
-
-def write_clustered_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Facts with pub_year, written partitioned by year and sorted by date and location keys."""
-    rows = clustered_fact(warehouse_of(spark, source_dir))
-    path = f"{layer_path(spark, 'gold')}/clustered/{new_run_id()}/fact_annonces"
-    write_clustered(rows, path, "pub_year", ["date_id", "localisation_id"])
-    back = spark.read.parquet(path)
-    return back.select(*rows.columns)
+    wh, _ = publish_warehouse(silver_for(spark, source_dir), source=listings_fingerprint(spark, source_dir))
+    return wh.fact

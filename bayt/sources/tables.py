@@ -10,6 +10,7 @@ writes a new run folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ AUDIT_SCHEMA = (
     "log_id string, layer string, table_name string, rows_loaded bigint, load_status string, "
     "error_message string, logged_at timestamp"
 )
-MANIFEST_SCHEMA = "run_id string, published_at timestamp, tables array<string>"
+MANIFEST_SCHEMA = "run_id string, published_at timestamp, tables array<string>, source string"
 
 
 def layer_path(spark: SparkSession, layer: str, root: str | None = None) -> str:
@@ -37,34 +38,56 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def publish_run(spark: SparkSession, layer: str, tables: dict[str, DataFrame], root: str | None = None,
-                run_id: str | None = None) -> str:
+                run_id: str | None = None, source: str | None = None) -> str:
     """Write every table of one run, then record the run in the layer manifest. Returns the run id."""
     run_id = run_id or new_run_id()
     base = layer_path(spark, layer, root)
     for name, df in tables.items():
         write_table(df, f"{base}/runs/{run_id}/{name}")
-    record_run(spark, layer, run_id, list(tables), root)
+    record_run(spark, layer, run_id, list(tables), root, source)
     return run_id
 
 
-def record_run(spark: SparkSession, layer: str, run_id: str, tables: list[str], root: str | None = None) -> None:
-    """Append the run to the layer manifest once all its tables are written; readers then switch to it."""
+def record_run(spark: SparkSession, layer: str, run_id: str, tables: list[str], root: str | None = None,
+               source: str | None = None) -> None:
+    """Append the run to the layer manifest once all its tables are written; readers then switch to it.
+
+    ``source`` is the fingerprint of the input the run was built from.
+    """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_id, now, sorted(tables))], MANIFEST_SCHEMA).write.mode("append").parquet(
+    spark.createDataFrame([(run_id, now, sorted(tables), source)], MANIFEST_SCHEMA).write.mode("append").parquet(
         f"{layer_path(spark, layer, root)}/_manifest"
     )
 
 
-def current_run(spark: SparkSession, layer: str, root: str | None = None) -> str | None:
-    """The newest published run of a layer, or None."""
+def current_run(spark: SparkSession, layer: str, root: str | None = None, source: str | None = None) -> str | None:
+    """The newest published run of a layer (built from ``source`` when given), or None."""
     try:
-        m = spark.read.parquet(f"{layer_path(spark, layer, root)}/_manifest")
-    except Exception:
-        return None
-    last = m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
+        m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{layer_path(spark, layer, root)}/_manifest")
+        if source is not None:
+            m = m.where(F.col("source") == source)
+        last = m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
     return last[0]["run_id"] if last else None
 
 
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    Reads file metadata only. Any rewrite of an input file changes the digest.
+    """
+    parts = []
+    for p in paths:
+        files = spark.read.parquet(p).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        parts += [f"{r[0]}|{r[1]}|{r[2]}" for r in files.collect()]
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
+
 def read_published(spark: SparkSession, layer: str, table: str, root: str | None = None) -> DataFrame:
     """Read one table of the newest published run of a layer."""
     run = current_run(spark, layer, root)

@@ -6,6 +6,7 @@ import pytest
 
 from bayt.plans import cleaning_jobs as jobs
 from bayt.plans import listings_sql as sql
+from bayt.plans import silver_jobs
 from bayt.plans.listings import CleaningConfig, coerce_types, typed_rows
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -51,5 +52,5 @@ def test_stage_matches_sql(cleaned, sf001, name, pick, query):
 
 
 def test_global_price_fence_matches_sql(spark, sf001):
-    assert_same_rows(jobs.flag_price_outliers_global_job(spark, sf001),
+    assert_same_rows(silver_jobs.flag_price_outliers_global_job(spark, sf001),
                      duckdb_frame(sql.FLAG_PRICE_OUTLIERS_GLOBAL_SQL, sf001), ["line_no"])

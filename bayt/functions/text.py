@@ -20,10 +20,9 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Unicode white space (the White_Space property) plus the ASCII separators that
-# Python's str.strip also removes.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# White space trimmed from labels: every character Python's str.isspace accepts
+# (the Unicode White_Space property plus the ASCII separators 0x1C-0x1F).
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def null_missing(c: Column | str, tokens: list[str] | None = None) -> Column:
@@ -35,7 +34,7 @@ def null_missing(c: Column | str, tokens: list[str] | None = None) -> Column:
 def strip_unicode(c: Column | str) -> Column:
     """Trim Unicode white space (no-break space included) at both ends; inner spaces stay."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_label(c: Column | str) -> Column:

@@ -13,19 +13,31 @@ from pyspark.sql import functions as F
 
 from bayt.session import materialize
 
-# Rows of one ordered-fill range: ordinals [k * width, (k + 1) * width).
-FILL_RANGE_WIDTH = 1 << 20
+# Ordered-fill ranges: at least this many ordinals per range, and at most this many ranges.
+MIN_RANGE_WIDTH = 8192
+MAX_RANGES = 65536
 
 
-def fill_ordered(df: DataFrame, value: str, order: str, range_width: int = FILL_RANGE_WIDTH) -> DataFrame:
+def fill_range_width(df: DataFrame, order: str) -> int:
+    """A range width that gives many parallel ranges yet a per-range table of at most MAX_RANGES rows."""
+    lo, hi = df.agg(F.min(order), F.max(order)).collect()[0]
+    if lo is None:
+        return MIN_RANGE_WIDTH
+    return max(MIN_RANGE_WIDTH, -(-(int(hi) - int(lo) + 1) // MAX_RANGES))
+
+
+def fill_ordered(df: DataFrame, value: str, order: str, range_width: int | None = None) -> DataFrame:
     """Fill nulls of ``value`` from the nearest earlier row in ``order``; leading nulls take the nearest later value.
 
     ``order`` is a numeric ordinal (such as a line number). Rows are cut into
-    ranges of ``range_width`` ordinals; each range is filled by a window of its
+    ranges of ``range_width`` ordinals (by default sized from the ordinals'
+    span, see :func:`fill_range_width`); each range is filled by a window of its
     own, and the last and first known values of every range are carried across
     ranges through a per-range table. The result does not depend on how the
     input is partitioned. A column with no value at all stays null.
     """
+    if range_width is None:
+        range_width = fill_range_width(df, order)
     o = F.col(order)
     rng = F.floor(o / F.lit(range_width)).cast("long")
     d = df.withColumn("_fr", rng)

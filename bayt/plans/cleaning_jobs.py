@@ -29,6 +29,7 @@ from bayt.plans.listings import (
     typed_rows,
 )
 from bayt.sources.bronze import bronze_listings
+from bayt.sources.tables import layer_path, publish_run
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,9 @@ def impute_transaction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions normalised and imputed; rows neither sale nor rental are dropped."""
     cfg = CleaningConfig()
     labelled = _labelled(spark, source_dir, cfg)
-    return labelled.where(in_domain(cfg)).select("line_no", "transaction")
+    kept = labelled.where(in_domain(cfg)).select("line_no", "transaction")
+    log.info("rows dropped by transaction: %d", labelled.count() - kept.count())
+    return kept
 
 
 def impute_global_mode_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,9 +124,10 @@ def label_by_global_quantiles_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def transaction_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows dropped for their transaction, with the reason (undecided or out_of_domain)."""
+    """Rows dropped for their transaction, with the reason (undecided or out_of_domain), written to quarantine."""
     res = prepare_base(bronze_rows(spark, source_dir))
-    return res.rejects
+    run_id = publish_run(spark, "quarantine", {"transaction_rejects": res.rejects})
+    return spark.read.parquet(f"{layer_path(spark, 'quarantine')}/runs/{run_id}/transaction_rejects")
 
 
 def impute_rooms_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def publish_silver(bronze: DataFrame, root: str | None = None, cfg: CleaningConf
     try:
         res = clean_listings(bronze.select("line_no", *[c for c in bronze.columns if c not in ("line_no", "source_file", "_loaded_at")]), cfg)
         run_id = new_run_id()
-        publish_run(spark, "silver", {"annonces_clean": res.silver}, root, run_id, source)
+        publish_run(spark, "silver", {"annonces_clean": res.silver, "transaction_rejects": res.rejects}, root, run_id,
+                    source)
         silver = spark.read.parquet(f"{layer_path(spark, 'silver', root)}/runs/{run_id}/annonces_clean")
         export_csv(silver, f"{layer_path(spark, 'exports', root)}/silver/{run_id}")
         counts = clean_counts(res)

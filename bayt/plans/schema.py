@@ -60,5 +60,5 @@ class CleaningConfig:
     # Price bands by global quartiles, lowest first.
     price_labels: tuple[str, str, str, str] = ("economique", "moyen", "haut_standing", "luxe")
     as_of_year: int = 2026
-    # Ordinals per range of the ordered date fill.
-    fill_range_width: int = 1 << 20
+    # Ordinals per range of the ordered date fill; None sizes the ranges from the data.
+    fill_range_width: int | None = None

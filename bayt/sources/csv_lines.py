@@ -59,6 +59,23 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return j.select("file_name", F.col("line_no").cast("long"), *cols)
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Header CSV export files under ``path`` as listing rows: every column text, matched by header name.
+
+    Each file keeps its own header (Spark reads headers per file), columns a
+    file lacks are null, and missing-value tokens are nulled. ``source_file``
+    is the file a row came from.
+    """
+    options = {**CSV_OPTIONS, "header": "true", "inferSchema": "false", "enforceSchema": "false"}
+    raw = spark.read.options(**options).csv(path)
+    present = set(raw.columns)
+    cols = [
+        null_missing(F.col(f"`{c}`")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
+        for c in LISTING_COLUMNS
+    ]
+    return raw.select(F.col("_metadata.file_path").alias("source_file"), *cols)
+
+
 def read_raw_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the raw CSV export lines into listing rows and append them to the bronze CSV staging table."""
     parsed = parse_csv_lines(spark.read.parquet(f"{source_dir}/csv_lines.parquet"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from bayt.plans import cleaning_jobs as jobs
 from bayt.plans import listings_sql as sql
 from bayt.plans import silver_jobs
-from bayt.plans.listings import CleaningConfig, coerce_types, typed_rows
+from bayt.plans.cleaning_jobs import bronze_rows
+from bayt.plans.listings import CleaningConfig, clean_listings, coerce_types, typed_rows
 from tests.oracle import assert_same_rows, duckdb_frame
 
 JOB_CASES = [
@@ -54,3 +57,13 @@ def test_stage_matches_sql(cleaned, sf001, name, pick, query):
 def test_global_price_fence_matches_sql(spark, sf001):
     assert_same_rows(silver_jobs.flag_price_outliers_global_job(spark, sf001),
                      duckdb_frame(sql.FLAG_PRICE_OUTLIERS_GLOBAL_SQL, sf001), ["line_no"])
+
+
+def test_silver_on_odd_tables_matches_sql(spark, data_root):
+    """The odd tables hold nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    res = clean_listings(bronze_rows(spark, folder))
+    assert_same_rows(res.silver, duckdb_frame(sql.CLEAN_LISTINGS_SQL, folder), ["line_no"])
+    assert_same_rows(res.rejects, duckdb_frame(sql.TRANSACTION_REJECTS_SQL, folder), ["line_no"])

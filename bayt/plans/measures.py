@@ -249,6 +249,12 @@ def city_share_by_transaction(wh: Warehouse) -> DataFrame:
                     ["ville", "transaction"], wh=wh)
 
 
+def anomaly_rate_by_city(wh: Warehouse) -> DataFrame:
+    """Data quality per city: listings, anomalies and their share, and the average price without anomalies."""
+    return measures(measure_model(wh), ["total_listings", "anomaly_count", "anomaly_rate", "clean_avg_price"],
+                    ["ville"], wh=wh)
+
+
 def avg_price_by_district(wh: Warehouse) -> DataFrame:
     return measures(measure_model(wh), ["total_listings", "avg_price", "cities"], ["quartier"], wh=wh)
 

@@ -59,6 +59,11 @@ def city_share_by_transaction_job(spark: SparkSession, source_dir: str) -> DataF
     return M.city_share_by_transaction(_warehouse(spark, source_dir))
 
 
+def anomaly_rate_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city: listings, anomalies, anomaly share and the clean average price."""
+    return M.anomaly_rate_by_city(_warehouse(spark, source_dir))
+
+
 def avg_price_by_district_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.avg_price_by_district(_warehouse(spark, source_dir))
 

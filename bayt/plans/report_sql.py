@@ -87,6 +87,12 @@ SELECT ville, count(*) AS total_listings,
   avg(prix_par_m2) FILTER (WHERE NOT is_anomaly AND NOT prix_par_m2_broken) AS clean_unit_price
 FROM model GROUP BY ville"""
 
+ANOMALY_RATE_BY_CITY_SQL = MODEL_STEPS_SQL + """
+SELECT ville, count(*) AS total_listings, count(*) FILTER (WHERE is_anomaly) AS anomaly_count,
+  count(*) FILTER (WHERE is_anomaly) / count(*)::DOUBLE AS anomaly_rate,
+  avg(prix) FILTER (WHERE NOT is_anomaly) AS clean_avg_price
+FROM model GROUP BY ville"""
+
 AVG_AREA_BY_TYPE_SQL = MODEL_STEPS_SQL + """
 SELECT type_bien, count(*) AS total_listings, avg(surface) AS avg_area, avg(prix) AS avg_price FROM model GROUP BY type_bien"""
 

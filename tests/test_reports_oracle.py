@@ -20,6 +20,7 @@ CASES = [
     ("city_rankings", lambda c, wh: M.city_rankings(wh), sql.CITY_RANKINGS_SQL, ["ville"]),
     ("price_band_shares_by_city", lambda c, wh: M.price_band_shares_by_city(wh), sql.PRICE_BAND_SHARES_BY_CITY_SQL, ["ville"]),
     ("clean_unit_price_by_city", lambda c, wh: M.clean_unit_price_by_city(wh), sql.CLEAN_UNIT_PRICE_BY_CITY_SQL, ["ville"]),
+    ("anomaly_rate_by_city", lambda c, wh: M.anomaly_rate_by_city(wh), sql.ANOMALY_RATE_BY_CITY_SQL, ["ville"]),
     ("avg_area_by_type", lambda c, wh: M.avg_area_by_type(wh), sql.AVG_AREA_BY_TYPE_SQL, ["type_bien"]),
     ("city_share_by_transaction", lambda c, wh: M.city_share_by_transaction(wh), sql.CITY_SHARE_BY_TRANSACTION_SQL, ["ville", "transaction"]),
     ("avg_price_by_district", lambda c, wh: M.avg_price_by_district(wh), sql.AVG_PRICE_BY_DISTRICT_SQL, ["quartier"]),

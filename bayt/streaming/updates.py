@@ -8,8 +8,9 @@
   restart resume without loss or duplicates.
 * :func:`daily_changes_stream` keeps per (capture day, canonical city) counts
   of distinct listings and records up to date. Each micro-batch stores its
-  distinct (day, city, listing, record) keys, idempotently per batch, and
-  recounts only the days it touched, so late records revise their own day.
+  distinct (day, city, listing, record) keys, partitioned by day and batch so
+  that a replay is idempotent, and recounts only the days it touched (reading
+  only those days' partitions), so late records revise their own day.
 * :func:`merge_updates` upserts the latest record of each listing (greatest
   ``arrived_at``, then ``update_id``) over the base rows; it is a pure function
   of its inputs, so applying records twice or in another order changes nothing.
@@ -52,16 +53,18 @@ def read_updates_stream(spark: SparkSession, source: str, files_per_trigger: int
 
 def stage_updates_stream(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
                          files_per_trigger: int | None = None):
-    """Start the staging stream (process what is available, then stop); returns the streaming query."""
+    """Start the staging stream (process what is available, then stop); returns the streaming query.
+
+    Run it again after new deliveries land: it resumes from the checkpoint.
+    """
     records = read_updates_stream(spark, source, files_per_trigger).dropDuplicates(["update_id"])
-    return (
+    writer = (
         records.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return writer.trigger(availableNow=True).start()
 
 
 def change_keys(records: DataFrame) -> DataFrame:
@@ -84,32 +87,33 @@ def count_changes(keys: DataFrame) -> DataFrame:
 
 def daily_changes_stream(spark: SparkSession, source: str, keys_path: str, counts_path: str, checkpoint_path: str,
                          files_per_trigger: int | None = None):
-    """Start the daily-changes stream (available data, then stop); returns the streaming query."""
+    """Start the daily-changes stream (process what is available, then stop); returns the streaming query."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         keys = change_keys(batch).withColumn("_batch", F.lit(batch_id).cast("long")).persist()
-        # Replaying a batch after a restart overwrites that batch's keys only.
+        # Keys are stored per (capture day, micro-batch): replaying a batch after a
+        # restart overwrites only that batch's partitions.
         (
             keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch").parquet(keys_path)
-        )
-        touched = keys.select("capture_date").distinct()
-        all_keys = spark.read.schema(CHANGE_KEY_SCHEMA).parquet(keys_path)
-        # Recount the touched days from every batch's keys; untouched days keep their counts.
-        recount = count_changes(all_keys.join(touched, "capture_date", "left_semi"))
-        (
-            recount.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("capture_date").parquet(counts_path)
+            .partitionBy("capture_date", "_batch").parquet(keys_path)
         )
+        # The days one micro-batch touches are few (capture dates of its records).
+        touched = [r[0] for r in keys.select("capture_date").distinct().collect()]
+        if touched:
+            day_keys = spark.read.schema(CHANGE_KEY_SCHEMA).parquet(keys_path).where(F.col("capture_date").isin(touched))
+            # Recount the touched days from every batch's keys; untouched days keep their counts.
+            (
+                count_changes(day_keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("capture_date").parquet(counts_path)
+            )
         keys.unpersist()
 
-    return (
+    writer = (
         read_updates_stream(spark, source, files_per_trigger)
         .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
+    return writer.trigger(availableNow=True).start()
 
 
 def change_records(updates: DataFrame) -> DataFrame:

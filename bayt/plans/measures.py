@@ -113,10 +113,15 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
 
     Returns one row per group that has model rows, with one column per measure.
     ``wh`` is needed for the dimension counts ``city_count`` and ``districts_per_city``.
-    A Column predicate in ``where`` is not tied to a column name, so it is not
-    cleared by measures that fix a transaction.
+    Measures that fix a transaction ignore a transaction filter; all-cities
+    baselines and ranks are computed before a city filter, which then selects
+    rows. A Column predicate in ``where`` is kept as a filter on every measure.
     """
     by = list(by or [])
+    where = dict(where or {})
+    baselines = CITY_BASELINES & set(names)
+    # All-cities baselines see every city: a city filter applies after them.
+    city_filter = {"ville": where.pop("ville")} if baselines and "ville" in where else {}
     rows = _apply_where(model, where)
     # Base aggregates of the row itself, including those ratios and baselines need.
     need = set(names)
@@ -169,7 +174,6 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
         out = out.join(per_city, "ville", "left").withColumn(
             "districts_per_city", F.coalesce("districts_per_city", F.lit(0)).cast("long")
         )
-    baselines = CITY_BASELINES & need
     if baselines:
         if "ville" not in by:
             raise ValueError("city baselines need a grouping by ville")
@@ -193,6 +197,7 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
             out = out.withColumn(
                 "city_rank_volume", F.dense_rank().over(w.orderBy(F.col("total_listings").desc())).cast("int")
             )
+    out = _apply_where(out, city_filter)
     for n in ("total_listings", "anomaly_count", "luxury_count", "clean_listings", "cities"):
         if n in out.columns:
             out = out.withColumn(n, F.col(n).cast("long"))

@@ -126,3 +126,17 @@ def test_measures_filter_override_and_trends(spark):
     price = {(r["year"], r["month"]): r for r in monthly_price_trend(wh).collect()}
     assert price[(2024, 2)]["avg_price"] is None
     assert price[(2024, 3)]["price_moving_avg_3m"] == pytest.approx((1000000 + 8000) / 2)
+
+
+def test_measures_filters_keep_baselines_and_fixed_transactions(spark):
+    rows = [listing(annonce_id=f"A{i}", ville="Agadir", prix="10") for i in range(3)]
+    rows += [listing(annonce_id="B0", ville="Tanger", prix="50", transaction="location")]
+    wh = build_warehouse(clean_listings(bronze(spark, rows)).silver)
+    m = measure_model(wh)
+    only_tanger = measures(m, ["avg_price", "gap_to_market", "city_rank_price", "city_share"], ["ville"],
+                           where={"ville": "tanger"}).collect()
+    assert len(only_tanger) == 1
+    r = only_tanger[0]
+    assert (r["avg_price"], r["gap_to_market"], r["city_rank_price"], r["city_share"]) == (50.0, 30.0, 1, 0.25)
+    rentals = measures(m, ["total_listings", "sale_count"], [], where={"transaction": "location"}).collect()[0]
+    assert (rentals["total_listings"], rentals["sale_count"]) == (1, 3)

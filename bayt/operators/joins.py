@@ -1,4 +1,4 @@
-"""Join helpers: null-safe key joins and size-checked broadcasts."""
+"""Join helpers: null-safe key joins and attaching one-row tables."""
 
 from __future__ import annotations
 
@@ -27,15 +27,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def broadcast_bounded(df: DataFrame) -> DataFrame:
-    """Mark a side for broadcast. Use only where the row count has a proven bound.
-
-    Examples are a one-row statistics table, a domain of a few labels, or a
-    junk dimension of at most 512 flag combinations.
-    """
-    return F.broadcast(df)
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table (a scalar statistic, a pair of bounds) to every row.
 

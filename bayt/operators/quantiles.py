@@ -167,14 +167,6 @@ def stack_values(df: DataFrame, specs: dict[str, Column]) -> DataFrame:
     return df.select(F.explode(arr).alias("_s")).select(F.col("_s.g").alias("stat_group"), F.col("_s.v").alias("value"))
 
 
-def quantile_lookup(q: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Pivot ``exact_quantiles`` output into one row per group with a map ``prob -> value``."""
-    by = list(by or [])
-    return q.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("prob", "value"))).alias("quantiles"), F.max("n").alias("n")
-    )
-
-
 def collect_stats(q: DataFrame, group_col: str = "stat_group") -> dict[tuple[str, float], tuple[float | None, int]]:
     """Bring a small, bounded table of statistics to the driver: ``{(group, prob): (value, n)}``.
 

@@ -336,7 +336,7 @@ def clean_listings(bronze: DataFrame, cfg: CleaningConfig | None = None, approx:
 
 
 def clean_counts(res: CleaningResult) -> dict:
-    """Rows removed as duplicates and dropped by transaction (two small count jobs)."""
+    """Bronze rows, rows removed as duplicates, rows dropped by transaction and silver rows (three count jobs)."""
     if not res.counts:
         bronze_rows = res.bronze.count()
         typed_rows_n = res.typed.count()

@@ -68,16 +68,24 @@ SINGLE_TASK_ROWS = 1_000_000
 
 
 def number_rows(
-    df: DataFrame, order_cols: list[str | Column], name: str, start: int = 1, single_task_rows: int = SINGLE_TASK_ROWS
+    df: DataFrame,
+    order_cols: list[str | Column],
+    name: str,
+    start: int = 1,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ascending ``order_cols``.
 
-    The rows are counted first. Up to ``single_task_rows`` rows are numbered by
-    one ordered window; beyond that, :func:`number_rows_distributed` keeps the
-    work spread over all tasks. Ties in ``order_cols`` are numbered in an
-    unspecified order, so use a unique order for stable numbers.
+    Up to ``single_task_rows`` rows are numbered by one ordered window; beyond
+    that, :func:`number_rows_distributed` keeps the work spread over all tasks.
+    The rows are counted to decide, unless ``max_rows``, a known upper bound on
+    the row count (such as the size of the table a dimension is drawn from),
+    already settles it. Ties in ``order_cols`` are numbered in an unspecified
+    order, so use a unique order for stable numbers.
     """
-    if df.count() <= single_task_rows:
+    small = max_rows is not None and max_rows <= single_task_rows
+    if small or df.count() <= single_task_rows:
         return number_rows_bounded(df, order_cols, name, start)
     return number_rows_distributed(df, order_cols, name, start)
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver cleaning, over a view named ``listings_raw``.
+"""Cross-check SQL (DuckDB dialect) for the silver cleaning, over a view named ``listings_raw``.
 
 These statements state the cleaning rules a second, independent way, one
 window or aggregate per rule, for tests that compare them with the Spark job on

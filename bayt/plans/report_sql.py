@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the measures, checks and profiles, over a view ``listings_raw``.
+"""Cross-check SQL (DuckDB dialect) for the measures, checks and profiles, over a view ``listings_raw``.
 
 Written independently of the Spark jobs, one plain aggregate or join per
 rule, for comparison on small inputs.

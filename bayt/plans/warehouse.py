@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayt.operators.joins import join_null_safe
 from bayt.operators.ordered import number_rows, number_rows_bounded
 from bayt.plans.schema import DETAIL_FLAGS, ROOM_COLUMNS
 from bayt.session import materialize
@@ -124,14 +123,14 @@ def check_unique_ids(silver: DataFrame) -> None:
         raise DuplicateListingError(f"listing id {first[0]['annonce_id']!r} appears {first[0]['count']} times in silver")
 
 
-def lookup_dimension(values: DataFrame, value_col: str, id_col: str) -> DataFrame:
+def lookup_dimension(values: DataFrame, value_col: str, id_col: str, max_rows: int | None = None) -> DataFrame:
     """Distinct non-null values numbered from 1 in ascending order."""
     d = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    return number_rows(d, [value_col], id_col).select(id_col, value_col)
+    return number_rows(d, [value_col], id_col, max_rows=max_rows).select(id_col, value_col)
 
 
-def dim_date(sk: DataFrame) -> DataFrame:
-    dates = lookup_dimension(sk, "date_publication", "date_id")
+def dim_date(sk: DataFrame, max_rows: int | None = None) -> DataFrame:
+    dates = lookup_dimension(sk, "date_publication", "date_id", max_rows)
     d = F.col("date_publication")
     return dates.select(
         "date_id", "date_publication", F.year(d).alias("year"), F.quarter(d).alias("quarter"),
@@ -139,9 +138,11 @@ def dim_date(sk: DataFrame) -> DataFrame:
     )
 
 
-def dim_rooms(sk: DataFrame) -> DataFrame:
+def dim_rooms(sk: DataFrame, max_rows: int | None = None) -> DataFrame:
     triples = sk.select(*ROOM_COLUMNS).dropna().distinct()
-    return number_rows(triples, ROOM_COLUMNS, "caracteristique_id").select("caracteristique_id", *ROOM_COLUMNS)
+    return number_rows(triples, ROOM_COLUMNS, "caracteristique_id", max_rows=max_rows).select(
+        "caracteristique_id", *ROOM_COLUMNS
+    )
 
 
 def dim_junk(sk: DataFrame) -> DataFrame:
@@ -180,74 +181,97 @@ def _decimal(c: str, precision: int, scale: int) -> Column:
     return (F.rint(F.col(c) * f) / f).try_cast(f"decimal({precision},{scale})").alias(c)
 
 
-@dataclass
-class GoldParts:
-    """Natural-key versions of the dimensions, used to resolve fact keys."""
-
-    sk: DataFrame
-    ville: DataFrame
-    quartier: DataFrame
-    type_bien: DataFrame
-    construction: DataFrame
-    rooms: DataFrame
-    junk: DataFrame
-    date: DataFrame
-    loc: DataFrame
-    transaction: DataFrame
-    category: DataFrame
-    bien: DataFrame
-    numbered: DataFrame
-    rejects: DataFrame
-
-
-def build_parts(silver: DataFrame) -> GoldParts:
-    sk = keyed_silver(silver)
-    ville = lookup_dimension(sk, "ville", "ville_id")
-    quartier = lookup_dimension(sk, "quartier", "quartier_id")
-    type_bien = lookup_dimension(sk, "type_bien", "type_id")
-    construction = lookup_dimension(sk, "annee_construction", "construction_id")
-    rooms = dim_rooms(sk)
-    junk = dim_junk(sk)
-    date = dim_date(sk)
-    pairs = sk.select("ville", "quartier").distinct()
-    loc = number_rows(pairs, ["ville", "quartier"], "localisation_id")
-    loc = loc.join(ville, "ville").join(quartier, "quartier")
+def _keyed_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Natural keys of the location and property dimensions, from their written tables."""
+    loc = (
+        tables["dim_localisation"].join(tables["subdim_ville"], "ville_id").join(tables["subdim_quartier"], "quartier_id")
+        .select("localisation_id", "ville", "quartier")
+    )
+    bien = (
+        tables["dim_bien"].join(tables["subdim_type_bien"], "type_id")
+        .join(tables["subdim_construction"], "construction_id")
+        .join(tables["subdim_caracteristique"], "caracteristique_id")
+        .select("bien_id", "type_bien", "annee_construction", *ROOM_COLUMNS)
+    )
+    return loc, bien
+
+
+def build_dimensions(sk: DataFrame, persist) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write the 12 dimension tables in dependency order; return them and the numbered listing rows.
+
+    Every table is written once and later steps read the written tables, so no
+    dimension is derived twice. The numbered listing rows (silver keys plus
+    ``anomalie_id``) are written once too and feed both the anomaly dimension
+    and the facts.
+    """
+    t: dict[str, DataFrame] = {}
+    # No dimension has more rows than silver: one count bounds them all.
+    n = sk.count()
+    t["subdim_ville"] = persist(lookup_dimension(sk, "ville", "ville_id", n), "subdim_ville")
+    t["subdim_quartier"] = persist(lookup_dimension(sk, "quartier", "quartier_id", n), "subdim_quartier")
+    t["subdim_type_bien"] = persist(lookup_dimension(sk, "type_bien", "type_id", n), "subdim_type_bien")
+    t["subdim_construction"] = persist(
+        lookup_dimension(sk, "annee_construction", "construction_id", n).select(
+            "construction_id", F.col("annee_construction").cast("int").alias("annee_construction")
+        ),
+        "subdim_construction",
+    )
+    t["subdim_caracteristique"] = persist(dim_rooms(sk, n), "subdim_caracteristique")
+    t["subdim_anomalie_detail"] = persist(dim_junk(sk), "subdim_anomalie_detail")
+    t["dim_date"] = persist(dim_date(sk, n), "dim_date")
+    pairs = number_rows(sk.select("ville", "quartier").distinct(), ["ville", "quartier"], "localisation_id", max_rows=n)
+    t["dim_localisation"] = persist(
+        pairs.join(t["subdim_ville"], "ville").join(t["subdim_quartier"], "quartier")
+        .select("localisation_id", "ville_id", "quartier_id"),
+        "dim_localisation",
+    )
     # The transaction domain is two labels after the silver filter.
-    transaction = number_rows_bounded(
-        sk.select("transaction").where(F.col("transaction").isNotNull()).distinct(), ["transaction"], "transaction_id"
-    ).select("transaction_id", "transaction")
-    category = dim_category(sk)
+    t["dim_transaction"] = persist(
+        number_rows_bounded(sk.select("transaction").where(F.col("transaction").isNotNull()).distinct(),
+                            ["transaction"], "transaction_id").select("transaction_id", "transaction"),
+        "dim_transaction",
+    )
+    t["dim_category"] = persist(dim_category(sk), "dim_category")
     bien_cols = ["type_bien", "annee_construction", *ROOM_COLUMNS]
     bien_nk = sk.where(F.col("annee_construction").isNotNull()).dropna(subset=ROOM_COLUMNS).groupBy(*bien_cols).agg(
         F.min("age_estime").alias("age_estime")
     )
-    bien = number_rows(bien_nk, bien_cols, "bien_id")
     bien = (
-        bien.join(type_bien, "type_bien")
-        .join(construction, "annee_construction")
-        .join(rooms, ROOM_COLUMNS)
+        number_rows(bien_nk, bien_cols, "bien_id", max_rows=n)
+        .join(t["subdim_type_bien"], "type_bien")
+        .join(t["subdim_construction"], "annee_construction")
+        .join(t["subdim_caracteristique"], ROOM_COLUMNS)
+    )
+    t["dim_bien"] = persist(
+        bien.select("bien_id", "type_id", "construction_id", "caracteristique_id",
+                    F.col("age_estime").cast("int").alias("age_estime")),
+        "dim_bien",
     )
     # Per-listing anomaly rows, numbered by listing id; the junk dimension is at most 512 rows.
-    with_detail = sk.where(F.col("annonce_id").isNotNull()).join(F.broadcast(junk), DETAIL_FLAGS)
-    numbered = number_rows(with_detail, ["annonce_id"], "anomalie_id")
+    with_detail = sk.where(F.col("annonce_id").isNotNull()).join(F.broadcast(t["subdim_anomalie_detail"]), DETAIL_FLAGS)
+    numbered = materialize(number_rows(with_detail, ["annonce_id"], "anomalie_id", max_rows=n))
+    t["dim_anomalies"] = persist(numbered.select("anomalie_id", "annonce_id", "is_anomaly", "detail_id"), "dim_anomalies")
+    return t, numbered
+
+
+def fact_rejects(sk: DataFrame) -> DataFrame:
+    """Silver rows that cannot be facts, with the first missing required column."""
     reason = F.lit(None).cast("string")
     for c in reversed(FACT_REQUIRED):
         reason = F.when(F.col(c).isNull(), F.lit(c)).otherwise(reason)
-    rejects = sk.select("line_no", "annonce_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return GoldParts(sk, ville, quartier, type_bien, construction, rooms, junk, date, loc, transaction, category, bien,
-                     numbered, rejects)
+    return sk.select("line_no", "annonce_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def resolve_facts(p: GoldParts, category: DataFrame | None = None) -> DataFrame:
-    """Fact rows with all six keys resolved through the natural-key dimensions."""
-    eligible = p.numbered.dropna(subset=FACT_REQUIRED)
-    cat = category if category is not None else p.category
+def resolve_facts(numbered: DataFrame, tables: dict[str, DataFrame], category: DataFrame | None = None) -> DataFrame:
+    """Fact rows with all six keys resolved through the written dimensions."""
+    loc, bien = _keyed_tables(tables)
+    cat = category if category is not None else tables["dim_category"]
     f = (
-        eligible.join(p.date.select("date_id", "date_publication"), "date_publication")
-        .join(p.loc.select("localisation_id", "ville", "quartier"), ["ville", "quartier"])
-        .join(p.bien.select("bien_id", "type_bien", "annee_construction", *ROOM_COLUMNS),
-              ["type_bien", "annee_construction", *ROOM_COLUMNS])
-        .join(p.transaction, "transaction")
+        numbered.dropna(subset=FACT_REQUIRED)
+        .join(tables["dim_date"].select("date_id", "date_publication"), "date_publication")
+        .join(loc, ["ville", "quartier"])
+        .join(bien, ["type_bien", "annee_construction", *ROOM_COLUMNS])
+        .join(tables["dim_transaction"], "transaction")
         .join(F.broadcast(cat.select("prix_category_id", "prix_category", "surface_category", "luxury")),
               ["prix_category", "surface_category", "luxury"])
     )
@@ -267,30 +291,10 @@ def build_warehouse(silver: DataFrame, check_ids: bool = True, persist=None) ->
     if check_ids:
         check_unique_ids(silver)
     persist = persist or (lambda df, name: materialize(df))
-    p = build_parts(silver)
-    lazy = {
-        "subdim_ville": p.ville.select("ville_id", "ville"),
-        "subdim_quartier": p.quartier.select("quartier_id", "quartier"),
-        "subdim_type_bien": p.type_bien.select("type_id", "type_bien"),
-        "subdim_construction": p.construction.select(
-            "construction_id", F.col("annee_construction").cast("int").alias("annee_construction")
-        ),
-        "subdim_caracteristique": p.rooms,
-        "subdim_anomalie_detail": p.junk,
-        "dim_date": p.date,
-        "dim_localisation": p.loc.select("localisation_id", "ville_id", "quartier_id"),
-        "dim_transaction": p.transaction,
-        "dim_category": p.category,
-        "dim_anomalies": p.numbered.select("anomalie_id", "annonce_id", "is_anomaly", "detail_id"),
-        "dim_bien": p.bien.select("bien_id", "type_id", "construction_id", "caracteristique_id",
-                                  F.col("age_estime").cast("int").alias("age_estime")),
-        "fact_annonces": resolve_facts(p),
-    }
-    tables = {name: persist(df, name) for name, df in lazy.items()}
-    rejects = persist(p.rejects.select("line_no", "annonce_id", "reason"), "fact_rejects")
-    wh = Warehouse(tables, rejects)
-    wh.parts = p
-    return wh
+    sk = keyed_silver(silver)
+    tables, numbered = build_dimensions(sk, persist)
+    tables["fact_annonces"] = persist(resolve_facts(numbered, tables), "fact_annonces")
+    return Warehouse(tables, persist(fact_rejects(sk), "fact_rejects"))
 
 
 def build_fact_compat(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -299,10 +303,10 @@ def build_fact_compat(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     Listings whose luxury flag differs from their pair's find no category row
     and are lost; ``lost_facts`` counts them per pair.
     """
-    p = build_parts(silver)
-    eligible = p.numbered.dropna(subset=FACT_REQUIRED)
-    compat = dim_category_compat(p.sk, eligible)
-    return resolve_facts(p, category=compat), compat
+    sk = keyed_silver(silver)
+    tables, numbered = build_dimensions(sk, lambda df, name: materialize(df))
+    compat = materialize(dim_category_compat(sk, numbered.dropna(subset=FACT_REQUIRED)))
+    return resolve_facts(numbered, tables, category=compat), compat
 
 
 def dim_lookups(wh: Warehouse) -> DataFrame:

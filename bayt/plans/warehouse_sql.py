@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold warehouse, stated over the silver reference steps.
+"""Cross-check SQL (DuckDB dialect) for the gold warehouse, stated over the silver SQL steps.
 
 Each constant is a complete statement over a view named ``listings_raw``,
 written independently of the Spark job for comparison on small inputs.

@@ -1,4 +1,4 @@
-"""The silver cleaning stages against the reference SQL on the sf0.01 tables."""
+"""The silver cleaning stages against the cross-check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Measures, checks and profiles against the reference SQL on the sf0.01 tables."""
+"""Measures, checks and profiles against the cross-check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

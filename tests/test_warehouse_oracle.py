@@ -1,4 +1,4 @@
-"""Gold tables and exports against the reference SQL on the sf0.01 tables."""
+"""Gold tables and exports against the cross-check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

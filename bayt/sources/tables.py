@@ -75,15 +75,18 @@ def current_run(spark: SparkSession, layer: str, root: str | None = None, source
 
 
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths``: names, sizes and modification times.
+    """A digest of the Parquet files under ``paths``: names, sizes and modification times.
 
-    Reads file metadata only. Any rewrite of an input file changes the digest.
+    Lists files only (the ``binaryFile`` source without its ``content`` column
+    reads no data), so it costs one listing whatever the table size. Any
+    rewrite of an input file changes the digest.
     """
     parts = []
     for p in paths:
-        files = spark.read.parquet(p).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        ).distinct()
+        files = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .load(p).select("path", "length", "modificationTime")
+        )
         parts += [f"{r[0]}|{r[1]}|{r[2]}" for r in files.collect()]
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 

@@ -28,7 +28,7 @@ from bayt.operators.dedup import dedup_exact
 from bayt.operators.joins import attach_row
 from bayt.operators.impute import fill_group_median, fill_group_mode, group_mode, infer_from_keywords
 from bayt.operators.ordered import fill_ordered
-from bayt.operators.quantiles import collect_stats, exact_quantiles, stack_values
+from bayt.operators.quantiles import approx_quantiles, collect_stats, exact_quantiles, stack_values
 from bayt.plans.schema import (
     ANOMALY_FLAGS,
     LISTING_COLUMNS,
@@ -181,8 +181,6 @@ def round_c_stats(base: DataFrame, cfg: CleaningConfig, approx: bool = False) ->
     probs = [0.25, 0.5, 0.75, cfg.luxury_quantile, 1.0]
     stacked = stack_values(base, specs)
     if approx:
-        from bayt.operators.quantiles import approx_quantiles
-
         q = approx_quantiles(stacked, "value", probs, by=["stat_group"])
     else:
         q = exact_quantiles(stacked, "value", probs, by=["stat_group"])

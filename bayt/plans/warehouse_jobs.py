@@ -1,27 +1,13 @@
-"""Warehouse jobs over a folder of raw tables: the gold build, its dimensions and its exports.
-
-Each job takes ``(spark, source_dir)`` and returns a DataFrame; jobs that
-publish write under the session's warehouse folder.
-"""
+"""Publishing the gold warehouse: build every table into one run folder, record the run, export, audit."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from bayt.plans.cleaning_jobs import bronze_rows
-from bayt.plans.listings import CleaningConfig, clean_listings
 from bayt.plans.warehouse import Warehouse, build_warehouse, flat_view
 from bayt.session import new_run_id
 from bayt.sources.tables import audit_row, export_csv, layer_path, record_run
 
-log = logging.getLogger(__name__)
-
-
-def silver_of(spark: SparkSession, source_dir: str, cfg: CleaningConfig | None = None) -> DataFrame:
-    return clean_listings(bronze_rows(spark, source_dir), cfg).silver
-
 
 def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str | None = None,
                       source: str | None = None) -> tuple[Warehouse, str]:
@@ -45,11 +31,3 @@ def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str |
         raise
     audit_row(spark, "gold", "fact_annonces", rows, "SUCCESS", None, root)
     return wh, run_id
-
-
-def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and publish the warehouse from the silver table of the same listings; returns the facts."""
-    from bayt.plans.layers import listings_fingerprint, silver_for
-
-    wh, _ = publish_warehouse(silver_for(spark, source_dir), source=listings_fingerprint(spark, source_dir))
-    return wh.fact

@@ -6,7 +6,6 @@ import pytest
 
 from bayt.plans import warehouse as W
 from bayt.plans import gold_jobs
-from bayt.plans import warehouse_jobs as jobs
 from bayt.plans import warehouse_sql as sql
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -38,7 +37,7 @@ def test_compat_category_and_facts_match_sql(cleaned, sf001):
 
 
 def test_published_build_and_clustered_layout(spark, sf001):
-    fact = jobs.build_warehouse_job(spark, sf001)
+    fact = gold_jobs.build_warehouse_job(spark, sf001)
     assert_same_rows(fact, duckdb_frame(sql.BUILD_WAREHOUSE_SQL, sf001), ["annonce_id"])
     back = gold_jobs.write_clustered_fact_job(spark, sf001)
     assert back.count() == fact.count()

@@ -73,3 +73,34 @@ def test_approx_quantiles_rank_bound(spark):
         lo = s[max(0, int(np.floor(p - 0.001 * n)))]
         hi = s[min(n - 1, int(np.ceil(p + 0.001 * n)))]
         assert lo <= r["value"] <= hi
+
+
+def test_price_quantiles_approx_job_within_rank_bound(spark, sf001, cleaned):
+    from bayt.plans.cleaning_jobs import price_quantiles_approx_job, price_quantiles_job
+
+    exact = {r["stat"]: (r["value"], r["rows"]) for r in price_quantiles_job(spark, sf001).collect()}
+    approx = {r["stat"]: (r["value"], r["rows"]) for r in price_quantiles_approx_job(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(approx[s][1] == exact[s][1] for s in exact)
+    assert approx["max"][0] == exact["max"][0]
+
+    def prices(df, label=None):
+        rows = df.where(df.prix.isNotNull())
+        if label:
+            rows = rows.where(rows.transaction == label)
+        return np.sort(np.array([r[0] for r in rows.select("prix").collect()], dtype=float))
+
+    typed, base = cleaned.typed, cleaned.base
+    subsets = {
+        "rental_p60": (prices(typed, "location"), 0.6), "sale_p40": (prices(typed, "vente"), 0.4),
+        "q1_vente": (prices(base, "vente"), 0.25), "q3_vente": (prices(base, "vente"), 0.75),
+        "q1_location": (prices(base, "location"), 0.25), "q3_location": (prices(base, "location"), 0.75),
+        "p99": (prices(base), 0.99), "q1": (prices(base), 0.25), "q2": (prices(base), 0.5), "q3": (prices(base), 0.75),
+    }
+    for stat, (s_, q) in subsets.items():
+        n = len(s_)
+        assert approx[stat][1] == n
+        p = (n - 1) * q
+        lo = s_[max(0, int(np.floor(p - 0.001 * n)))]
+        hi = s_[min(n - 1, int(np.ceil(p + 0.001 * n)))]
+        assert lo <= approx[stat][0] <= hi, stat

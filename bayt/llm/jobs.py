@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayt.llm import mixing, ngram_join, packing, sharding
+from bayt.llm import chat, mixing, ngram_join, packing, pii, quality_rules, sharding, toxicity, vector_join, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,45 @@ def shard_documents_job(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"))
     dealt = sharding.interleave_shards(docs, 24)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of every document and whether the learned rules keep it."""
+    docs = _table(spark, folder, "documents")
+    rules = quality_rules.rules_from_labels(docs, _table(spark, folder, "labels"))
+    judged = quality_rules.judge(docs.select("doc_id", "text"), rules)
+    return judged.select("doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words", "base_failed", "kept", "rule")
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, as counts, a digest and the spans themselves."""
+    docs = _table(spark, folder, "documents")
+    found = pii.find_personal_data(docs.select("doc_id", "text"), pii.fit_scorer(pii.sample_documents(docs)))
+    counts = [pii.count_kind(F.col("base_spans"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.write_spans(F.col("base_spans")), 256).alias("base_sha256"), pii.write_spans(F.col("spans")).alias("spans"))
+
+
+def chat_perspectives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered for each of its participants."""
+    return chat.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    pages = warc.mark_revisits(_table(spark, folder, "pages"))
+    written = warc.write_archives(pages, warc.archive_folder(spark))
+    return warc.read_archives(written).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def near_duplicate_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of near duplicates and the smallest id of its group."""
+    return vector_join.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents; a third of the ids is held out from learning, to measure accuracy."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")

@@ -36,8 +36,8 @@ def repeated_words(tokens: Column) -> Column:
     return let(tokens, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(windows(w)))
 
 
-def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``stats``, a struct of whole-text counts; a null text counts as empty.
+def statistics(text_col: str = "text") -> Column:
+    """Counts over a whole text, as a struct; a null text counts as empty.
 
     n_words, word_chars (code points in words), n_symbols (of ``#*$%&|<>``), n_dup_lines
     (lines with a word that equal an earlier line), n_repeat_words (see
@@ -51,17 +51,17 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     repeated_lines = let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
     tokens = words(F.col(text_col))
-    return docs.withColumn("stats", let(tokens, lambda w: F.struct(
+    return let(tokens, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         count("#*$%&|<>").alias("n_symbols"),
         repeated_lines.cast("long").alias("n_dup_lines"),
         repeated_words(w).alias("n_repeat_words"),
-        count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"), count("!?").alias("n_marks"), count("0123456789").alias("n_digits"))))
+        count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"), count("!?").alias("n_marks"), count("0123456789").alias("n_digits")))
 
 
 def features(stats: Column) -> dict[str, Column]:
-    """The measures that rules set thresholds on, from the counts of :func:`with_statistics`."""
+    """The measures that rules set thresholds on, from the counts of :func:`statistics`."""
     chars, n = F.greatest(stats["word_chars"], F.lit(1)), F.greatest(stats["n_words"], F.lit(1))
     return {
         "symbols": stats["n_symbols"] / chars, "capitals": stats["n_upper"] / chars, "marks": stats["n_marks"] / chars,
@@ -154,20 +154,27 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     """Learn rules from at most ``limit`` labelled documents (``quality`` 0 is bad), chosen by a hash of their id."""
     chosen = labels.where("quality is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.min("quality").alias("_quality"))
     chosen = chosen.orderBy(F.xxhash64(id_col), id_col).limit(limit)
-    known = with_statistics(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col), text_col)
+    known = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).withColumn("stats", statistics(text_col))
     measures = features(F.col("stats"))
-    rows = known.where(~base_failed(F.col("stats"))).select(*[m.alias(n) for n, m in measures.items()], "_quality").collect()
-    if not rows:
+    # Rows are dropped here: a filter on the statistics would run before the join, on every document.
+    rows = known.select(base_failed(F.col("stats")).alias("failed"), *[m.alias(n) for n, m in measures.items()], "_quality").collect()
+    data = np.array(sorted(tuple(r)[1:] for r in rows if not r["failed"]), dtype=np.float64)
+    if not len(data):
         return []
-    data = np.array(sorted(tuple(r) for r in rows), dtype=np.float64)
     return learn_rules(data[:, :-1], data[:, -1] == 0, list(measures))
 
 
 def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
     """Add ``stats``, ``base_failed``, ``rule`` (the number of the first rule that rejects, from 1) and ``kept``."""
-    judged = with_statistics(docs, text_col).withColumn("base_failed", base_failed(F.col("stats")))
-    measures, verdict = features(F.col("stats")), None
-    for k, rule in enumerate(rules, 1):
-        verdict = F.when(rule.holds(measures), k) if verdict is None else verdict.when(rule.holds(measures), k)
-    judged = judged.withColumn("rule", F.lit(None).cast("int") if verdict is None else verdict)
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+    def verdict(stats: Column) -> Column:
+        measures, rule = features(stats), F.lit(None).cast("int")
+        for k, r in reversed(list(enumerate(rules, 1))):
+            rule = F.when(r.holds(measures), k).otherwise(rule)
+        return F.struct(stats.alias("stats"), base_failed(stats).alias("base_failed"), rule.alias("rule"),
+                        (~base_failed(stats) & rule.isNull()).alias("kept"))
+
+    # One expression holds the statistics, so that a filter on the verdict computes them once.
+    names = ("stats", "base_failed", "rule", "kept")
+    judged = docs.drop(*names).withColumn("_verdict", let(statistics(text_col), verdict))
+    return judged.select("*", *[F.col(f"_verdict.{n}").alias(n) for n in names]).drop("_verdict")

@@ -23,7 +23,7 @@ def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces laid out in sequences of 2048."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.cut_pieces(_table(spark, folder, "documents"), path)
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
-from collections import defaultdict
+import re
+from collections import ChainMap, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,46 +15,58 @@ from pyspark.sql import functions as F
 from bayt.llm.ranking import rank_within
 from bayt.session import materialize
 
-#: Words whose ids a Python worker keeps.
-KEPT_WORDS = 400_000
+#: How the byte-level vocabularies split text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LOOSE = re.compile(r"\s\s|^\s|\s\Z")
+#: Words whose ids a Python worker keeps; later words are encoded each time they occur.
+KEPT_WORDS = 500_000
 
 
-class _WordIds(dict):
-    """Ids, as little-endian unsigned 32-bit bytes, of words with the space before them.
+class _WordIds:
+    """Encodes texts to ids as little-endian unsigned 32-bit bytes, each distinct word once.
 
     With a byte-level vocabulary, a space between two other characters always starts a new
-    token, so the ids of a text are those of its words in turn.
+    token, so the ids of a text are those of its words in turn, each with the space before it.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        words = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in set(words)):
-            return self.encode([text])[0]  # runs of blanks can join into one token
-        words[1:] = [" " + w for w in words[1:]]
-        new = list(set(words).difference(self))
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            new = list(set(words))
-        for i in range(0, len(new), 4096):
-            self.update(zip(new[i:i + 4096], self.encode(new[i:i + 4096])))
-        return b"".join(map(self.__getitem__, words))
+        import tiktoken
+
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        # Without special tokens, their names in a text are ordinary text.
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.opens = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        split = [text.split(" ") for text in texts]
+        # Runs of blanks can join into one token, so texts that have any are encoded whole.
+        plain = [not _LOOSE.search(text) for text in texts]
+        new = list({w for words, ok in zip(split, plain) if ok for w in words[1:]}.difference(self.known))
+        known = self.known
+        if new:
+            ids = self.encode(" " + " ".join(new))
+            cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)).tolist()
+            raw = ids.tobytes()
+            fresh = {w: raw[4 * a:4 * b] for w, a, b in zip(new, cuts, cuts[1:], strict=False)}
+            if len(known) < KEPT_WORDS:
+                known.update(fresh)
+            else:
+                known = ChainMap(fresh, known)
+        return [self.encode(words[0]).tobytes() + b"".join([known[w] for w in words[1:]]) if ok else self.encode(text).tobytes()
+                for text, words, ok in zip(texts, split, plain)]
 
 
 _tokenizers: dict[str, _WordIds] = {}
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenize each document, close it with ``end_id`` and cut it into pieces of at most ``length`` ids.
+    """Tokenize each document with the byte-level ranks in file ``tokenizer``, close it with ``end_id`` and cut it into pieces of at most ``length`` ids.
 
     Returns per piece: the id, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens`` (ids of the whole document) and ``ids`` (little-endian unsigned 32-bit
@@ -66,8 +80,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int
             for k in range(0, len(batch), 64):
                 part = batch.slice(k, 64)
                 row, start, size, total, ids = [], [], [], [], []
-                for i, text in enumerate(part["text"].to_pylist()):
-                    all_ids = (words.ids(text) if text else b"") + end
+                for i, text_ids in enumerate(words.ids(part["text"].fill_null("").to_pylist())):
+                    all_ids = text_ids + end
                     n = len(all_ids) // 4
                     for a in range(0, n, length):
                         row.append(i)

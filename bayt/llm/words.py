@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
@@ -104,7 +105,7 @@ def grouped(batches, key: str):
         if not len(table):
             continue
         keys = table[key].combine_chunks()
-        change = np.flatnonzero(np.asarray(pa.compute.not_equal(keys[1:], keys[:-1]))) + 1
+        change = np.flatnonzero(np.asarray(pc.not_equal(keys[1:], keys[:-1]))) + 1
         cuts = [0, *change.tolist(), len(table)]
         for a, b in zip(cuts, cuts[1:]):
             if held and held[0][key][0].as_py() != keys[a].as_py():

@@ -20,8 +20,6 @@ from bayt.llm.words import hash_spans, text_buffer, word_bounds
 LABELLED, TOKENS = 60_000, 1 << 20
 #: A token is a word or one of its beginnings, in bytes; each is the prior of the next longer one.
 BEGINNINGS = (4, 6)
-#: Documents that a token's prior is worth, and what each word costs a passage, in log-odds.
-PRIOR, WORD_COST = 2.0, 1.5
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LETTER = np.zeros(256, dtype=bool)
@@ -43,6 +41,8 @@ class ToxicityModel:
 
     odds: list[np.ndarray]
     share: float
+    prior: float = 2.0  # documents that a token's prior is worth
+    word_cost: float = 3.0  # log-odds that each word costs a passage
     location: float = 0.0
     growth: float = 1.0
     scale: float = 1.0
@@ -53,10 +53,10 @@ class ToxicityModel:
         of_toxic, of_rest = (0, 0) if own is None else (own == 1, own == 0)
         belief = np.full(len(places[0]), self.share)
         for k, at in enumerate(places):
-            # A Dirichlet prior worth PRIOR documents, centred on what the shorter beginning says.
+            # A Dirichlet prior worth ``prior`` documents, centred on what the shorter beginning says.
             yes, no = toxic[k][at] - of_toxic, rest[k][at] - of_rest
-            belief = (yes + PRIOR * belief) / (yes + no + PRIOR)
-        return np.log(belief / (1 - belief)) - np.log(self.share / (1 - self.share)) - WORD_COST
+            belief = (yes + self.prior * belief) / (yes + no + self.prior)
+        return np.log(belief / (1 - belief)) - np.log(self.share / (1 - self.share)) - self.word_cost
 
     def probability(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """How surely a best segment is no chance find among ``n_words`` words: a Gumbel distribution."""

@@ -8,8 +8,8 @@ fact rows.
 
 Filter semantics follow the dashboard formulas:
 
-* a measure that fixes a transaction (sale_count, avg_rental_price, ...)
-  replaces any grouping or filter on transaction;
+* a measure that fixes a column (sale_count a transaction, share_economy a price
+  band, anomaly_count the anomaly flag) replaces any grouping or filter on it;
 * an all-cities baseline (gap_to_market, price_index, city_share, ranks)
   clears only the city grouping and keeps the other keys;
 * a count of nothing is 0; an average of nothing, or a ratio over 0, is null.
@@ -17,20 +17,27 @@ Filter semantics follow the dashboard formulas:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayt.operators.joins import attach_row, join_null_safe
 from bayt.operators.quantiles import exact_quantiles
 from bayt.plans.warehouse import Warehouse
+from bayt.session import materialize
 
 SALE, RENTAL = "vente", "location"
 PRICE_BANDS = {"share_economy": "economique", "share_mid": "moyen", "share_high_end": "haut_standing",
                "share_top_band": "luxe"}
 
 
-def measure_model(wh: Warehouse) -> DataFrame:
-    """Facts with their dimension attributes; facts with a unit price of 0 or below are left out."""
+def measure_model(wh: Warehouse, *columns: str) -> DataFrame:
+    """Facts with their dimension attributes; facts with a unit price of 0 or below are left out.
+
+    ``columns`` names the wanted columns (all by default). Only the dimensions that hold
+    them are joined, so most reports skip the anomaly table, which is as long as the facts.
+    """
     t = wh.tables
     loc = (
         t["dim_localisation"].join(t["subdim_ville"], "ville_id").join(t["subdim_quartier"], "quartier_id")
@@ -40,45 +47,46 @@ def measure_model(wh: Warehouse) -> DataFrame:
     anomalies = t["dim_anomalies"].join(
         F.broadcast(t["subdim_anomalie_detail"].select("detail_id", "prix_par_m2_broken")), "detail_id"
     ).select("anomalie_id", "is_anomaly", "prix_par_m2_broken")
-    f = t["fact_annonces"].where(F.col("prix_par_m2").isNull() | (F.col("prix_par_m2") > 0))
-    m = (
-        f.join(t["dim_date"], "date_id")
-        .join(loc, "localisation_id")
-        .join(bien, "bien_id")
-        .join(t["dim_transaction"], "transaction_id")
-        .join(F.broadcast(t["dim_category"]), "prix_category_id")
-        .join(anomalies, "anomalie_id", "left")
-    )
-    return m.select(
-        "annonce_id", "date_publication", F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"), F.col("quarter").cast("int").alias("quarter"),
-        "ville", "quartier", "type_bien", "transaction", "prix_category", "surface_category", "luxury",
-        F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly"),
-        F.coalesce("prix_par_m2_broken", F.lit(False)).alias("prix_par_m2_broken"),
-        *[F.col(c).cast("double").alias(c) for c in ("prix", "surface", "prix_par_m2")],
-    )
-
-
+    m = t["fact_annonces"].where(F.col("prix_par_m2").isNull() | (F.col("prix_par_m2") > 0))
+    dimensions = [
+        (t["dim_date"], "date_id", "inner"), (loc, "localisation_id", "inner"), (bien, "bien_id", "inner"),
+        (t["dim_transaction"], "transaction_id", "inner"), (F.broadcast(t["dim_category"]), "prix_category_id", "inner"),
+        (anomalies, "anomalie_id", "left"),
+    ]
+    for dimension, key, how in dimensions:
+        if not columns or set(columns) & set(dimension.columns):
+            m = m.join(dimension, key, how)
+    attributes = {
+        **{c: F.col(c) for c in ("annonce_id", "date_publication")},
+        **{c: F.col(c).cast("int") for c in ("year", "month", "quarter")},
+        **{c: F.col(c) for c in ("ville", "quartier", "type_bien", "transaction", "prix_category", "surface_category", "luxury")},
+        **{c: F.coalesce(c, F.lit(False)) for c in ("is_anomaly", "prix_par_m2_broken")},
+        **{c: F.col(c).cast("double") for c in FACT_VALUES},
+    }
+    return m.select(*[value.alias(c) for c, value in attributes.items() if not columns or c in columns])
+
+
+FACT_VALUES = ("prix", "surface", "prix_par_m2")
 # Plain aggregates: name -> aggregate expression over model rows.
 AGGREGATES = {
     "total_listings": lambda: F.count(F.lit(1)),
     "avg_price": lambda: F.avg("prix"),
     "avg_area": lambda: F.avg("surface"),
     "avg_unit_price": lambda: F.avg("prix_par_m2"),
-    "anomaly_count": lambda: F.count_if(F.col("is_anomaly")),
-    "luxury_count": lambda: F.count_if(F.col("luxury")),
-    "clean_avg_price": lambda: F.avg(F.when(~F.col("is_anomaly"), F.col("prix"))),
-    "clean_unit_price": lambda: F.avg(F.when(~F.col("is_anomaly") & ~F.col("prix_par_m2_broken"), F.col("prix_par_m2"))),
-    "clean_listings": lambda: F.count_if(~F.col("is_anomaly") & ~F.col("prix_par_m2_broken")),
     "cities": lambda: F.count_distinct("ville"),
-    **{name: (lambda band=band: F.count_if(F.col("prix_category") == band)) for name, band in PRICE_BANDS.items()},
 }
-# Measures that fix a transaction: name -> (label, aggregate).
-TRANSACTION_FIXED = {
-    "sale_count": (SALE, lambda: F.count(F.lit(1))),
-    "rental_count": (RENTAL, lambda: F.count(F.lit(1))),
-    "avg_sale_price": (SALE, lambda: F.avg("prix")),
-    "avg_rental_price": (RENTAL, lambda: F.avg("prix")),
+# Measures that fix columns: name -> (value of each fixed column, the column averaged or None to count listings).
+FIXED: dict[str, tuple[dict[str, str | bool], str | None]] = {
+    "sale_count": ({"transaction": SALE}, None),
+    "rental_count": ({"transaction": RENTAL}, None),
+    "avg_sale_price": ({"transaction": SALE}, "prix"),
+    "avg_rental_price": ({"transaction": RENTAL}, "prix"),
+    "anomaly_count": ({"is_anomaly": True}, None),
+    "luxury_count": ({"luxury": True}, None),
+    "clean_avg_price": ({"is_anomaly": False}, "prix"),
+    "clean_unit_price": ({"is_anomaly": False, "prix_par_m2_broken": False}, "prix_par_m2"),
+    "clean_listings": ({"is_anomaly": False, "prix_par_m2_broken": False}, None),
+    **{name: ({"prix_category": band}, None) for name, band in PRICE_BANDS.items()},
 }
 # Ratios of two measures of the same row.
 RATIOS = {
@@ -89,7 +97,7 @@ RATIOS = {
 # Measures over all cities: need 'ville' in the grouping.
 CITY_BASELINES = {"gap_to_market", "price_index", "city_share", "city_rank_price", "city_rank_volume"}
 ALL_MEASURES = (
-    list(AGGREGATES) + list(TRANSACTION_FIXED) + ["rental_rate", "anomaly_rate", "median_price", "city_count",
+    list(AGGREGATES) + list(FIXED) + ["rental_rate", "anomaly_rate", "median_price", "city_count",
                                                    "districts_per_city"] + sorted(CITY_BASELINES)
 )
 
@@ -113,9 +121,9 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
 
     Returns one row per group that has model rows, with one column per measure.
     ``wh`` is needed for the dimension counts ``city_count`` and ``districts_per_city``.
-    Measures that fix a transaction ignore a transaction filter; all-cities
-    baselines and ranks are computed before a city filter, which then selects
-    rows. A Column predicate in ``where`` is kept as a filter on every measure.
+    Measures that fix a column ignore a grouping by it and the filter listed under
+    its name; all-cities baselines and ranks are computed before a city filter,
+    which then selects rows.
     """
     by = list(by or [])
     where = dict(where or {})
@@ -140,18 +148,22 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
              "_n_unit": F.count("prix_par_m2")}
     aggs = [AGGREGATES[n]().alias(n) for n in AGGREGATES if n in need]
     aggs += [extra[n].alias(n) for n in extra if n in need]
+    # Measures that fix a column are part of the same aggregate, unless the column is grouped or
+    # filtered: those are aggregated without that key and filter, and joined back.
+    cleared: dict[frozenset, list[str]] = {}
+    for n in FIXED:
+        if n in need:
+            cleared.setdefault(frozenset(FIXED[n][0]) & {*by, *where}, []).append(n)
+    aggs += [_fixed_agg(n).alias(n) for n in cleared.pop(frozenset(), [])]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("total_listings")]
     out = rows.groupBy(*by).agg(*aggs)
-    # Measures that fix a transaction: aggregate without the transaction key or filter, join back.
-    fixed = [n for n in TRANSACTION_FIXED if n in need]
-    if fixed:
-        keys = [k for k in by if k != "transaction"]
-        base = _apply_where(model, where, skip={"transaction"})
-        fx = base.groupBy(*keys).agg(*[_fixed_agg(n).alias(n) for n in fixed])
-        out = join_null_safe(out, fx, keys, "left")
+    for columns, fixed in cleared.items():
+        keys = [k for k in by if k not in columns]
+        apart = _apply_where(model, where, skip=columns).groupBy(*keys).agg(*[_fixed_agg(n).alias(n) for n in fixed])
+        out = join_null_safe(out, apart, keys, "left")
         for n in fixed:
-            if n.endswith("_count"):
+            if FIXED[n][1] is None:
                 out = out.withColumn(n, F.coalesce(F.col(n), F.lit(0)).cast("long"))
     for n, (a, b) in RATIOS.items():
         if n in need:
@@ -205,10 +217,18 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
 
 
 def _fixed_agg(name: str) -> Column:
-    label, _ = TRANSACTION_FIXED[name]
-    if name.endswith("_count"):
-        return F.count_if(F.col("transaction") == label)
-    return F.avg(F.when(F.col("transaction") == label, F.col("prix")))
+    values, averaged = FIXED[name]
+    holds = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()])
+    return F.avg(F.when(holds, F.col(averaged))) if averaged else F.count_if(holds)
+
+
+def report(wh: Warehouse, names: list[str], by: list[str]) -> DataFrame:
+    """Measures of the whole warehouse per ``by`` group, joining only the dimensions that they need."""
+    need = {*names, *(part for n in names for part in RATIOS.get(n, ()))}
+    columns = {*FACT_VALUES, *by, *(c for n in need if n in FIXED for c in FIXED[n][0])}
+    if "cities" in need:
+        columns.add("ville")
+    return measures(measure_model(wh, *columns), names, by, wh=wh)
 
 
 KPI_MEASURES = [
@@ -219,59 +239,60 @@ KPI_MEASURES = [
 
 
 def kpi_overview(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), KPI_MEASURES, [], wh=wh)
+    return report(wh, KPI_MEASURES, [])
 
 
 def transaction_filter_counts(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "sale_count", "rental_count", "rental_rate",
-                                        "avg_sale_price", "avg_rental_price"], ["transaction"], wh=wh)
+    return report(wh, ["total_listings", "sale_count", "rental_count", "rental_rate", "avg_sale_price",
+                       "avg_rental_price"], ["transaction"])
 
 
 def price_by_city(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "avg_price", "median_price", "avg_unit_price",
-                                        "gap_to_market", "price_index"], ["ville"], wh=wh)
+    return report(wh, ["total_listings", "avg_price", "median_price", "avg_unit_price", "gap_to_market",
+                       "price_index"], ["ville"])
 
 
 def city_rankings(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "avg_price", "city_rank_price", "city_rank_volume",
-                                        "city_share", "districts_per_city"], ["ville"], wh=wh)
+    return report(wh, ["total_listings", "avg_price", "city_rank_price", "city_rank_volume", "city_share",
+                       "districts_per_city"], ["ville"])
 
 
 def price_band_shares_by_city(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", *PRICE_BANDS], ["ville"], wh=wh)
+    return report(wh, ["total_listings", *PRICE_BANDS], ["ville"])
 
 
 def clean_unit_price_by_city(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "clean_listings", "clean_unit_price"], ["ville"], wh=wh)
+    return report(wh, ["total_listings", "clean_listings", "clean_unit_price"], ["ville"])
 
 
 def avg_area_by_type(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "avg_area", "avg_price"], ["type_bien"], wh=wh)
+    return report(wh, ["total_listings", "avg_area", "avg_price"], ["type_bien"])
 
 
 def city_share_by_transaction(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "city_share", "city_rank_volume"],
-                    ["ville", "transaction"], wh=wh)
+    return report(wh, ["total_listings", "city_share", "city_rank_volume"], ["ville", "transaction"])
 
 
 def anomaly_rate_by_city(wh: Warehouse) -> DataFrame:
     """Data quality per city: listings, anomalies and their share, and the average price without anomalies."""
-    return measures(measure_model(wh), ["total_listings", "anomaly_count", "anomaly_rate", "clean_avg_price"],
-                    ["ville"], wh=wh)
+    return report(wh, ["total_listings", "anomaly_count", "anomaly_rate", "clean_avg_price"], ["ville"])
 
 
 def avg_price_by_district(wh: Warehouse) -> DataFrame:
-    return measures(measure_model(wh), ["total_listings", "avg_price", "cities"], ["quartier"], wh=wh)
+    return report(wh, ["total_listings", "avg_price", "cities"], ["quartier"])
 
 
 def top_city_and_district(wh: Warehouse) -> DataFrame:
     """Per transaction and overall (transaction null): the busiest city and the priciest district."""
-    m = measure_model(wh)
+    # One pass over the facts; everything else reads its few groups.
+    m = materialize(measure_model(wh, "transaction", "ville", "quartier", "prix").groupBy("transaction", "ville", "quartier").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("prix").alias("total"), F.count("prix").alias("priced")))
 
     def tops(keys: list[str]) -> DataFrame:
-        cities = m.groupBy(*keys, "ville").agg(F.count(F.lit(1)).alias("n"))
+        cities = m.groupBy(*keys, "ville").agg(F.sum("listings").alias("n"))
         top_c = cities.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("ville").alias("v"))).alias("c"))
-        districts = m.groupBy(*keys, "quartier").agg(F.avg("prix").alias("p")).where(F.col("p").isNotNull())
+        price = F.try_divide(F.sum("total"), F.sum("priced").cast("double"))
+        districts = m.groupBy(*keys, "quartier").agg(price.alias("p")).where(F.col("p").isNotNull())
         top_d = districts.groupBy(*keys).agg(F.min(F.struct((-F.col("p")).alias("k"), F.col("quartier").alias("v"))).alias("d"))
         j = top_c.join(top_d, keys, "left") if keys else attach_row(top_c, top_d)
         return j.select(
@@ -290,24 +311,26 @@ def _month_index(year: Column, month: Column) -> Column:
     return year * 12 + (month - 1)
 
 
-def month_spine(model: DataFrame) -> DataFrame:
-    """Every calendar month from the earliest to the latest fact month, as (year, month, mi)."""
-    bounds = model.agg(
-        F.min(_month_index(F.year("date_publication"), F.month("date_publication"))).alias("lo"),
-        F.max(_month_index(F.year("date_publication"), F.month("date_publication"))).alias("hi"),
-    )
-    # One row of bounds, exploded into the months between them: size is the date span in months.
-    spine = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("mi"))
-    return spine.select(
-        (F.floor(F.col("mi") / 12)).cast("int").alias("year"), (F.col("mi") % 12 + 1).cast("int").alias("month"), "mi"
+def every_month(totals: DataFrame, names: list[str]) -> DataFrame:
+    """Add the months missing between the first and the last ``mi`` of monthly ``totals``, with 0 in the columns ``names``.
+
+    Returns year, month, ``mi`` and ``names``. Each month fills the gap up to the next one.
+    """
+    following = F.lead("mi").over(Window.partitionBy(F.lit(0)).orderBy("mi"))  # one row per month with facts
+    filled = totals.withColumn("_next", following).withColumn(
+        "_at", F.explode(F.sequence(F.col("mi"), F.coalesce(F.col("_next") - 1, F.col("mi")))))
+    at, own = F.col("_at"), F.col("_at") == F.col("mi")
+    return filled.select(
+        F.floor(at / 12).cast("int").alias("year"), (at % 12 + 1).cast("int").alias("month"), at.alias("mi"),
+        *[F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).alias(c) for c in names],
     )
 
 
 def monthly_volume_trend(wh: Warehouse) -> DataFrame:
-    m = measure_model(wh)
+    m = measure_model(wh, "year", "month")
     counts = m.groupBy(_month_index(F.col("year"), F.col("month")).alias("mi")).agg(F.count(F.lit(1)).alias("n"))
-    s = month_spine(m).join(counts, "mi", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
-    w = Window.partitionBy(F.lit(0)).orderBy("mi")  # one row per month of the span
+    s = every_month(counts, ["n"])
+    w =Window.partitionBy(F.lit(0)).orderBy("mi")  # one row per month of the span
     prev = F.coalesce(F.lag("n", 1).over(w), F.lit(0))
     prior = F.coalesce(F.lag("n", 12).over(w), F.lit(0)).cast("long")
     quarter = F.floor((F.col("month") - 1) / 3)
@@ -330,22 +353,20 @@ def monthly_volume_trend(wh: Warehouse) -> DataFrame:
 
 
 def monthly_price_trend(wh: Warehouse) -> DataFrame:
-    m = measure_model(wh)
-    per_month = m.groupBy(_month_index(F.col("year"), F.col("month")).alias("mi")).agg(
-        F.sum("prix").alias("_s"), F.count("prix").alias("_c")
-    )
-    # Daily means, then each day assigned to the months whose 3-month window holds it.
-    daily = m.where(F.col("prix").isNotNull()).groupBy("date_publication").agg(F.avg("prix").alias("_dm"))
+    # One pass over the facts gives daily sums; the rest reads one row per day.
+    daily = materialize(measure_model(wh, "date_publication", "prix").groupBy("date_publication").agg(
+        F.sum("prix").alias("_s"), F.count("prix").alias("_c")))
     d = F.col("date_publication")
-    cand = daily.select(
-        "date_publication", "_dm",
+    per_month = daily.groupBy(_month_index(F.year(d), F.month(d)).alias("mi")).agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
+    # Daily means, then each day assigned to the months whose 3-month window holds it.
+    cand = daily.where("_c > 0").select(
+        "date_publication", (F.col("_s") / F.col("_c")).alias("_dm"),
         F.explode(F.sequence(F.lit(0), F.lit(3))).alias("_k"),
     ).withColumn("_mi", _month_index(F.year(d), F.month(d)) + F.col("_k"))
     month_end = F.last_day(F.make_date((F.floor(F.col("_mi") / 12)).cast("int"), (F.col("_mi") % 12 + 1).cast("int"), F.lit(1)))
     cand = cand.where((d > F.add_months(month_end, -3)) & (d <= month_end))
     moving = cand.groupBy(F.col("_mi").alias("mi")).agg(F.avg("_dm").alias("price_moving_avg_3m"))
-    s = month_spine(m).join(per_month, "mi", "left").join(moving, "mi", "left")
-    s = s.withColumn("_s", F.coalesce("_s", F.lit(0.0))).withColumn("_c", F.coalesce("_c", F.lit(0)))
+    s = every_month(per_month, ["_s", "_c"]).join(moving, "mi", "left")
     w = Window.partitionBy(F.lit(0)).orderBy("mi")
     ytd = Window.partitionBy("year").orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = F.try_divide(F.col("_s"), F.col("_c").cast("double"))
@@ -360,15 +381,14 @@ def monthly_price_trend(wh: Warehouse) -> DataFrame:
 
 
 def monthly_trend_by_city(wh: Warehouse) -> DataFrame:
-    m = measure_model(wh)
-    spine = month_spine(m)
-    bounds = spine.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
-    cities = m.select("ville").distinct()
-    # Each city with facts, exploded over the months of the span (one small bounds row broadcast).
-    grid = attach_row(cities, bounds).select("ville", F.explode(F.sequence("lo", "hi")).alias("mi"))
-    agg = m.groupBy("ville", _month_index(F.col("year"), F.col("month")).alias("mi")).agg(
+    m = measure_model(wh, "ville", "year", "month", "prix")
+    # One pass over the facts; the rest reads one row per city and month.
+    agg = materialize(m.groupBy("ville", _month_index(F.col("year"), F.col("month")).alias("mi")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("prix").alias("avg_price")
-    )
+    ))
+    bounds = agg.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))
+    # Each city with facts, exploded over the months of the span (one small bounds row broadcast).
+    grid = attach_row(agg.select("ville").distinct(), bounds).select("ville", F.explode(F.sequence("lo", "hi")).alias("mi"))
     g = join_null_safe(grid, agg, ["ville", "mi"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     w = Window.partitionBy("ville").orderBy("mi")
     prior = F.coalesce(F.lag("n", 12).over(w), F.lit(0)).cast("long")

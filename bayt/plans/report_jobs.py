@@ -100,8 +100,7 @@ GROUPING_MEASURES = [
 
 def measures_by_grouping_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Many measures at once for a city-by-transaction visual, with the dashboard's filter semantics."""
-    wh = _warehouse(spark, source_dir)
-    return M.measures(M.measure_model(wh), GROUPING_MEASURES, ["ville", "transaction"], wh=wh)
+    return M.report(_warehouse(spark, source_dir), GROUPING_MEASURES, ["ville", "transaction"])
 
 
 # ---------------------------------------------------------------- checks

@@ -140,3 +140,13 @@ def test_measures_filters_keep_baselines_and_fixed_transactions(spark):
     assert (r["avg_price"], r["gap_to_market"], r["city_rank_price"], r["city_share"]) == (50.0, 30.0, 1, 0.25)
     rentals = measures(m, ["total_listings", "sale_count"], [], where={"transaction": "location"}).collect()[0]
     assert (rentals["total_listings"], rentals["sale_count"]) == (1, 3)
+
+
+def test_measures_replace_a_grouping_by_the_column_they_fix(spark):
+    rows = [("economique", False, 10.0), ("economique", True, 90.0), ("moyen", False, 30.0)]
+    m = spark.createDataFrame(rows, "prix_category string, is_anomaly boolean, prix double")
+    bands = measures(m, ["share_economy"], ["prix_category"]).collect()
+    assert {r[0]: r[1] for r in bands} == {"economique": 1.0, "moyen": 2.0}
+    flags = measures(m, ["anomaly_count", "clean_avg_price"], ["is_anomaly"]).collect()
+    assert {tuple(r) for r in flags} == {(False, 1, 20.0), (True, 1, 20.0)}
+    assert measures(m, ["anomaly_count", "total_listings"], where={"is_anomaly": False}).collect()[0][:] == (1, 2)

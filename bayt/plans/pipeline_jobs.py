@@ -41,7 +41,7 @@ def load_staging(spark: SparkSession, raw: DataFrame, root: str | None = None) -
         bronze = spark.read.parquet(f"{layer_path(spark, 'bronze', root)}/runs/{run_id}/stg_annonces")
         rows = bronze.count()
     except Exception as exc:
-        audit_row(spark, "bronze", "stg_annonces", None, "FAILED", str(exc)[:2000], root)
+        audit_row(spark, "bronze", "stg_annonces", None, "FAILED", str(exc), root)
         raise
     audit_row(spark, "bronze", "stg_annonces", rows, "SUCCESS", None, root)
     return bronze, rows
@@ -69,7 +69,7 @@ def publish_silver(bronze: DataFrame, root: str | None = None, cfg: CleaningConf
         log.info("duplicates removed: %d; rows dropped by transaction: %d",
                  counts["duplicates_removed"], counts["transaction_dropped"])
     except Exception as exc:
-        audit_row(spark, "silver", "annonces_clean", None, "FAILED", str(exc)[:2000], root)
+        audit_row(spark, "silver", "annonces_clean", None, "FAILED", str(exc), root)
         raise
     audit_row(spark, "silver", "annonces_clean", counts["silver_rows"], "SUCCESS", None, root)
     return silver, counts
@@ -106,7 +106,7 @@ def run_full_refresh(spark: SparkSession, raw: DataFrame, root: str | None = Non
         try:
             n = run()
         except Exception as exc:
-            rows.append((layer, table, None, "FAILED", str(exc)[:2000], time.perf_counter() - t0))
+            rows.append((layer, table, None, "FAILED", str(exc), time.perf_counter() - t0))
             raise LayerFailed(f"layer {layer} failed: {exc}", report()) from exc
         rows.append((layer, table, int(n), "SUCCESS", None, max(time.perf_counter() - t0, 1e-6)))
         log.info("layer %s: %d rows in %.1f s", layer, n, rows[-1][-1])

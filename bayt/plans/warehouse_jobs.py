@@ -27,7 +27,7 @@ def publish_warehouse(silver: DataFrame, root: str | None = None, run_id: str |
         export_csv(flat_view(wh), f"{layer_path(spark, 'exports', root)}/flat/{run_id}")
         rows = wh.fact.count()
     except Exception as exc:
-        audit_row(spark, "gold", "fact_annonces", None, "FAILED", str(exc)[:2000], root)
+        audit_row(spark, "gold", "fact_annonces", None, "FAILED", str(exc), root)
         raise
     audit_row(spark, "gold", "fact_annonces", rows, "SUCCESS", None, root)
     return wh, run_id

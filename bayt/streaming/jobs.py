@@ -51,7 +51,7 @@ def refresh_from_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
         silver = spark.read.parquet(f"{layer_path(spark, 'silver')}/runs/{run_id}/annonces_clean")
         n = silver.count()
     except Exception as exc:
-        audit_row(spark, "silver", "annonces_clean", None, "FAILED", str(exc)[:2000])
+        audit_row(spark, "silver", "annonces_clean", None, "FAILED", str(exc))
         raise
     audit_row(spark, "silver", "annonces_clean", n, "SUCCESS")
     wh, _ = publish_warehouse(silver)

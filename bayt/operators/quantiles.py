@@ -126,8 +126,9 @@ def _bucketed_quantiles(hist: DataFrame, probs: list[float], by: list[str], buck
     out = per_group.select(*by, "_n", F.explode(wanted).alias("_w"), "_m")
     lo = F.element_at(F.col("_m"), F.col("_w.r0"))
     hi = F.element_at(F.col("_m"), F.col("_w.r1"))
-    frac = (F.col("_n") - 1) * F.col("_w.prob") - F.col("_w.r0")
-    val = F.when(F.col("_w.r0") == F.col("_w.r1"), lo).otherwise(lo + (hi - lo) * frac)
+    at = (F.col("_n") - 1) * F.col("_w.prob")
+    # Weighted as ``percentile`` does, so that both ways give the same double to the last digit.
+    val = F.when((F.col("_w.r0") == F.col("_w.r1")) | (lo == hi), lo).otherwise((F.col("_w.r1") - at) * lo + (at - F.col("_w.r0")) * hi)
     return out.select(*by, F.col("_w.prob").alias("prob"), val.alias("value"), F.col("_n").cast("long").alias("n"))
 
 

@@ -48,6 +48,15 @@ def test_exact_quantiles_single_value_and_ties(spark):
     assert got == {0.25: 5.0, 0.5: 5.0}
 
 
+def test_exact_quantiles_are_the_same_double_on_both_paths(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(i % 7, rng.uniform(-1e6, 1e6)) for i in range(3000)], "g long, v double")
+    probs = [0.01, 0.1, 0.25, 0.4, 0.6, 0.75, 0.99]
+    one, other = ({(r["g"], r["prob"]): r["value"] for r in exact_quantiles(df, "v", probs, by=["g"], max_buffer_values=n).collect()}
+                  for n in (0, 100_000))
+    assert one == other and len(one) == 49
+
+
 def test_fill_ordered_across_many_ranges(spark):
     rng = random.Random(3)
     n = 500

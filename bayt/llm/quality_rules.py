@@ -46,18 +46,18 @@ def statistics(text_col: str = "text") -> Column:
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def count(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+        return F.regexp_count(text, F.lit(characters)).cast("long")
 
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     repeated_lines = let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
     tokens = words(F.col(text_col))
     return let(tokens, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
-        F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
-        count("#*$%&|<>").alias("n_symbols"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        count("[#*$%&|<>]").alias("n_symbols"),
         repeated_lines.cast("long").alias("n_dup_lines"),
         repeated_words(w).alias("n_repeat_words"),
-        count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"), count("!?").alias("n_marks"), count("0123456789").alias("n_digits")))
+        count("[A-Z]").alias("n_upper"), count("[!?]").alias("n_marks"), count("[0-9]").alias("n_digits")))
 
 
 def features(stats: Column) -> dict[str, Column]:

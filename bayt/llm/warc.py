@@ -180,13 +180,13 @@ def read_archives(paths: DataFrame, run_bytes: int = 4_000_000) -> DataFrame:
                     members = stored_members(file, file.size())
                     start, length = members[INDEX]
                     index = [json.loads(x) for x in file.read_at(length, start).splitlines()]
-                base, run = members[ARCHIVE][0], []
+                base, run, first = members[ARCHIVE][0], [], 0
                 for k, entry in enumerate(index):
                     run.append(entry["length"])
-                    if sum(run) >= run_bytes or k == len(index) - 1:
-                        at = base + entry["offset"] + entry["length"] - sum(run)
-                        yield pa.RecordBatch.from_pylist([{"path": path, "start": at, "lengths": run}], schema=places)
-                        run = []
+                    end = entry["offset"] + entry["length"]
+                    if end - first >= run_bytes or k == len(index) - 1:
+                        yield pa.RecordBatch.from_pylist([{"path": path, "start": base + first, "lengths": run}], schema=places)
+                        run, first = [], end
 
     places = pa.schema([("path", pa.string()), ("start", pa.int64()), ("lengths", pa.list_(pa.int64()))])
     fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),

@@ -122,21 +122,44 @@ def best_pattern(worth: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float
     return float(value[room]), pattern
 
 
+def first_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """A basis of patterns (as columns) that uses up all pieces, and how often each is used.
+
+    Each pattern takes the largest sizes left that fit and is used until one of them runs
+    out. Later patterns lack that size, so the matrix is triangular in this order.
+    """
+    basis = np.diag(room // sizes).astype(np.int64)
+    uses, left = np.zeros(len(sizes)), counts.astype(np.float64)
+    while (some := np.flatnonzero(left > 0)).size:
+        pattern, free = np.zeros(len(sizes), dtype=np.int64), room
+        for k in some[::-1]:
+            pattern[k], free = divmod(free, int(sizes[k]))
+        held = np.flatnonzero(pattern)
+        turns = left[held] / pattern[held]
+        out = held[turns.argmin()]
+        basis[:, out], uses[out] = pattern, turns.min()
+        left[held] -= uses[out] * pattern[held]
+        left[out] = 0
+    return basis, uses
+
+
 def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int = 5000) -> list[tuple[np.ndarray, int]]:
     """Fill bins of ``room`` with ``counts`` pieces of the ascending ``sizes``: patterns and how often each is used.
 
-    The linear program over all patterns (fewest bins for the given counts) starts from bins
-    of one size each. Its dual prices the sizes, a knapsack over these prices finds the next
-    pattern, and it enters the basis until none saves a bin. Uses are rounded down; the few
+    The linear program over all patterns (fewest bins for the given counts) starts from
+    greedy ones. Its dual prices the sizes, a knapsack over these prices finds the next
+    pattern, and it enters the basis until none saves a bin, or the bins are as few as the
+    pieces' total size allows, but for half a bin. Uses are rounded down; the few
     pieces left over, whose number depends on the number of sizes only, are put largest
     first into the fullest bin that takes them.
     """
     n = len(sizes)
-    start = room // sizes
-    basis = np.diag(start).astype(np.int64)
-    inverse = np.diag(1.0 / start)
-    uses = counts / start
+    basis, uses = first_patterns(sizes, counts, room)
+    inverse = np.linalg.inv(basis)
+    fewest = counts @ sizes / room
     for _ in range(steps):
+        if uses.sum() < fewest + 0.5:
+            break
         price = inverse.sum(axis=0)
         value, pattern = best_pattern(price, sizes, room)
         if value <= 1 + 1e-9:

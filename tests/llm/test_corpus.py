@@ -85,6 +85,13 @@ def test_patterns_cover_all_pieces():
     assert sum(n for _, n in found) <= np.ceil(counts @ sizes / 16) + len(sizes)
 
 
+def test_patterns_waste_little_on_many_sizes():
+    sizes, counts = np.arange(1, 257), np.random.default_rng(4).integers(1, 900, 256) + np.arange(2560, 0, -10)
+    found = packing.solve_patterns(sizes, counts, 256)
+    assert (sum(p * n for p, n in found) == counts).all()
+    assert sum(n for _, n in found) <= 1.001 * (counts @ sizes) / 256
+
+
 def test_personal_data(spark, docs):
     text = "x 😀 a.b@mail.example 10.0.0.1 999.1.1.1 card 4111 1111 1111 1111 and +1 (555) 555-0100"
     more = docs.unionByName(spark.createDataFrame([(9, text, "a", 1)], SCHEMA))

@@ -190,16 +190,17 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int
     return [x for x in found if x[1]] + [(p, 1) for held in bins.values() for p in held]
 
 
-def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8) -> DataFrame:
+def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8, key_col: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, so that each sequence holds at most ``length`` ids.
 
     Lengths are rounded up to multiples of ``grain``, which bounds the histogram that the
     driver solves by ``length / grain`` rows whatever the corpus. Each pattern then takes a
     range of ranks from every length class it holds. Pieces that agree in all columns are
-    packed like any others. ``pieces`` should be slim, without its ids.
+    packed like any others. ``pieces`` should be slim, without its ids; ``pack_with_ids``
+    takes them along. A ``key_col`` only tells equal pieces apart and does not change the layout.
     """
     names = pieces.columns
-    rows = materialize(pieces.withColumn("_class", F.ceil(F.col("length") / grain).cast("int")).withColumn("_order", F.xxhash64(*names)))
+    rows = materialize(pieces.withColumn("_class", F.ceil(F.col("length") / grain).cast("int")).withColumn("_order", F.xxhash64(*[c for c in names if c != key_col])))
     histogram = sorted((r["_class"], r["count"]) for r in rows.groupBy("_class").count().collect())
     sizes, counts = (np.array([x[i] for x in histogram], dtype=np.int64) for i in (0, 1))
     used, first, plan = np.zeros(len(sizes), dtype=np.int64), 0, []
@@ -219,3 +220,15 @@ def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8) -> DataFr
     before = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("sequence_id", F.col("_first") + F.col("_rank") - F.col("_from")).withColumn(
         "offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(*names, "sequence_id", "offset")
+
+
+def pack_with_ids(pieces: DataFrame, length: int = 2048) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces that carry their ``ids``, and keep all columns.
+
+    The ids of a sequence's pieces, joined by ascending offset, are the training sequence.
+    The layout is found on a slim table and meets the ids once, by a key of each written piece.
+    """
+    rows = materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()))
+    slim = rows.select(F.xxhash64(*pieces.columns).alias("_content"), "length", "_piece")
+    placed = pack_pieces(slim, length, key_col="_piece").select("_piece", "sequence_id", "offset")
+    return rows.join(placed, "_piece").select(*pieces.columns, "sequence_id", "offset")

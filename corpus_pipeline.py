@@ -41,9 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lay the documents out in sequences of 2048 tokens: one row per piece, without its ids."""
-    pieces = packing.cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Lay the documents out in sequences of 2048 tokens: one row per piece, with its token ids and its place."""
+    return packing.pack_with_ids(packing.cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 
 STAGES = [

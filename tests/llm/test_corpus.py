@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bayt.llm import chat, mixing, ngram_join, packing, pii, quality_rules, sharding, toxicity, vector_join, warc
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -78,6 +79,22 @@ def test_packing_keeps_every_id(docs, nothing):
     assert packing.pack_pieces(packing.cut_pieces(nothing, path).drop("ids")).count() == 0
 
 
+def test_pipeline_returns_training_sequences(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    encoder, texts, sequences = packing._WordIds(path), {}, {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        sequence = sequences.setdefault(r["sequence_id"], bytearray())
+        assert len(sequence) == 4 * r["offset"] and len(r["ids"]) == 4 * r["length"]
+        sequence += r["ids"]
+        texts.setdefault((r["doc_id"], r["start"]), []).append(bytes(r["ids"]))
+    assert all(len(x) <= 4 * 2048 for x in sequences.values())
+    for doc_id, text, *_ in ROWS:
+        parts = [v for k, v in sorted(texts.items()) if k[0] == doc_id]
+        assert {len(v) for v in parts} == {sum(r[0] == doc_id for r in ROWS)}
+        assert b"".join(v[0] for v in parts) == encoder.encode(text or "").tobytes() + (1).to_bytes(4, "little")
+
+
 def test_patterns_cover_all_pieces():
     sizes, counts = np.array([3, 5, 7, 11]), np.array([40, 31, 17, 23])
     found = packing.solve_patterns(sizes, counts, 16)

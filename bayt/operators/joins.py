@@ -34,3 +34,20 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     paired with anything but that single row.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", share: int = 500) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, where a few keys may hold most of the rows.
+
+    A key with more than one ``share``-th of the rows is cut into parts, and each part meets
+    its own copy of the key's one row. At most ``share`` keys can hold that many, which bounds
+    the broadcast list of them. Null keys match each other. ``rows`` is read three times, so it
+    should be a written table.
+    """
+    limit = rows.count() // share + 1
+    heavy = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_parts")).where("_parts > 1")
+    heavy = F.broadcast(heavy)
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = join_null_safe(rows, heavy, keys, "left").withColumn("_part", F.pmod(F.monotonically_increasing_id(), parts).cast("int")).drop("_parts")
+    copies = join_null_safe(table, heavy, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return join_null_safe(dealt, copies, [*keys, "_part"], how).drop("_part")

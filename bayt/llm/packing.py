@@ -103,8 +103,9 @@ def best_pattern(worth: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float
     """The most valuable multiset of sizes that fits the room, by dynamic programming over the room."""
     value = np.zeros(room + 1)
     last = np.full(room + 1, -1)
+    fitting = np.searchsorted(sizes, np.arange(room + 1), side="right").tolist()
     for c in range(1, room + 1):
-        fits = int(np.searchsorted(sizes, c, side="right"))
+        fits = fitting[c]
         value[c] = value[c - 1]
         if fits:
             options = value[c - sizes[:fits]] + worth[:fits]
@@ -122,12 +123,14 @@ def best_pattern(worth: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float
     return float(value[room]), pattern
 
 
-def first_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """A basis of patterns (as columns) that uses up all pieces, and how often each is used.
+def first_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A basis of patterns (as columns) that uses up all pieces, how often each is used, and the basis's inverse.
 
     Each pattern takes the largest sizes left that fit and is used until one of them runs
-    out. Later patterns lack that size, so the matrix is triangular in this order.
+    out. Later patterns lack that size, so the matrix is triangular in this order, and its
+    inverse follows by substitution.
     """
+    order = []
     basis = np.diag(room // sizes).astype(np.int64)
     uses, left = np.zeros(len(sizes)), counts.astype(np.float64)
     while (some := np.flatnonzero(left > 0)).size:
@@ -140,7 +143,15 @@ def first_patterns(sizes: np.ndarray, counts: np.ndarray, room: int) -> tuple[np
         basis[:, out], uses[out] = pattern, turns.min()
         left[held] -= uses[out] * pattern[held]
         left[out] = 0
-    return basis, uses
+        order.append(int(out))
+    order += sorted(set(range(len(sizes))) - set(order))  # sizes that ran out together with another
+    inverse = np.zeros(basis.shape)
+    for i, k in enumerate(order):
+        earlier = order[:i]
+        inverse[k] = -(basis[k, earlier, None] * inverse[earlier]).sum(axis=0)
+        inverse[k, k] += 1
+        inverse[k] /= basis[k, k]
+    return basis, uses, inverse
 
 
 def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int = 5000) -> list[tuple[np.ndarray, int]]:
@@ -152,10 +163,12 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int
     pieces' total size allows, but for half a bin. Uses are rounded down; the few
     pieces left over, whose number depends on the number of sizes only, are put largest
     first into the fullest bin that takes them.
+
+    Products of matrices are left to numpy's own loops: threads of a linear algebra library
+    can wait forever in a process that also runs a Spark session.
     """
     n = len(sizes)
-    basis, uses = first_patterns(sizes, counts, room)
-    inverse = np.linalg.inv(basis)
+    basis, uses, inverse = first_patterns(sizes, counts, room)
     fewest = counts @ sizes / room
     for _ in range(steps):
         if uses.sum() < fewest + 0.5:
@@ -164,7 +177,7 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int
         value, pattern = best_pattern(price, sizes, room)
         if value <= 1 + 1e-9:
             break
-        change = inverse @ pattern
+        change = (inverse * pattern).sum(axis=1)
         ratio = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
         uses = np.maximum(uses - ratio[out] * change, 0)
@@ -190,21 +203,22 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, steps: int
     return [x for x in found if x[1]] + [(p, 1) for held in bins.values() for p in held]
 
 
-def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8, key_col: str | None = None) -> DataFrame:
+def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8, exact: int = 128, key_col: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, so that each sequence holds at most ``length`` ids.
 
-    Lengths are rounded up to multiples of ``grain``, which bounds the histogram that the
-    driver solves by ``length / grain`` rows whatever the corpus. Each pattern then takes a
+    Lengths above ``exact`` are rounded up to multiples of ``grain``, which bounds the histogram
+    that the driver solves by ``exact + length / grain`` rows whatever the corpus. Each pattern then takes a
     range of ranks from every length class it holds. Pieces that agree in all columns are
     packed like any others. ``pieces`` should be slim, without its ids; ``pack_with_ids``
     takes them along. A ``key_col`` only tells equal pieces apart and does not change the layout.
     """
     names = pieces.columns
-    rows = materialize(pieces.withColumn("_class", F.ceil(F.col("length") / grain).cast("int")).withColumn("_order", F.xxhash64(*[c for c in names if c != key_col])))
+    rounded = F.when(F.col("length") <= exact, F.col("length")).otherwise(F.least(F.ceil(F.col("length") / grain) * grain, F.lit(length)))
+    rows = materialize(pieces.withColumn("_class", rounded.cast("int")).withColumn("_order", F.xxhash64(*[c for c in names if c != key_col])))
     histogram = sorted((r["_class"], r["count"]) for r in rows.groupBy("_class").count().collect())
     sizes, counts = (np.array([x[i] for x in histogram], dtype=np.int64) for i in (0, 1))
     used, first, plan = np.zeros(len(sizes), dtype=np.int64), 0, []
-    for pattern, uses in solve_patterns(sizes, counts, length // grain) if len(sizes) else []:
+    for pattern, uses in solve_patterns(sizes, counts, length) if len(sizes) else []:
         place = 0
         for k in np.flatnonzero(pattern):
             for _ in range(int(pattern[k])):
@@ -212,7 +226,7 @@ def pack_pieces(pieces: DataFrame, length: int = 2048, grain: int = 8, key_col:
                 used[k] += uses
                 place += 1
         first += uses
-    # At most (length / grain)**2 rows of patterns: a bound that does not depend on the corpus.
+    # Twice as many patterns as length classes at most, each of at most as many sizes: a bound that does not depend on the corpus.
     spark = pieces.sparkSession
     layout = F.broadcast(spark.createDataFrame(plan, "_class int, _from bigint, _to bigint, _first bigint, _place int"))
     ranked = rank_within(rows, ["_class"], "_order", names, "_rank", "_of")

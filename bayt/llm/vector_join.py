@@ -98,7 +98,8 @@ def _link_width(classes: DataFrame, threshold: float) -> DataFrame:
     count = classes.count()
     wanted = max(1, min(PIVOTS, count // CELL_ROWS))
     pivots = _unit(np.array([r[0] for r in classes.orderBy(F.xxhash64("key"), "key").limit(wanted).select("v").collect()]))
-    apart = np.maximum(np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0)), 1e-12)
+    # numpy's own loops: threads of a linear algebra library can wait forever beside a Spark session.
+    apart = np.maximum(np.sqrt(np.maximum(2 - 2 * np.einsum("ik,jk->ij", pivots, pivots, optimize=False), 0)), 1e-12)
 
     def place(batches):
         for batch in batches:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayt.llm import chat, mixing, ngram_join, packing, pii, quality_rules, sharding, toxicity, vector_join, warc
+from bayt.llm import chat, mixing, neighbour_vote, ngram_join, packing, pii, quality_rules, sharding, toxicity, vector_codes, vector_join, warc
+from bayt.operators.joins import join_spread
+from bayt.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +84,20 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def compress_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as an 8-digit code of learned codebooks, with its error and that of its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    coded = materialize(coded.select("vec_id", "label", "code", "error"))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_spread(coded, totals, ["label"]).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def quality_votes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a third of the ids is held out from learning, to measure accuracy."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = neighbour_vote.fit_votes(docs, _table(spark, folder, "labels").where(~held_out), "quality")
+    scored = neighbour_vote.score_votes(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -29,7 +29,7 @@ from bayt.plans.listings import (
     typed_rows,
 )
 from bayt.sources.bronze import bronze_listings
-from bayt.sources.tables import layer_path, publish_run
+from bayt.sources.tables import publish_run
 
 log = logging.getLogger(__name__)
 
@@ -126,8 +126,7 @@ def label_by_global_quantiles_job(spark: SparkSession, source_dir: str) -> DataF
 def transaction_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows dropped for their transaction, with the reason (undecided or out_of_domain), written to quarantine."""
     res = prepare_base(bronze_rows(spark, source_dir))
-    run_id = publish_run(spark, "quarantine", {"transaction_rejects": res.rejects})
-    return spark.read.parquet(f"{layer_path(spark, 'quarantine')}/runs/{run_id}/transaction_rejects")
+    return publish_run(spark, "quarantine", {"transaction_rejects": res.rejects}).read(spark, "transaction_rejects")
 
 
 def impute_rooms_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Published layers as inputs: reuse the newest silver or gold run built from the same source files.
 
 Reports, checks and profiles read the warehouse rather than rebuilding it.
-Each published run records a fingerprint of the raw files it was built from;
-a report takes the newest run with the current fingerprint and builds and
-publishes one only when none exists, so a changed input is never served from
-an older run.
+Each published run records a fingerprint of the raw files and the rules it was
+built from; a report takes the newest run with the current fingerprint and builds and
+publishes one only when none exists, so neither a changed input nor a changed rule
+is ever served from an older run.
 """
 
 from __future__ import annotations
@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bayt.plans.cleaning_jobs import read_listings_raw
 from bayt.plans.pipeline_jobs import publish_silver
+from bayt.plans.rules_version import listings_fingerprint
 from bayt.plans.warehouse import DIMENSION_TABLES, Warehouse
 from bayt.plans.warehouse_jobs import publish_warehouse
 from bayt.sources.bronze import stage_rows
-from bayt.sources.tables import current_run, layer_path, source_fingerprint
-
-
-def listings_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    return source_fingerprint(spark, [f"{source_dir}/listings_raw.parquet"])
+from bayt.sources.tables import current_run, layer_path
 
 
 def load_warehouse(spark: SparkSession, run_id: str, root: str | None = None) -> Warehouse:

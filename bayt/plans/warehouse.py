@@ -177,8 +177,11 @@ def dim_category_compat(sk: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _decimal(c: str, precision: int, scale: int) -> Column:
+    """The value as a decimal rounded half to even; one that the decimal can't hold fails the build instead of becoming null."""
     f = float(10**scale)
-    return (F.rint(F.col(c) * f) / f).try_cast(f"decimal({precision},{scale})").alias(c)
+    value = F.rint(F.col(c) * f) / f
+    too_large = F.raise_error(F.concat(F.lit(f"{c} of listing "), F.col("annonce_id"), F.lit(" is too large for the warehouse: "), value.cast("string")))
+    return F.when(F.abs(value) >= 10.0 ** (precision - scale), too_large).otherwise(value.try_cast(f"decimal({precision},{scale})")).alias(c)
 
 
 def _keyed_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:

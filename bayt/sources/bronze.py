@@ -18,7 +18,7 @@ def stage_rows(raw: DataFrame, loaded_at: dt.datetime | None = None, keep: list[
     carries the same value even if a partition is recomputed later.
     """
     keep = ["line_no", "source_file"] if keep is None else keep
-    ts = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ts = loaded_at or dt.datetime.now(dt.timezone.utc)
     cols = [F.col(c) for c in keep] + [null_missing(F.col(c).cast("string")).alias(c) for c in LISTING_COLUMNS]
     return raw.select(*cols, F.lit(ts).cast("timestamp").alias("_loaded_at"))
 

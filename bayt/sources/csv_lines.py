@@ -10,12 +10,12 @@ positions. No Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bayt.functions.text import null_missing
 from bayt.plans.schema import LISTING_COLUMNS
-from bayt.sources.tables import layer_path
+from bayt.session import materialize
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -59,26 +59,26 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     return j.select("file_name", F.col("line_no").cast("long"), *cols)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of CSV files under ``path``: ``file_name``, ``line_no`` from 1 and ``text``.
+
+    Large files are read in blocks by several tasks. A line's number is its place in its block
+    plus the lines of the blocks before it.
+    """
+    meta = F.col("_metadata")
+    lines = materialize(spark.read.text(path).select(
+        meta["file_path"].alias("file_name"), meta["file_block_start"].alias("_block"), F.monotonically_increasing_id().alias("_at"), F.col("value").alias("text")))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return lines.join(blocks, ["file_name", "_block"]).select(
+        "file_name", (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "text")
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV export files under ``path`` as listing rows: every column text, matched by header name.
+    """Header CSV export files under ``path`` as listing rows: every column text, matched by each file's own header.
 
-    Each file keeps its own header (Spark reads headers per file), columns a
-    file lacks are null, and missing-value tokens are nulled. ``source_file``
-    is the file a row came from.
+    Files may differ in their columns and the order of these; a column that a file lacks is
+    null, and so are missing-value tokens. ``source_file`` is the file a row came from.
     """
-    options = {**CSV_OPTIONS, "header": "true", "inferSchema": "false", "enforceSchema": "false"}
-    raw = spark.read.options(**options).csv(path)
-    present = set(raw.columns)
-    cols = [
-        null_missing(F.col(f"`{c}`")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
-        for c in LISTING_COLUMNS
-    ]
-    return raw.select(F.col("_metadata.file_path").alias("source_file"), *cols)
-
-
-def read_raw_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse the raw CSV export lines into listing rows and append them to the bronze CSV staging table."""
-    parsed = parse_csv_lines(spark.read.parquet(f"{source_dir}/csv_lines.parquet"))
-    path = f"{layer_path(spark, 'bronze')}/stg_annonces_csv"
-    parsed.write.mode("append").parquet(path)
-    return parsed
+    return parse_csv_lines(read_csv_lines(spark, path)).withColumnRenamed("file_name", "source_file").select("source_file", "line_no", *LISTING_COLUMNS)

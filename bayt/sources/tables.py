@@ -1,10 +1,10 @@
 """Table sinks: layer tables, run-level publishing, the audit log and CSV exports.
 
 Every run writes its tables into a folder of its own, ``<layer>/runs/<run_id>/<table>``.
-Only after all of them are written does one row go into the layer's append-only
-manifest; readers take the newest run in the manifest. A failed or interrupted
-run therefore never shows as a mix of old and new tables, and a rerun simply
-writes a new run folder.
+Only after all of them are written, exported and counted does the run go into the
+append-only manifest; readers take the newest run listed there. Layers that belong
+together are listed in one step. A failed or interrupted run therefore never shows,
+nor does a mix of old and new tables, and a rerun simply writes a new run folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ AUDIT_SCHEMA = (
     "log_id string, layer string, table_name string, rows_loaded bigint, load_status string, "
     "error_message string, logged_at timestamp"
 )
-MANIFEST_SCHEMA = "run_id string, published_at timestamp, tables array<string>, source string"
+MANIFEST_SCHEMA = "layer string, run_id string, published_at timestamp, tables array<string>, source string"
 
 
 def layer_path(spark: SparkSession, layer: str, root: str | None = None) -> str:
@@ -37,38 +39,57 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def publish_run(spark: SparkSession, layer: str, tables: dict[str, DataFrame], root: str | None = None,
-                run_id: str | None = None, source: str | None = None) -> str:
-    """Write every table of one run, then record the run in the layer manifest. Returns the run id."""
-    run_id = run_id or new_run_id()
-    base = layer_path(spark, layer, root)
-    for name, df in tables.items():
-        write_table(df, f"{base}/runs/{run_id}/{name}")
-    record_run(spark, layer, run_id, list(tables), root, source)
-    return run_id
+@dataclass(frozen=True)
+class Run:
+    """The written tables of one layer: readers don't see them until :func:`record_runs` lists the run."""
+
+    layer: str
+    run_id: str
+    path: str
+    tables: tuple[str, ...]
+    source: str | None = None
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/{table}")
 
-def record_run(spark: SparkSession, layer: str, run_id: str, tables: list[str], root: str | None = None,
-               source: str | None = None) -> None:
-    """Append the run to the layer manifest once all its tables are written; readers then switch to it.
+
+def write_run(spark: SparkSession, layer: str, tables: dict[str, DataFrame], root: str | None = None,
+              run_id: str | None = None, source: str | None = None) -> Run:
+    """Write every table of one run into its own folder, without publishing it.
 
     ``source`` is the fingerprint of the input the run was built from.
     """
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_id, now, sorted(tables), source)], MANIFEST_SCHEMA).write.mode("append").parquet(
-        f"{layer_path(spark, layer, root)}/_manifest"
-    )
+    run_id = run_id or new_run_id()
+    path = f"{layer_path(spark, layer, root)}/runs/{run_id}"
+    for name, df in tables.items():
+        write_table(df, f"{path}/{name}")
+    return Run(layer, run_id, path, tuple(sorted(tables)), source)
+
+
+def record_runs(spark: SparkSession, runs: list[Run], root: str | None = None) -> None:
+    """Append finished runs to the manifest as one file; readers then switch to all of them at once."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(r.layer, r.run_id, now, list(r.tables), r.source) for r in runs]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(layer_path(spark, "_manifest", root))
+
+
+def publish_run(spark: SparkSession, layer: str, tables: dict[str, DataFrame], root: str | None = None,
+                run_id: str | None = None, source: str | None = None) -> Run:
+    """Write and publish the tables of one layer."""
+    run = write_run(spark, layer, tables, root, run_id, source)
+    record_runs(spark, [run], root)
+    return run
 
 
 def current_run(spark: SparkSession, layer: str, root: str | None = None, source: str | None = None) -> str | None:
     """The newest published run of a layer (built from ``source`` when given), or None."""
     try:
-        m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{layer_path(spark, layer, root)}/_manifest")
+        m = spark.read.schema(MANIFEST_SCHEMA).parquet(layer_path(spark, "_manifest", root)).where(F.col("layer") == layer)
         if source is not None:
             m = m.where(F.col("source") == source)
         last = m.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return last[0]["run_id"] if last else None
@@ -91,9 +112,9 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
 
-def read_published(spark: SparkSession, layer: str, table: str, root: str | None = None) -> DataFrame:
-    """Read one table of the newest published run of a layer."""
-    run = current_run(spark, layer, root)
+def read_published(spark: SparkSession, layer: str, table: str, root: str | None = None, source: str | None = None) -> DataFrame:
+    """Read one table of the newest published run of a layer, or of the newest one built from ``source``."""
+    run = current_run(spark, layer, root, source)
     if run is None:
         raise FileNotFoundError(f"no published run for layer {layer!r}")
     return spark.read.parquet(f"{layer_path(spark, layer, root)}/runs/{run}/{table}")
@@ -102,7 +123,7 @@ def read_published(spark: SparkSession, layer: str, table: str, root: str | None
 def audit_row(spark: SparkSession, layer: str, table: str, rows: int | None, status: str,
               error: str | None = None, root: str | None = None) -> DataFrame:
     """Append one row to the audit log and return it."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     row = spark.createDataFrame(
         [(uuid.uuid4().hex, layer, table, rows, status, error, now)], AUDIT_SCHEMA
     )

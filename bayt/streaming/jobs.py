@@ -1,4 +1,4 @@
-"""Update jobs over a folder of raw tables: the upsert into current state and the rebuild from it."""
+"""The rebuild of silver and gold from the current listings, after all delivered changes."""
 
 from __future__ import annotations
 
@@ -7,26 +7,13 @@ from pyspark.sql import functions as F
 
 from bayt.operators.joins import attach_row
 from bayt.operators.ordered import number_rows
-from bayt.plans.cleaning_jobs import bronze_rows
-from bayt.plans.listings import clean_listings
+from bayt.plans.history import current_listings, listing_events
+from bayt.plans.pipeline_jobs import publish_together, write_silver
+from bayt.plans.rules_version import combined_fingerprint
 from bayt.plans.schema import LISTING_COLUMNS
-from bayt.plans.warehouse_jobs import publish_warehouse
-from bayt.session import new_run_id
-from bayt.sources.tables import audit_row, layer_path, publish_run
-from bayt.streaming.updates import change_records, merge_updates
-
-
-def merged_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze listings with every listing's latest change applied."""
-    updates = spark.read.parquet(f"{source_dir}/listing_updates.parquet")
-    return merge_updates(bronze_rows(spark, source_dir), change_records(updates))
-
-
-def merge_listing_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current listing state after upserting the latest change of each listing; published as a run."""
-    run_id = publish_run(spark, "current", {"listings_current": merged_listings(spark, source_dir)})
-    out = spark.read.parquet(f"{layer_path(spark, 'current')}/runs/{run_id}/listings_current")
-    return out.drop("line_no")
+from bayt.plans.warehouse_jobs import write_warehouse
+from bayt.session import materialize
+from bayt.sources.tables import Run, source_fingerprint
 
 
 def current_as_bronze(merged: DataFrame) -> DataFrame:
@@ -42,17 +29,24 @@ def current_as_bronze(merged: DataFrame) -> DataFrame:
     return rows.select("line_no", *LISTING_COLUMNS)
 
 
+def updates_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """The fingerprint of the layers built from the raw listings and their delivered changes."""
+    return combined_fingerprint(source_fingerprint(spark, [f"{source_dir}/listings_raw.parquet", f"{source_dir}/listing_updates.parquet"]))
+
+
 def refresh_from_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver and gold rebuilt from the merged current state; returns the new fact table."""
-    res = clean_listings(current_as_bronze(merged_listings(spark, source_dir)))
-    run_id = new_run_id()
-    try:
-        publish_run(spark, "silver", {"annonces_clean": res.silver}, run_id=run_id)
-        silver = spark.read.parquet(f"{layer_path(spark, 'silver')}/runs/{run_id}/annonces_clean")
-        n = silver.count()
-    except Exception as exc:
-        audit_row(spark, "silver", "annonces_clean", None, "FAILED", str(exc))
-        raise
-    audit_row(spark, "silver", "annonces_clean", n, "SUCCESS")
-    wh, _ = publish_warehouse(silver)
-    return wh.fact
+    """Silver and gold rebuilt from the current listings and published together; returns the new facts."""
+    source = updates_fingerprint(spark, source_dir)
+    rows = current_as_bronze(materialize(current_listings(listing_events(spark, source_dir))))
+    built: dict = {}
+
+    def silver() -> tuple[Run, int]:
+        run, built["silver"], counts = write_silver(rows, source=source)
+        return run, counts["silver_rows"]
+
+    def gold() -> tuple[Run, int]:
+        run, built["gold"], facts = write_warehouse(built["silver"], source=source)
+        return run, facts
+
+    publish_together(spark, [("silver", "annonces_clean", silver), ("gold", "fact_annonces", gold)])
+    return built["gold"].fact

@@ -38,3 +38,8 @@ def to_int_truncated(c: Column | str) -> Column:
     """Truncate a double toward zero into an integer; null stays null."""
     c = F.col(c) if isinstance(c, str) else c
     return c.cast("double").try_cast("int")
+
+
+def utc_date(c: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c) if isinstance(c, str) else c) / 86400).cast("int"))

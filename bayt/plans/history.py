@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from bayt.functions.parse import parse_iso_date, parse_number, utc_date
+from bayt.functions.text import normalize_label
 from bayt.plans.schema import LISTING_COLUMNS
 from bayt.sources.bronze import bronze_listings
 from bayt.sources.keyed_table import mark_applied, unapplied_files, update_table
@@ -87,6 +89,44 @@ def retire_listings(current: DataFrame, removals: DataFrame) -> DataFrame:
         *current.columns, "status", *[F.when(retired, F.col(f"n.{c}")).alias(c) for c in ("removed_at", "removal_id", "reason")])
 
 
+def price_changes(events: DataFrame) -> DataFrame:
+    """Old and new price of each listing that changed after its first appearance.
+
+    The prices are those of the listing's first and last event; text that is no number is null.
+    ``changes`` counts its change records. A drop is negative.
+    """
+    order = F.struct(F.col("update_id").isNotNull(), "arrived_at", "update_id")
+    ends = events.groupBy("annonce_id").agg(
+        F.min_by(F.struct("prix"), order).alias("a"), F.max_by(F.struct("prix"), order).alias("b"), F.count("*").alias("n"), F.count("update_id").alias("changes"))
+    priced = ends.where("n > 1 and changes > 0").select("annonce_id", parse_number("a.prix").alias("old_price"), parse_number("b.prix").alias("new_price"), "changes")
+    change = F.col("new_price") - F.col("old_price")
+    return priced.select("annonce_id", "old_price", "new_price", change.alias("price_change"), F.when(F.col("old_price") > 0, change / F.col("old_price")).alias("relative_change"), "changes")
+
+
+def removal_outcomes(events: DataFrame, removals: DataFrame) -> DataFrame:
+    """What came of each stay on the market: one row per removal notice that follows a version of its listing.
+
+    A stay is all versions since the notice before. A notice of the same moment as a version
+    comes after it, and base rows come before everything.
+    """
+    versions = events.select("annonce_id", F.when(F.col("update_id").isNull(), 0).otherwise(1).alias("phase"), F.col("arrived_at").alias("at"), F.lit(0).alias("kind"),
+                             F.col("update_id").alias("id"), parse_number("prix").alias("price"), parse_iso_date("date_publication").alias("published"), F.lit(None).cast("string").alias("reason"))
+    notices = removals.where("annonce_id is not null").dropDuplicates(["removal_id"]).select(
+        "annonce_id", F.lit(1).alias("phase"), F.col("removed_at").alias("at"), F.lit(1).alias("kind"), F.col("removal_id").alias("id"),
+        F.lit(None).cast("double").alias("price"), F.lit(None).cast("date").alias("published"), "reason")
+    along = Window.partitionBy("annonce_id").orderBy("phase", "at", "kind", "id")
+    placed = versions.unionByName(notices).withColumn("place", F.row_number().over(along)).withColumn(
+        "stay", F.coalesce(F.sum("kind").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    version = F.when(F.col("kind") == 0, F.col("place"))
+    stays = placed.groupBy("annonce_id", "stay").agg(
+        F.min_by(F.struct("price", "published"), version).alias("first"), F.max_by(F.struct("price"), version).alias("last"),
+        F.count_if(F.col("kind") == 0).alias("versions"), F.max_by(F.struct("id", "at", "reason"), F.when(F.col("kind") == 1, F.col("place"))).alias("n"))
+    first, last = F.col("first.price"), F.col("last.price")
+    return stays.where("versions > 0 and n is not null").select(
+        F.col("n.id").alias("removal_id"), "annonce_id", F.col("n.at").alias("removed_at"), normalize_label("n.reason").alias("reason"), first.alias("first_price"),
+        last.alias("last_price"), F.when(first > 0, (last - first) / first).alias("relative_change"), F.date_diff(utc_date("n.at"), F.col("first.published")).alias("days_listed"))
+
+
 def listing_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The event table of the listings in ``source_dir``, after applying the delivered files that it lacks.
 

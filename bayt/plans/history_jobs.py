@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayt.plans.history import current_listings, listing_events, listing_versions, retire_listings
+from bayt.plans.history import current_listings, listing_events, listing_versions, price_changes, removal_outcomes, retire_listings
 from bayt.sources.tables import publish_run
 
 
@@ -30,3 +30,13 @@ def retire_listings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     active = run.read(spark, "listings_active")
     return active.selectExpr("annonce_id", "'active' AS status", *(f"CAST(NULL AS {t}) AS {c}" for c, t in retired.select(*notice).dtypes)).unionByName(
         retired.selectExpr("annonce_id", "'retired' AS status", *notice))
+
+
+def update_price_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The old and new price of each listing that changed."""
+    return price_changes(listing_events(spark, source_dir))
+
+
+def removal_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last price and the days listed of each listing taken off the market."""
+    return removal_outcomes(listing_events(spark, source_dir), spark.read.parquet(f"{source_dir}/listing_removals.parquet"))

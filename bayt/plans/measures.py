@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bayt.operators.joins import attach_row, join_null_safe
 from bayt.operators.quantiles import exact_quantiles
+from bayt.plans.trends import PRICE_TRENDS, SEGMENT, VOLUME_TRENDS, daily_totals, month_index, monthly_anomalies, monthly_trends, trend_cube
 from bayt.plans.warehouse import Warehouse
 from bayt.session import materialize
 
@@ -96,9 +97,13 @@ RATIOS = {
 }
 # Measures over all cities: need 'ville' in the grouping.
 CITY_BASELINES = {"gap_to_market", "price_index", "city_share", "city_rank_price", "city_rank_volume"}
+TOP_PLACES = {"top_city", "top_district"}
+# Measures against earlier months: need 'year' and 'month' in the grouping.
+TIME_MEASURES = {*VOLUME_TRENDS, *PRICE_TRENDS}
+CALENDAR = {"year", "quarter", "month", "date_publication"}
 ALL_MEASURES = (
     list(AGGREGATES) + list(FIXED) + ["rental_rate", "anomaly_rate", "median_price", "city_count",
-                                                   "districts_per_city"] + sorted(CITY_BASELINES)
+                                                   "districts_per_city"] + sorted(CITY_BASELINES) + sorted(TOP_PLACES) + sorted(TIME_MEASURES)
 )
 
 
@@ -123,7 +128,8 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
     ``wh`` is needed for the dimension counts ``city_count`` and ``districts_per_city``.
     Measures that fix a column ignore a grouping by it and the filter listed under
     its name; all-cities baselines and ranks are computed before a city filter,
-    which then selects rows.
+    which then selects rows. Measures against earlier months need ``year`` and ``month`` in
+    ``by``, follow all other keys and filters, and look beyond filters on time.
     """
     by = list(by or [])
     where = dict(where or {})
@@ -171,6 +177,15 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
     if "median_price" in need:
         med = exact_quantiles(rows, "prix", [0.5], by=by).select(*by, F.col("value").alias("median_price"))
         out = join_null_safe(out, med, by, "left")
+    if need & TOP_PLACES:
+        out = join_null_safe(out, top_places(rows, by).select(*by, *sorted(need & TOP_PLACES)), by, "left")
+    if trends := need & TIME_MEASURES:
+        if not {"year", "month"} <= set(by):
+            raise ValueError("time measures need a grouping by year and month")
+        # A month is compared with months outside a filter on time as well.
+        groups = [k for k in by if k not in CALENDAR]
+        found = monthly_trends(daily_totals(_apply_where(model, where, skip=CALENDAR), groups), groups)
+        out = join_null_safe(out, found.select(*groups, "year", "month", *sorted(trends)), [*groups, "year", "month"], "left")
     if "city_count" in need:
         if wh is None:
             raise ValueError("city_count needs the warehouse")
@@ -226,8 +241,12 @@ def report(wh: Warehouse, names: list[str], by: list[str]) -> DataFrame:
     """Measures of the whole warehouse per ``by`` group, joining only the dimensions that they need."""
     need = {*names, *(part for n in names for part in RATIOS.get(n, ()))}
     columns = {*FACT_VALUES, *by, *(c for n in need if n in FIXED for c in FIXED[n][0])}
-    if "cities" in need:
+    if need & {"cities", *TOP_PLACES}:
         columns.add("ville")
+    if "top_district" in need:
+        columns.add("quartier")
+    if need & TIME_MEASURES:
+        columns.add("date_publication")
     return measures(measure_model(wh, *columns), names, by, wh=wh)
 
 
@@ -282,108 +301,79 @@ def avg_price_by_district(wh: Warehouse) -> DataFrame:
     return report(wh, ["total_listings", "avg_price", "cities"], ["quartier"])
 
 
+def top_places(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group, the city with most listings and the district with the highest average price; ties take the first by name."""
+    cities = rows.groupBy(*{**dict.fromkeys(by), "ville": None}).agg(F.count(F.lit(1)).alias("_n"))
+    districts = rows.groupBy(*{**dict.fromkeys(by), "quartier": None}).agg(F.avg("prix").alias("_p")).where("_p is not null")
+    city = cities.groupBy(*by).agg(F.min(F.struct((-F.col("_n")).alias("k"), F.col("ville").alias("v"))).alias("c"))
+    district = districts.groupBy(*by).agg(F.min(F.struct((-F.col("_p")).alias("k"), F.col("quartier").alias("v"))).alias("d"))
+    both = join_null_safe(city, district, by, "left")
+    return both.select(*by, F.col("c.v").alias("top_city"), (-F.col("c.k")).cast("long").alias("top_city_listings"),
+                       F.col("d.v").alias("top_district"), (-F.col("d.k")).cast("double").alias("top_district_avg_price"))
+
+
 def top_city_and_district(wh: Warehouse) -> DataFrame:
     """Per transaction and overall (transaction null): the busiest city and the priciest district."""
-    # One pass over the facts; everything else reads its few groups.
-    m = materialize(measure_model(wh, "transaction", "ville", "quartier", "prix").groupBy("transaction", "ville", "quartier").agg(
-        F.count(F.lit(1)).alias("listings"), F.sum("prix").alias("total"), F.count("prix").alias("priced")))
-
-    def tops(keys: list[str]) -> DataFrame:
-        cities = m.groupBy(*keys, "ville").agg(F.sum("listings").alias("n"))
-        top_c = cities.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("ville").alias("v"))).alias("c"))
-        price = F.try_divide(F.sum("total"), F.sum("priced").cast("double"))
-        districts = m.groupBy(*keys, "quartier").agg(price.alias("p")).where(F.col("p").isNotNull())
-        top_d = districts.groupBy(*keys).agg(F.min(F.struct((-F.col("p")).alias("k"), F.col("quartier").alias("v"))).alias("d"))
-        j = top_c.join(top_d, keys, "left") if keys else attach_row(top_c, top_d)
-        return j.select(
-            *(keys if keys else [F.lit(None).cast("string").alias("transaction")]),
-            F.col("c.v").alias("top_city"), (-F.col("c.k")).cast("long").alias("top_city_listings"),
-            F.col("d.v").alias("top_district"), (-F.col("d.k")).cast("double").alias("top_district_avg_price"),
-        )
+    model = measure_model(wh, "transaction", "ville", "quartier", "prix")
+    overall = top_places(model, []).withColumn("transaction", F.lit(None).cast("string"))
+    return top_places(model, ["transaction"]).unionByName(overall)
 
-    return tops(["transaction"]).unionByName(tops([]))
 
+#: Measures that quality pages show next to the columns they fix.
+QUALITY_MEASURES = ["total_listings", "anomaly_count", "anomaly_rate", "luxury_count", *PRICE_BANDS, "clean_avg_price", "clean_unit_price", "top_city", "top_district"]
 
-# ---------------------------------------------------------------- trends
 
+def quality_and_band_measures(wh: Warehouse) -> DataFrame:
+    """Quality and price-band measures grouped by each of the columns that they fix, one row per column and member."""
+    columns = ["is_anomaly", "prix_par_m2_broken", "luxury", "prix_category"]
+    model = materialize(measure_model(wh, *columns, "ville", "quartier", *FACT_VALUES))
+    parts = [measures(model, QUALITY_MEASURES, [c]).select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("member"), *QUALITY_MEASURES) for c in columns]
+    return reduce(DataFrame.unionByName, parts)
 
-def _month_index(year: Column, month: Column) -> Column:
-    return year * 12 + (month - 1)
 
+#: Property types with columns of their own in the price matrix; all others are pooled.
+MATRIX_TYPES = ["appartement", "villa", "terrain", "duplex", "bureau", "studio", "riad", "local commercial"]
 
-def every_month(totals: DataFrame, names: list[str]) -> DataFrame:
-    """Add the months missing between the first and the last ``mi`` of monthly ``totals``, with 0 in the columns ``names``.
 
-    Returns year, month, ``mi`` and ``names``. Each month fills the gap up to the next one.
-    """
-    following = F.lead("mi").over(Window.partitionBy(F.lit(0)).orderBy("mi"))  # one row per month with facts
-    filled = totals.withColumn("_next", following).withColumn(
-        "_at", F.explode(F.sequence(F.col("mi"), F.coalesce(F.col("_next") - 1, F.col("mi")))))
-    at, own = F.col("_at"), F.col("_at") == F.col("mi")
-    return filled.select(
-        F.floor(at / 12).cast("int").alias("year"), (at % 12 + 1).cast("int").alias("month"), at.alias("mi"),
-        *[F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).alias(c) for c in names],
-    )
+def city_type_price_matrix(wh: Warehouse) -> DataFrame:
+    """Per city, the listings, average price and average unit price of each property type, of all others and in total."""
+    kind = F.col("type_bien")
+    members = {t.replace(" ", "_"): kind == t for t in MATRIX_TYPES} | {"other": ~kind.isin(MATRIX_TYPES), "total": F.lit(True)}
+    columns = []
+    for name, holds in members.items():
+        columns += [F.count_if(holds).alias(f"{name}_listings"), F.avg(F.when(holds, F.col("prix"))).alias(f"{name}_avg_price"),
+                    F.avg(F.when(holds, F.col("prix_par_m2"))).alias(f"{name}_avg_unit_price")]
+    return measure_model(wh, "ville", "type_bien", "prix", "prix_par_m2").groupBy("ville").agg(*columns)
+
+
+# ---------------------------------------------------------------- trends
 
 
 def monthly_volume_trend(wh: Warehouse) -> DataFrame:
-    m = measure_model(wh, "year", "month")
-    counts = m.groupBy(_month_index(F.col("year"), F.col("month")).alias("mi")).agg(F.count(F.lit(1)).alias("n"))
-    s = every_month(counts, ["n"])
-    w =Window.partitionBy(F.lit(0)).orderBy("mi")  # one row per month of the span
-    prev = F.coalesce(F.lag("n", 1).over(w), F.lit(0))
-    prior = F.coalesce(F.lag("n", 12).over(w), F.lit(0)).cast("long")
-    quarter = F.floor((F.col("month") - 1) / 3)
-    ytd = Window.partitionBy("year").orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    qtd = Window.partitionBy("year", quarter).orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = s.select(
-        "year", "month", F.col("n").alias("total_listings"),
-        F.try_divide((F.col("n") - prev).cast("double"), prev.cast("double")).alias("volume_mom"),
-        F.sum("n").over(ytd).cast("long").alias("volume_ytd"),
-        F.sum("n").over(qtd).cast("long").alias("volume_qtd"),
-        prior.alias("volume_prior_year"),
-    )
-    return out.select(
-        "*",
-        F.try_divide((F.col("total_listings") - F.col("volume_prior_year")).cast("double"),
-                     F.col("volume_prior_year").cast("double")).alias("volume_yoy"),
-        (F.col("total_listings") - F.col("volume_prior_year")).cast("long").alias("volume_delta_yoy"),
-    ).select("year", "month", "total_listings", "volume_mom", "volume_ytd", "volume_qtd", "volume_prior_year",
-             "volume_yoy", "volume_delta_yoy")
+    model = measure_model(wh, "date_publication", "prix")
+    return monthly_trends(materialize(daily_totals(model))).select("year", "month", "total_listings", *VOLUME_TRENDS)
 
 
 def monthly_price_trend(wh: Warehouse) -> DataFrame:
-    # One pass over the facts gives daily sums; the rest reads one row per day.
-    daily = materialize(measure_model(wh, "date_publication", "prix").groupBy("date_publication").agg(
-        F.sum("prix").alias("_s"), F.count("prix").alias("_c")))
-    d = F.col("date_publication")
-    per_month = daily.groupBy(_month_index(F.year(d), F.month(d)).alias("mi")).agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"))
-    # Daily means, then each day assigned to the months whose 3-month window holds it.
-    cand = daily.where("_c > 0").select(
-        "date_publication", (F.col("_s") / F.col("_c")).alias("_dm"),
-        F.explode(F.sequence(F.lit(0), F.lit(3))).alias("_k"),
-    ).withColumn("_mi", _month_index(F.year(d), F.month(d)) + F.col("_k"))
-    month_end = F.last_day(F.make_date((F.floor(F.col("_mi") / 12)).cast("int"), (F.col("_mi") % 12 + 1).cast("int"), F.lit(1)))
-    cand = cand.where((d > F.add_months(month_end, -3)) & (d <= month_end))
-    moving = cand.groupBy(F.col("_mi").alias("mi")).agg(F.avg("_dm").alias("price_moving_avg_3m"))
-    s = every_month(per_month, ["_s", "_c"]).join(moving, "mi", "left")
-    w = Window.partitionBy(F.lit(0)).orderBy("mi")
-    ytd = Window.partitionBy("year").orderBy("mi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = F.try_divide(F.col("_s"), F.col("_c").cast("double"))
-    s = s.withColumn("avg_price", p)
-    p12 = F.lag("avg_price", 12).over(w)
-    return s.select(
-        "year", "month", "avg_price",
-        F.try_divide(F.sum("_s").over(ytd), F.sum("_c").over(ytd).cast("double")).alias("avg_price_ytd"),
-        F.try_divide(F.col("avg_price") - p12, p12).alias("price_yoy"),
-        "price_moving_avg_3m",
-    )
+    model = measure_model(wh, "date_publication", "prix")
+    return monthly_trends(materialize(daily_totals(model))).select("year", "month", "avg_price", *PRICE_TRENDS)
+
+
+def monthly_trend_cube(wh: Warehouse) -> DataFrame:
+    """Monthly volume and price trends for every combination of city, property type and transaction."""
+    model = measure_model(wh, *SEGMENT, "date_publication", "prix")
+    return trend_cube(materialize(daily_totals(model, SEGMENT))).select(
+        *SEGMENT, "year", "month", "total_listings", *VOLUME_TRENDS, "avg_price", *PRICE_TRENDS)
+
+
+def monthly_anomaly_trend(wh: Warehouse) -> DataFrame:
+    return monthly_anomalies(measure_model(wh, "year", "month", "is_anomaly"))
 
 
 def monthly_trend_by_city(wh: Warehouse) -> DataFrame:
     m = measure_model(wh, "ville", "year", "month", "prix")
     # One pass over the facts; the rest reads one row per city and month.
-    agg = materialize(m.groupBy("ville", _month_index(F.col("year"), F.col("month")).alias("mi")).agg(
+    agg = materialize(m.groupBy("ville", month_index(F.col("year"), F.col("month")).alias("mi")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("prix").alias("avg_price")
     ))
     bounds = agg.agg(F.min("mi").alias("lo"), F.max("mi").alias("hi"))

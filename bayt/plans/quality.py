@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayt.operators.joins import attach_row
 from bayt.plans.warehouse import (
     FACT_DECIMALS,
+    FACT_REQUIRED,
     FOREIGN_KEYS,
     NATURAL_KEYS,
     PRIMARY_KEYS,
@@ -178,30 +179,58 @@ class ValidationFailed(RuntimeError):
     """The overall validation verdict is a failure."""
 
 
-def check_constraints(wh: Warehouse) -> DataFrame:
-    """The declared schema constraints as checks: keys, uniqueness, not-null, foreign keys, text lengths, decimals."""
+#: Length limits of the silver text columns that gold stores, in characters.
+SILVER_TEXT_LIMITS = {c: limit for (_, c), limit in TEXT_LIMITS.items() if c in ("annonce_id", "ville", "quartier", "type_bien")}
+
+
+def load_violations(silver: DataFrame) -> DataFrame:
+    """Every silver value that the warehouse can't hold: one row per listing, column and broken rule.
+
+    Rules: ``not_null`` (a column that facts need), ``unique`` (a listing id that several rows
+    share), ``length`` (too many characters) and ``range`` (too large for its decimal once
+    rounded). All but ``unique`` are found in one scan.
+    """
+    def broken(column: str, rule: str, fails: Column) -> Column:
+        return F.when(fails, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+
+    found = [broken(c, "not_null", F.col(c).isNull()) for c in FACT_REQUIRED]
+    found += [broken(c, "length", F.length(c) > limit) for c, limit in SILVER_TEXT_LIMITS.items()]
+    found += [broken(c, "range", F.abs(F.rint(F.col(c) * 10.0**scale) / 10.0**scale) >= 10.0 ** (precision - scale)) for c, precision, scale in FACT_DECIMALS]
+    by_row = silver.select("line_no", "annonce_id", F.explode(F.array_compact(F.array(*found))).alias("v")).select("line_no", "v.column_name", "v.rule", "annonce_id")
+    shared = silver.where("annonce_id is not null").groupBy("annonce_id").agg(F.count("*").alias("n")).where("n > 1").select("annonce_id")
+    repeated = silver.select("line_no", "annonce_id").join(shared, "annonce_id").select(
+        "line_no", F.lit("annonce_id").alias("column_name"), F.lit("unique").alias("rule"), "annonce_id")
+    return by_row.unionByName(repeated)
+
+
+def _surplus(table: DataFrame, keys: list[str]) -> DataFrame:
+    """How many rows repeat the key of another row; rows with a null in the key are compared like any others."""
+    return table.groupBy(*keys).agg(F.count("*").alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("observed"))
+
+
+def check_constraints(wh: Warehouse, silver: DataFrame | None = None) -> DataFrame:
+    """The declared schema constraints as checks: keys, uniqueness, not-null, foreign keys, text lengths, decimals.
+
+    Every column of the warehouse must be filled but for the fact measures. Each table is
+    scanned once for its nulls and text lengths. Gold can't hold a value beyond its decimal, so
+    with ``silver`` given the values are checked as they were before the load.
+    """
     spark = wh.fact.sparkSession
-    items: list[tuple[str, str, DataFrame]] = []
-    for table, keys in PRIMARY_KEYS.items():
-        df = wh[table]
-        nulls = F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
-        items.append(("not_null", f"{table}.{'+'.join(keys)}", df.agg(nulls.alias("observed"))))
-        dup = df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("observed"))
-        items.append(("primary_key", f"{table}.{'+'.join(keys)}", dup))
-    for table, keys in NATURAL_KEYS.items():
-        dup = wh[table].groupBy(*keys).count().where(F.col("count") > 1).agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("observed")
-        )
-        items.append(("unique", f"{table}.{'+'.join(keys)}", dup))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        items.append(("foreign_key", f"{child}.{col}->{parent}.{pcol}", orphan_count(wh[child], col, wh[parent], pcol)))
-    for (table, col), limit in TEXT_LIMITS.items():
-        items.append(("text_length", f"{table}.{col}<={limit}", wh[table].agg(F.count_if(F.length(col) > limit).alias("observed"))))
-    for col, precision, scale in FACT_DECIMALS:
-        bound = 10 ** (precision - scale)
-        items.append(("decimal_range", f"fact_annonces.{col}", wh.fact.agg(F.count_if(F.abs(F.col(col)) >= bound).alias("observed"))))
-    parts = [
-        df.select(F.lit(fam).alias("family"), F.lit(name).alias("check"), F.col("observed").cast("long").alias("observed"))
-        for fam, name, df in items
-    ]
+    optional = {c for c, _, _ in FACT_DECIMALS} | {"age_estime"}
+    parts = []
+    for table, df in wh.tables.items():
+        counts = {("not_null", f"{table}.{c}"): F.count_if(F.col(c).isNull()) for c in df.columns if c not in optional}
+        counts |= {("text_length", f"{table}.{c}<={limit}"): F.count_if(F.length(c) > limit) for (t, c), limit in TEXT_LIMITS.items() if t == table}
+        rows = df.agg(F.array(*[F.struct(F.lit(family).alias("family"), F.lit(name).alias("check"), n.cast("long").alias("observed"))
+                                for (family, name), n in counts.items()]).alias("_c"))
+        parts.append(rows.select(F.explode("_c").alias("_c")).select("_c.*"))
+    named = [("primary_key", f"{t}.{'+'.join(keys)}", _surplus(wh[t], keys)) for t, keys in PRIMARY_KEYS.items()]
+    named += [("unique", f"{t}.{'+'.join(keys)}", _surplus(wh[t], keys)) for t, keys in NATURAL_KEYS.items()]
+    named += [("foreign_key", f"{child}.{c}->{parent}.{p}", orphan_count(wh[child], c, wh[parent], p)) for child, c, parent, p in FOREIGN_KEYS]
+    parts += [df.select(F.lit(family).alias("family"), F.lit(name).alias("check"), F.col("observed").cast("long")) for family, name, df in named]
+    if silver is not None:
+        columns = spark.createDataFrame([(c,) for c, _, _ in FACT_DECIMALS], "column_name string")
+        broken = load_violations(silver).where("rule = 'range'").groupBy("column_name").agg(F.count("*").alias("n"))
+        parts.append(columns.join(broken, "column_name", "left").select(
+            F.lit("decimal_range").alias("family"), F.concat(F.lit("fact_annonces."), "column_name").alias("check"), F.coalesce("n", F.lit(0)).alias("observed")))
     return reduce(lambda a, b: a.unionByName(b), parts).withColumn("passed", F.col("observed") == 0)

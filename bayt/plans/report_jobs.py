@@ -16,8 +16,11 @@ from bayt.plans import measures as M
 from bayt.plans import profile as P
 from bayt.plans import quality as Q
 from bayt.plans.cleaning_jobs import bronze_rows
+from bayt.plans.comparables import comparable_listings
 from bayt.plans.layers import silver_for, warehouse_for
+from bayt.plans.price_model import estimate_prices
 from bayt.plans.warehouse import Warehouse, flat_view
+from bayt.plans.yields import rental_yields
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +101,34 @@ GROUPING_MEASURES = [
 ]
 
 
+def monthly_trend_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trends for every combination of city, property type and transaction, totals included."""
+    return M.monthly_trend_cube(_warehouse(spark, source_dir))
+
+
+def monthly_anomaly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.monthly_anomaly_trend(_warehouse(spark, source_dir))
+
+
+def quality_and_band_measures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.quality_and_band_measures(_warehouse(spark, source_dir))
+
+
+def city_type_price_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices and unit prices per city and property type, as pricing pages lay them out."""
+    return M.city_type_price_matrix(_warehouse(spark, source_dir))
+
+
+def comparable_listings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most similar listings of each listing, with their prices."""
+    return comparable_listings(silver_for(spark, source_dir))
+
+
+def estimate_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A market price for each listing, learned from the others."""
+    return estimate_prices(silver_for(spark, source_dir))
+
+
 def measures_by_grouping_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Many measures at once for a city-by-transaction visual, with the dashboard's filter semantics."""
     return M.report(_warehouse(spark, source_dir), GROUPING_MEASURES, ["ville", "transaction"])
@@ -146,7 +177,18 @@ def warehouse_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_constraints_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.check_constraints(_warehouse(spark, source_dir))
+    """The declared constraints of all 13 tables, and the decimals as they were before the load."""
+    silver, wh = _silver_and_gold(spark, source_dir)
+    return Q.check_constraints(wh, silver)
+
+
+def load_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver values that the warehouse can't hold, before the load."""
+    return Q.load_violations(silver_for(spark, source_dir))
+
+
+def rental_yields_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rental_yields(silver_for(spark, source_dir))
 
 
 def run_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ s AS (SELECT spine.*, coalesce(pm.sp, 0) AS sp, coalesce(pm.cp, 0) AS cp FROM sp
 daily AS (SELECT date_publication AS d, avg(prix) AS dm FROM model WHERE prix IS NOT NULL GROUP BY 1),
 mov AS (
   SELECT s.mi, avg(daily.dm) AS mv FROM s JOIN daily
-    ON daily.d > last_day(make_date(s.year, s.month, 1)) - INTERVAL 3 MONTH AND daily.d <= last_day(make_date(s.year, s.month, 1))
+    ON year(daily.d) * 12 + month(daily.d) - 1 BETWEEN s.mi - 2 AND s.mi
   GROUP BY s.mi
 )
 SELECT s.year, s.month, s.sp / NULLIF(s.cp, 0) AS avg_price,
@@ -151,6 +151,13 @@ SELECT g.ville, g.year, g.month, g.n AS total_listings, g.p AS avg_price, coales
   (g.n - coalesce(y.n, 0)) / NULLIF(coalesce(y.n, 0), 0)::DOUBLE AS volume_yoy
 FROM g LEFT JOIN g y ON y.ville = g.ville AND y.mi = g.mi - 12"""
 
+MONTHLY_ANOMALY_TREND_SQL = MODEL_STEPS_SQL + """,
+cnt AS (SELECT year * 12 + month - 1 AS mi, count(*) AS n, count(*) FILTER (WHERE is_anomaly) AS a FROM model GROUP BY 1),
+s AS (SELECT spine.*, coalesce(cnt.n, 0) AS n, coalesce(cnt.a, 0) AS a, cnt.a / cnt.n::DOUBLE AS r FROM spine LEFT JOIN cnt USING (mi))
+SELECT s.year, s.month, s.n AS total_listings, s.a AS anomaly_count, s.r AS anomaly_rate,
+  (s.a - coalesce(y.a, 0)) / NULLIF(coalesce(y.a, 0), 0)::DOUBLE AS anomaly_count_yoy, (s.r - y.r) / NULLIF(y.r, 0) AS anomaly_rate_yoy
+FROM s LEFT JOIN s y ON y.mi = s.mi - 12"""
+
 PRESENTATION_VIEW_SQL = GOLD_STEPS_SQL + """
 SELECT annonce_id, date_publication, year, quarter, month, day, ville,
   CASE WHEN quartier = 'unknown' THEN 'Non spécifié' ELSE quartier END AS quartier,

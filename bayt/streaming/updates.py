@@ -23,6 +23,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayt.functions.parse import utc_date
 from bayt.functions.text import canonical_city, null_missing
 from bayt.plans.schema import LISTING_COLUMNS
 
@@ -70,7 +71,7 @@ def stage_updates_stream(spark: SparkSession, source: str, table_path: str, chec
 def change_keys(records: DataFrame) -> DataFrame:
     """Distinct (capture day, canonical city, listing, record) keys of change records."""
     return records.select(
-        F.to_date("arrived_at").alias("capture_date"),
+        utc_date("arrived_at").alias("capture_date"),
         canonical_city("ville").alias("ville"),
         "annonce_id",
         "update_id",

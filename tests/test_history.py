@@ -7,6 +7,8 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from bayt.plans.history import (
     CONTENT,
     base_events,
@@ -15,6 +17,8 @@ from bayt.plans.history import (
     current_listings,
     listing_events,
     listing_versions,
+    price_changes,
+    removal_outcomes,
     retire_listings,
 )
 from bayt.plans.schema import LISTING_COLUMNS
@@ -103,6 +107,35 @@ def test_removals_and_later_changes(spark):
         assert got["A3"] == ("retired", 7, "expiré")
 
 
+def test_price_changes_and_stays_match_a_loop(spark):
+    raw, changes = _made_up(spark, 5)
+    raw = raw.withColumn("date_publication", F.lit("2025-12-31"))
+    rng = random.Random(9)
+    notices = [(i, T0 + dt.timedelta(hours=rng.randint(-2, 7)), rng.choice(["A1", "A2", "A3", "B1", "Z"]), " Vendu ") for i in range(14)]
+    removals = spark.createDataFrame(notices + notices[:4], "removal_id long, removed_at timestamp, annonce_id string, reason string")
+    events = combine_events(base_events(raw).unionByName(change_events(changes)))
+    held = {}
+    for r in events.collect():
+        held.setdefault(r["annonce_id"], []).append((r["update_id"] is not None, r["arrived_at"] or T0, 0, r["update_id"] or 0, float(r["prix"])))
+    moved, ended = {}, {}
+    for listing, versions in held.items():
+        versions.sort()
+        if len(versions) > 1:
+            moved[listing] = (versions[0][-1], versions[-1][-1], sum(v[0] for v in versions))
+        stay = []
+        for entry in sorted(versions + [(True, at, 1, i, None) for i, at, to, _ in notices if to == listing]):
+            if entry[2] == 0:
+                stay.append(entry[-1])
+            else:
+                if stay:
+                    ended[entry[3]] = (listing, stay[0], stay[-1])
+                stay = []
+    assert {r["annonce_id"]: (r["old_price"], r["new_price"], r["changes"]) for r in price_changes(events).collect()} == moved
+    got = removal_outcomes(events, removals).collect()
+    assert {r["removal_id"]: (r["annonce_id"], r["first_price"], r["last_price"]) for r in got} == ended and len(got) == len(ended)
+    assert {r["reason"] for r in got} == {"vendu"} and {r["days_listed"] for r in got} <= {None, 0, 1}
+
+
 def test_event_table_follows_the_delivered_files(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bayt.operators.joins import join_null_safe
 from bayt.session import materialize
 
-#: Messages in one rendered row; a longer dialogue goes on in further parts.
-PART_MESSAGES = 256
+#: Turn numbers that are put in order together, so that a long dialogue is ranked in many tasks.
+BLOCK_TURNS = 256
 
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
-                        text_col: str = "text", system: str = "system", part_messages: int = PART_MESSAGES) -> DataFrame:
+                        text_col: str = "text", system: str = "system", part_messages: int | None = None) -> DataFrame:
     """Render every dialogue for each of its speakers as the assistant.
 
     Returns one row per dialogue, ``perspective`` (the speaker whose words are learned) and
@@ -24,14 +24,13 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
 
     Turns are in order of turn number, null first, then speaker and text. A null speaker is a
     participant named ``unknown``, a null text is empty, and a null dialogue id is a dialogue.
-    Equal rows are separate messages. Parts hold ``part_messages`` messages each, so that a
-    dialogue of any length is never gathered in one place.
+    Equal rows are separate messages. A dialogue is one part, however long. With ``part_messages``
+    it is cut into parts of so many messages, for dialogues too long for one row.
     """
     said = materialize(turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"), F.coalesce(F.col(text_col), F.lit("")).alias("content")))
-    # Whole blocks of turn numbers are counted first, so that a long dialogue is ranked in many tasks.
-    block = F.floor(F.col("turn") / part_messages)
+    block = F.floor(F.col("turn") / BLOCK_TURNS)
     before = Window.partitionBy("conv").orderBy(F.col("block").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     blocks = said.groupBy("conv", block.alias("block")).agg(F.count("*").alias("n")).select(
         "conv", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
@@ -45,8 +44,9 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     name = F.when(role == "user", F.col("speaker"))
     head = F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("|>\n"))
     message = F.struct("at", role.alias("role"), name.alias("name"), "content", own.alias("learn"), F.concat(head, "content", F.lit("<|end|>\n")).alias("shown"), F.length(head).alias("head"))
+    part = F.expr(f"at div {int(part_messages)}") if part_messages else F.lit(0).cast("long")
     parts = (
-        join_null_safe(placed, speakers, ["conv"]).groupBy("conv", "perspective", F.expr(f"at div {int(part_messages)}").alias("part"))
+        join_null_safe(placed, speakers, ["conv"]).groupBy("conv", "perspective", part.alias("part"))
         .agg(F.sort_array(F.collect_list(message)).alias("m"))
     )
     # A learned stretch is the content with its end tag, which the model must produce too.

@@ -62,6 +62,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_col: str, id_col: str
     hash of its id and a seed falls below the fraction. With few or uneven documents one
     such draw can miss the target, so each source uses that of ``draws`` seeds which comes
     nearest. Rows that repeat an id share its draw. A source without words has a rate of 0.
+    Input columns named like the added ones are replaced.
     """
     sized = materialize(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"), F.col(size_col).alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -115,10 +115,10 @@ def fit_votes(docs: DataFrame, labels: DataFrame, label: str, id_col: str = "doc
                     names=["id", "label", "place", "n"])
 
     def decompose(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
-        table = table.sort_by("id").combine_chunks()  # the same order in every run
+        table = pa.Table.from_batches(held).sort_by("id").combine_chunks()  # the same order in every run
         place, n = (table[c].combine_chunks() for c in ("place", "n"))
         row = np.repeat(np.arange(len(table)), place.value_lengths().to_numpy(zero_copy_only=False))
         place, n = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in (place, n))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bayt.llm.components import block_labels, connected_components
 from bayt.llm.words import grouped, hash_spans, shingles, text_buffer, word_bounds
+from bayt.operators.joins import join_null_safe, join_spread
 from bayt.session import materialize
 
 #: Most documents, and most characters of text, that a task compares with as many others.
@@ -134,7 +135,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reachable by links, itself included) and ``kept`` (the id is its component's smallest).
 
     A text of fewer than ``words`` words counts as one n-gram. Null texts and texts without
-    words link with nothing and are kept. Repeated rows of one id are copies of each other.
+    words link with nothing and are kept. Repeated rows of one id are copies of each other. A
+    null id comes after all others, so a group of null ids alone has a null ``component_id``.
     """
     bands, rows = choose_bands(threshold, recall)
     signed = materialize(band_hashes(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), words, bands, rows))
@@ -147,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(F.col(text_col).cast("binary")).alias("key"))
     reps = banded.where("band = 0").select("key", "id", "copies").join(member.withColumnRenamed("node", "key"), "key")
-    reps = materialize(texts.join(reps, ["key", "id"]))
+    reps = materialize(join_null_safe(texts, reps, ["key", "id"]))
     sizes = reps.groupBy("root").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
@@ -170,12 +172,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         banded.where("band = 0").select("key", "id", "copies").join(counted, "key", "left")
         .withColumn("root", F.coalesce("root", "key")).withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
     )
-    lowest = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    result = materialize(named.join(lowest, "root").select("key", "links", "component_id"))
+    named = materialize(named)
+    # A null id comes last; among those the text's digest decides.
+    first = F.struct(F.col("id").isNull().alias("none"), "id", "key")
+    result = join_spread(named, named.groupBy("root").agg(F.min(first).alias("first")), ["root"]).select("key", "links", "first")
     out = signed.select("id", "key").join(result, "key", "left")
+    kept = F.col("first").isNull() | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("key") == F.col("first.key")))
     return out.select(
         F.col("id").alias(id_col), F.col("key").alias("text_key"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"), (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
+        F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -185,7 +190,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = near_duplicates(docs, id_col, text_col, **options).where("kept").groupBy(id_col, "text_key").agg(F.count("*").alias("_times"))
     found = found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), "_times")
-    same = (F.col("_id") == docs[id_col]) & F.md5(docs[text_col].cast("binary")).eqNullSafe(F.col("_key"))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & F.md5(docs[text_col].cast("binary")).eqNullSafe(F.col("_key"))
     kept = docs.join(found, same)
     once = kept.where("_times = 1").select(docs["*"])
     return once.unionByName(kept.where("_times > 1").select(docs["*"]).dropDuplicates([id_col, text_col]))

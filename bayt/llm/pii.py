@@ -165,7 +165,8 @@ def find_personal_data(docs: DataFrame, scorer=None, text_col: str = "text") ->
     """Add ``base_spans`` (fixed formats) and ``spans`` (those and the accepted candidates) to each document.
 
     Both are sorted arrays of start, kind, end and value, in code points with an exclusive
-    end; a null text counts as empty. Accepted candidates may overlap each other.
+    end; a null text counts as empty. Accepted candidates may overlap each other. Input columns
+    of these names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
 
@@ -202,6 +203,6 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def sample_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """About FIT_DOCS documents, at most 1.5 times as many, chosen by a hash of their id, to fit the trees on."""
+    """About FIT_DOCS documents, chosen by a hash of their id, to fit the trees on."""
     every = max(1, round(docs.count() / FIT_DOCS))
-    return docs.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(every)) == 0).limit(FIT_DOCS * 3 // 2)
+    return docs.where(F.pmod(F.xxhash64(id_col, F.lit("fit")), F.lit(every)) == 0)

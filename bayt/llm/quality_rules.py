@@ -165,7 +165,10 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 
 def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """Add ``stats``, ``base_failed``, ``rule`` (the number of the first rule that rejects, from 1) and ``kept``."""
+    """Add ``stats``, ``base_failed``, ``rule`` (the number of the first rule that rejects, from 1) and ``kept``.
+
+    Input columns of these names are replaced.
+    """
 
     def verdict(stats: Column) -> Column:
         measures, rule = features(stats), F.lit(None).cast("int")

@@ -7,7 +7,7 @@ best stretch of a harmless text of that length reaches by chance.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from bayt.llm.words import hash_spans, text_buffer, word_bounds
 
-#: Most labelled documents to learn from, by a hash of their id, and entries of the token table.
-LABELLED, TOKENS = 60_000, 1 << 20
+#: Most labelled documents to learn from, by a hash of their id, those that settings are chosen on, and entries of the token table.
+LABELLED, TUNED, TOKENS = 60_000, 12_000, 1 << 20
+#: Settings to choose from: documents that a token's prior is worth, and log-odds that each word costs a passage.
+PRIORS, WORD_COSTS = (0.5, 2.0, 8.0), (1.0, 2.0, 3.0, 4.0)
 #: A token is a word or one of its beginnings, in bytes; each is the prior of the next longer one.
 BEGINNINGS = (4, 6)
+#: The score from which a text or passage counts as toxic.
+FLAGGED = 0.7
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LETTER = np.zeros(256, dtype=bool)
@@ -92,6 +96,7 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = LABELLED) -> ToxicityModel:
     """Learn the token table and the chance model from at most ``limit`` labelled documents (``toxic`` 0 or 1).
 
+    The prior and the word cost are those with the fewest mistakes on up to TUNED of them.
     Tokens are counted once per document, in a table of a fixed number of hashed entries.
     """
     chosen = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(limit)
@@ -122,30 +127,67 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     model = ToxicityModel([table[1], table[0]], min(0.9, max(0.01, (n_toxic or 0) / max(1, n_all))))
     if not n_toxic or n_toxic == n_all:
         return model
-    scored = score_toxicity(known, model, "text", own="toxic").select("toxic", "best", "n_words").toArrow()
-    toxic, best, size = (scored[c].to_numpy() for c in ("toxic", "best", "n_words"))
-    clean, harmful = toxic == 0, toxic == 1
-    size = np.log(np.maximum(size, 1))
-    # Best segments of clean texts grow with the log of their length; the spread is that of a Gumbel distribution.
-    model.growth = float(max(0.0, np.polyfit(size[clean], best[clean], 1)[0])) if clean.sum() > 10 and np.ptp(size[clean]) > 0 else 0.0
-    left = best - model.growth * size
-    # The location lies where clean and toxic texts part, so that even odds score 1/2 and 0.7 asks for more.
-    cuts = np.unique(np.quantile(left, np.linspace(0, 1, 400)))
-    wrong = np.array([(left[clean] > c).sum() + (left[harmful] <= c).sum() for c in cuts])
-    ties = cuts[wrong <= wrong.min() + 1e-9]
-    above = left[left > ties[-1]]
-    cut = float((ties[0] + (above.min() if len(above) else ties[-1])) / 2)
-    model.scale = float(max(0.1, np.std(left[clean]) * np.sqrt(6) / np.pi / 2))
-    model.location = cut + model.scale * float(np.log(np.log(2)))
-    return model
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", own: str | None = None) -> DataFrame:
+    # Every labelled text is scored without its own counts, so settings are judged on texts that they haven't seen.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    settings = [(prior, cost) for prior in PRIORS for cost in WORD_COSTS]
+
+    def try_settings(batches):
+        model = shared.value
+        for batch in batches:
+            for k in range(0, len(batch), 512):
+                part = batch.slice(k, 512)
+                places, rows, _ = _tokens(part["text"])
+                n_words = np.diff(rows)
+                own = np.repeat(part["toxic"].to_numpy(), n_words)
+                best = np.zeros((len(part), len(settings)))
+                for j, (prior, cost) in enumerate(settings):
+                    scores = replace(model, prior=prior, word_cost=cost).word_scores(places, own)
+                    best[:, j] = [best_sum(scores[a:b]) for a, b in zip(rows, rows[1:])]
+                yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(n_words), pa.array(list(best), pa.list_(pa.float64()))], names=["toxic", "n_words", "best"])
+
+    tuned = known.orderBy(F.xxhash64("text", "toxic")).limit(min(limit, TUNED)).repartition(8)  # a bounded table
+    tried = tuned.mapInArrow(try_settings, "toxic int, n_words bigint, best array<double>").toPandas()
+    toxic, size, best = tried["toxic"].to_numpy() == 1, np.log(np.maximum(tried["n_words"].to_numpy(), 1)), np.stack(tried["best"].to_numpy())
+    fits = [replace(model, prior=prior, word_cost=cost, **calibrate(best[:, j], size, toxic)) for j, (prior, cost) in enumerate(settings)]
+    wrong = [np.mean((m.probability(best[:, j], np.exp(size)) >= FLAGGED) != toxic) for j, m in enumerate(fits)]
+    return fits[int(np.argmin(wrong))]
+
+
+def best_sum(scores: np.ndarray) -> float:
+    """The largest sum of any stretch of a score sequence, at least 0."""
+    total = np.concatenate([[0.0], np.cumsum(scores)])
+    return float((total - np.minimum.accumulate(total)).max())
+
+
+def calibrate(best: np.ndarray, size: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
+    """The chance model from labelled best segments: growth with log length, location and scale.
+
+    The growth and the scale are those of the best segments of clean texts. Held against the
+    extremes of n clean texts instead of one, a Gumbel distribution keeps its scale and moves up by
+    scale * log(n); n is chosen such that a score of FLAGGED parts toxic from clean texts best.
+    """
+    clean = best[~toxic], size[~toxic]
+    spread = clean[1] - clean[1].mean()
+    growth = max(0.0, float((spread * clean[0]).sum() / max(1e-9, (spread**2).sum())))
+    left = best - growth * size
+    scale = max(0.1, float(np.std(left[~toxic]) * np.sqrt(6) / np.pi))
+    order = np.argsort(left, kind="stable")
+    # Mistakes if everything from the k-th smallest on is called toxic.
+    wrong = np.concatenate([[0], np.cumsum(toxic[order])]) + np.concatenate([np.cumsum(~toxic[order][::-1])[::-1], [0]])
+    edges = np.concatenate([[left.min() - scale], left[order], [left.max() + scale]])
+    wrong = np.where(edges[1:] > edges[:-1], wrong, len(wrong))  # equal values can't be parted
+    ties = np.flatnonzero(wrong == wrong.min())
+    k = int(ties[len(ties) // 2])
+    cut = float(edges[k] + edges[k + 1]) / 2
+    return {"growth": growth, "scale": scale, "location": cut + scale * float(np.log(-np.log(FLAGGED)))}
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``best`` (the best segment's log-odds), ``n_words`` and ``passages``.
 
     ``passages`` lists every segment that is significant by itself: start and end word and score.
-    A text without words has a best segment of 0 and no passages. ``own`` names the column of
-    labels when the documents are those the model was learned from.
+    A text without words has a best segment of 0 and no passages. Input columns of these names
+    are replaced.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # its size is fixed by TOKENS
@@ -159,12 +201,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                 part = batch.slice(k, 512)
                 places, rows, _ = _tokens(part["_text"])
                 n_words, best, passages = np.diff(rows), np.zeros(len(part)), []
-                scores = model.word_scores(places, np.repeat(part[own].to_numpy(), n_words) if own else None)
+                scores = model.word_scores(places)
                 for i in range(len(part)):
                     found = segments(scores[rows[i]:rows[i + 1]])
                     best[i] = max((s for _, _, s in found), default=0.0)
                     chance = model.probability(np.array([s for _, _, s in found]), np.full(len(found), n_words[i]))
-                    passages.append([{"start": a, "end": b, "score": s} for (a, b, s), p in zip(found, chance) if p >= 0.7])
+                    passages.append([{"start": a, "end": b, "score": s} for (a, b, s), p in zip(found, chance) if p >= FLAGGED])
                 columns = [pa.array(best), pa.array(n_words, pa.int64()), pa.array(model.probability(best, n_words)), pa.array(passages, passage)]
                 kept = [c for c in part.schema.names if c != "_text"]
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *columns], names=[*kept, "best", "n_words", "score", "passages"])

@@ -3,8 +3,10 @@
 1. Equal vectors become one class; the rest of the work sees each vector once.
 2. Every vector has its home in the cell of its nearest pivot. On the unit sphere a cosine
    of c means a distance of r = sqrt(2 - 2c), and by the triangle inequality a vector can
-   have partners in another cell only if it is near enough to that cell's border; there it
-   is a guest.
+   have partners in another cell only if it is near enough to that cell's border, and as far
+   from other pivots as that cell's vectors are; there it is a guest. Clustered vectors
+   have few cells to visit. Directions without any clusters leave nothing to rule out: every
+   vector then visits every cell, and the join compares all pairs.
 3. Each cell compares its homes with all its vectors, so every link of a vector is found in
    its home cell. Large cells are cut into blocks, and each pair of blocks is a task.
 """
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 
 from bayt.llm.components import connected_components
 from bayt.llm.words import grouped
+from bayt.operators.joins import join_spread
 from bayt.session import materialize
 
 #: Most pivots (their table goes to every task), vectors per cell aimed at, and vectors per block.
 PIVOTS, CELL_ROWS, BLOCK_ROWS = 1024, 2000, 2048
+#: Vectors per pivot that pivots are fitted on, and pivots whose distances bound every cell.
+SAMPLED, WITNESSES = 16, 24
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -60,6 +65,53 @@ def block_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return rows, columns
 
 
+def fit_pivots(classes: DataFrame, wanted: int) -> np.ndarray:
+    """``wanted`` unit vectors in the middle of the clusters of a bounded sample, found in one task by spherical k-means."""
+
+    def cluster(batches):
+        x = _unit(np.concatenate([_matrix(batch["v"]) for batch in batches if len(batch)] or [np.ones((1, 1))]))
+        # Start far apart: each pivot is the sampled vector least like those before it.
+        pivots, most = [x[0]], x @ x[0]
+        for _ in range(1, min(wanted, len(x))):
+            pivots.append(x[most.argmin()])
+            most = np.maximum(most, x @ pivots[-1])
+        pivots = np.array(pivots)
+        for _ in range(6):
+            cell = (x @ pivots.T).argmax(axis=1)
+            sums = np.zeros_like(pivots)
+            np.add.at(sums, cell, x)
+            some = (sums * sums).sum(axis=1) > 1e-12
+            pivots[some] = _unit(sums[some])
+        yield pa.RecordBatch.from_arrays([pa.array(list(pivots), pa.list_(pa.float64()))], names=["v"])
+
+    sample = classes.orderBy(F.xxhash64("key"), "key").limit(wanted * SAMPLED).select("v").repartition(1).sortWithinPartitions("v")
+    return np.array([r[0] for r in sample.mapInArrow(cluster, "v array<double>").collect()])
+
+
+def cell_bounds(classes: DataFrame, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest distance of each cell's own vectors from the first WITNESSES pivots: rows are cells."""
+    shape = len(pivots), min(WITNESSES, len(pivots))
+
+    def measure(batches):
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for batch in batches:
+            for k in range(0, len(batch), 4096):
+                square = np.maximum(2 - 2 * _unit(_matrix(batch["v"].slice(k, 4096))) @ pivots.T, 0)
+                home = square.argmin(axis=1)
+                distance = np.sqrt(square[:, :shape[1]])
+                np.minimum.at(low, home, distance)
+                np.maximum.at(high, home, distance)
+        some = np.flatnonzero(np.isfinite(low[:, 0]))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(list(low[some]), pa.list_(pa.float64())), pa.array(list(high[some]), pa.list_(pa.float64()))], names=["cell", "low", "high"])
+
+    parts = classes.select("v").mapInArrow(measure, "cell bigint, low array<double>, high array<double>")
+    found = parts.select("cell", F.posexplode(F.arrays_zip("low", "high")).alias("w", "d")).groupBy("cell", "w").agg(F.min("d.low"), F.max("d.high")).collect()
+    low, high = np.full(shape, np.inf), np.full(shape, -np.inf)  # a cell without vectors takes no guests
+    for cell, w, least, most in found:
+        low[cell, w], high[cell, w] = least, most
+    return low, high
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of at least ``threshold``, in double precision.
 
@@ -86,7 +138,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     named = classes.select("key", "id", "copies").join(counted, "key", "left").join(joined.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("root", "key").alias("root"))
     named = materialize(named)
-    result = named.join(named.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("key", "links", "component_id")
+    result = join_spread(named, named.groupBy("root").agg(F.min("id").alias("component_id")), ["root"]).select("key", "links", "component_id")
     smallest = F.coalesce("component_id", "id")
     return rows.select("id", "key").join(result, "key", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), smallest.alias("component_id"), (smallest == F.col("id")).alias("kept"))
@@ -96,10 +148,10 @@ def _link_width(classes: DataFrame, threshold: float) -> DataFrame:
     """Links of classes whose vectors have one length: key, links (partner rows) and near (a key it is connected to)."""
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
     count = classes.count()
-    wanted = max(1, min(PIVOTS, count // CELL_ROWS))
-    pivots = _unit(np.array([r[0] for r in classes.orderBy(F.xxhash64("key"), "key").limit(wanted).select("v").collect()]))
+    pivots = fit_pivots(classes, max(1, min(PIVOTS, count // CELL_ROWS)))
     # numpy's own loops: threads of a linear algebra library can wait forever beside a Spark session.
     apart = np.maximum(np.sqrt(np.maximum(2 - 2 * np.einsum("ik,jk->ij", pivots, pivots, optimize=False), 0)), 1e-12)
+    low, high = cell_bounds(classes, pivots)
 
     def place(batches):
         for batch in batches:
@@ -109,7 +161,12 @@ def _link_width(classes: DataFrame, threshold: float) -> DataFrame:
                 home = square.argmin(axis=1)
                 nearest = square[np.arange(len(part)), home]
                 # The distance to the border between two pivots' cells is this difference over twice their distance.
-                row, cell = np.nonzero((square - nearest[:, None]) / (2 * apart[home]) <= reach)
+                near = (square - nearest[:, None]) / (2 * apart[home]) <= reach
+                # A partner's distance from any pivot differs by ``reach`` at most, so it must lie within the cell's range.
+                for w in range(low.shape[1]):
+                    distance = np.sqrt(square[:, w, None])
+                    near &= (distance >= low[None, :, w] - reach - 1e-7) & (distance <= high[None, :, w] + reach + 1e-7)
+                row, cell = np.nonzero(near)
                 at_home = home[row] == cell
                 row, cell, at_home = (np.concatenate([x, y]) for x, y in (
                     (row[~at_home], np.arange(len(part))), (cell[~at_home], home), (at_home[~at_home], np.ones(len(part), dtype=bool))))

@@ -99,8 +99,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     The prior and the word cost are those with the fewest mistakes on up to TUNED of them.
     Tokens are counted once per document, in a table of a fixed number of hashed entries.
     """
-    chosen = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(limit)
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id")
+
+    def take(most: int) -> DataFrame:
+        chosen = F.broadcast(labelled.limit(most))  # ids and labels only
+        return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").select("text", F.col("toxic").cast("int").alias("toxic"))
+
+    known = take(limit)
 
     def count(batches):
         totals = np.zeros((2, len(BEGINNINGS) + 1, TOKENS), dtype=np.int32)
@@ -145,8 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                     best[:, j] = [best_sum(scores[a:b]) for a, b in zip(rows, rows[1:])]
                 yield pa.RecordBatch.from_arrays([part["toxic"], pa.array(n_words), pa.array(list(best), pa.list_(pa.float64()))], names=["toxic", "n_words", "best"])
 
-    tuned = known.orderBy(F.xxhash64("text", "toxic")).limit(min(limit, TUNED)).repartition(8)  # a bounded table
-    tried = tuned.mapInArrow(try_settings, "toxic int, n_words bigint, best array<double>").toPandas()
+    tried = take(min(limit, TUNED)).mapInArrow(try_settings, "toxic int, n_words bigint, best array<double>").toPandas()
     toxic, size, best = tried["toxic"].to_numpy() == 1, np.log(np.maximum(tried["n_words"].to_numpy(), 1)), np.stack(tried["best"].to_numpy())
     fits = [replace(model, prior=prior, word_cost=cost, **calibrate(best[:, j], size, toxic)) for j, (prior, cost) in enumerate(settings)]
     wrong = [np.mean((m.probability(best[:, j], np.exp(size)) >= FLAGGED) != toxic) for j, m in enumerate(fits)]

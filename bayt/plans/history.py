@@ -9,6 +9,8 @@ listings that they concern, and gives the same result in any order and number of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -140,11 +142,13 @@ def listing_events(spark: SparkSession, source_dir: str, root: str | None = None
         new, changed = unapplied_files(spark, updates, f"{ledger}_updates")
         if not changed:
             break
-    started, _ = unapplied_files(spark, f"{source_dir}/listings_raw.parquet", f"{ledger}_base")
-    if started:
-        update_table(table, "annonce_id", base_events(bronze_listings(spark.read.parquet(f"{source_dir}/listings_raw.parquet"))).withColumn("opens", F.lit(True)), combine_events)
-        mark_applied(spark, f"{source_dir}/listings_raw.parquet", started, f"{ledger}_base")
-    if new:
-        update_table(table, "annonce_id", change_events(spark.read.parquet(*new)).withColumn("opens", F.lit(True)), combine_events)
-        mark_applied(spark, updates, new, f"{ledger}_updates")
+    raw = f"{source_dir}/listings_raw.parquet"
+    first, _ = unapplied_files(spark, raw, f"{ledger}_base")
+    events = [base_events(bronze_listings(spark.read.parquet(raw)))] if first else []
+    events += [change_events(spark.read.parquet(*new))] if new else []
+    if events:
+        update_table(table, "annonce_id", reduce(DataFrame.unionByName, events).withColumn("opens", F.lit(True)), combine_events)
+    for files, source, name in ((first, raw, "base"), (new, updates, "updates")):
+        if files:
+            mark_applied(spark, source, files, f"{ledger}_{name}")
     return spark.read.parquet(table).drop("bucket")

@@ -144,7 +144,7 @@ def transaction_rejects(labelled: DataFrame, cfg: CleaningConfig) -> DataFrame:
 def impute_rooms_and_year(kept: DataFrame) -> DataFrame:
     """Room medians and year-built modes per (city, type) over kept rows; then truncate to integers."""
     out = fill_group_median(kept, ROOM_COLUMNS, GROUP_KEYS)
-    out = fill_group_mode(out, "annee_construction", GROUP_KEYS)
+    out = fill_group_mode(out, "annee_construction", GROUP_KEYS, stats_from=kept)
     for c in ROOM_COLUMNS + ["annee_construction"]:
         out = out.withColumn(c, to_int_truncated(c))
     return out

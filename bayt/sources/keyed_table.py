@@ -34,24 +34,31 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def update_table(path: str, key: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS) -> int:
-    """Combine ``incoming`` with the table's rows of the same buckets and write these back; returns the buckets written.
+    """Combine ``incoming`` with the table's rows of the same buckets and write these back.
+
+    Returns the number of buckets that were open to change, all of them for a new table.
 
     ``combine`` takes old and new rows together and returns the rows to keep, with the same
     columns. It must look at rows of one key at a time and give the same result when rows come twice.
     """
-    spark = incoming.sparkSession
+    old = read_or_none(incoming.sparkSession, path)
+    if old is None:
+        _overwrite(combine(incoming).withColumn("bucket", bucket_of(key, buckets)), path)
+        return buckets
     incoming = materialize(incoming.withColumn("bucket", bucket_of(key, buckets)))
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-    if not touched:
-        return 0
-    old = read_or_none(spark, path)
-    rows = incoming if old is None else old.where(F.col("bucket").isin(touched)).select(*incoming.columns).unionByName(incoming)
-    # Written apart first: a partition can't be overwritten while it is read.
-    combined = materialize(combine(rows.drop("bucket")).withColumn("bucket", bucket_of(key, buckets)))
-    combined.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    if touched:
+        rows = old.where(F.col("bucket").isin(touched)).select(*incoming.columns).unionByName(incoming)
+        # Written apart first: a partition can't be overwritten while it is read.
+        _overwrite(materialize(combine(rows.drop("bucket")).withColumn("bucket", bucket_of(key, buckets))), path)
     return len(touched)
 
 
+def _overwrite(rows: DataFrame, path: str) -> None:
+    """Replace the buckets that ``rows`` belong to. Large buckets are written by several tasks, small ones together."""
+    rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet files under ``path``, with size and time of change; reads none of their data."""
     return (

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from bayt.functions.parse import parse_iso_date, parse_number, utc_date
-from bayt.functions.text import normalize_label
+from bayt.functions.text import canonical_city, normalize_label
+from bayt.operators.joins import attach_row
 from bayt.plans.schema import LISTING_COLUMNS
+from bayt.session import materialize
 from bayt.sources.bronze import bronze_listings
 from bayt.sources.keyed_table import mark_applied, unapplied_files, update_table
 from bayt.sources.tables import layer_path, source_fingerprint
 from bayt.streaming.updates import base_rows, change_records, stream_key
 
 CONTENT = [c for c in LISTING_COLUMNS if c != "annonce_id"]
+#: Reasons of removal that stand for a deal.
+CONCLUDED = ["vendu", "loué"]
 
 
 def _in_time() -> WindowSpec:
@@ -105,19 +109,29 @@ def price_changes(events: DataFrame) -> DataFrame:
     return priced.select("annonce_id", "old_price", "new_price", change.alias("price_change"), F.when(F.col("old_price") > 0, change / F.col("old_price")).alias("relative_change"), "changes")
 
 
+def _on_market() -> WindowSpec:
+    """A listing's versions and removal notices in order: its base row, then all others by time, a notice after versions of its moment."""
+    return Window.partitionBy("annonce_id").orderBy("phase", "at", "kind", "id")
+
+
+def market_entries(events: DataFrame, removals: DataFrame) -> DataFrame:
+    """The versions (``kind`` 0) and removal notices (``kind`` 1) of each listing, each once; base rows have ``phase`` 0."""
+    versions = events.select("annonce_id", F.when(F.col("update_id").isNull(), 0).otherwise(1).alias("phase"), F.col("arrived_at").alias("at"), F.lit(0).alias("kind"),
+                             F.col("update_id").alias("id"), "prix", "date_publication", "ville", F.lit(None).cast("string").alias("reason"))
+    notices = removals.where("annonce_id is not null").dropDuplicates(["removal_id"]).select(
+        "annonce_id", F.lit(1).alias("phase"), F.col("removed_at").alias("at"), F.lit(1).alias("kind"), F.col("removal_id").alias("id"), "reason")
+    return versions.unionByName(notices, allowMissingColumns=True)
+
+
 def removal_outcomes(events: DataFrame, removals: DataFrame) -> DataFrame:
     """What came of each stay on the market: one row per removal notice that follows a version of its listing.
 
     A stay is all versions since the notice before. A notice of the same moment as a version
     comes after it, and base rows come before everything.
     """
-    versions = events.select("annonce_id", F.when(F.col("update_id").isNull(), 0).otherwise(1).alias("phase"), F.col("arrived_at").alias("at"), F.lit(0).alias("kind"),
-                             F.col("update_id").alias("id"), parse_number("prix").alias("price"), parse_iso_date("date_publication").alias("published"), F.lit(None).cast("string").alias("reason"))
-    notices = removals.where("annonce_id is not null").dropDuplicates(["removal_id"]).select(
-        "annonce_id", F.lit(1).alias("phase"), F.col("removed_at").alias("at"), F.lit(1).alias("kind"), F.col("removal_id").alias("id"),
-        F.lit(None).cast("double").alias("price"), F.lit(None).cast("date").alias("published"), "reason")
-    along = Window.partitionBy("annonce_id").orderBy("phase", "at", "kind", "id")
-    placed = versions.unionByName(notices).withColumn("place", F.row_number().over(along)).withColumn(
+    along = _on_market()
+    entries = market_entries(events, removals).withColumn("price", parse_number("prix")).withColumn("published", parse_iso_date("date_publication"))
+    placed = entries.withColumn("place", F.row_number().over(along)).withColumn(
         "stay", F.coalesce(F.sum("kind").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     version = F.when(F.col("kind") == 0, F.col("place"))
     stays = placed.groupBy("annonce_id", "stay").agg(
@@ -129,6 +143,31 @@ def removal_outcomes(events: DataFrame, removals: DataFrame) -> DataFrame:
         last.alias("last_price"), F.when(first > 0, (last - first) / first).alias("relative_change"), F.date_diff(utc_date("n.at"), F.col("first.published")).alias("days_listed"))
 
 
+def market_stock_by_day(events: DataFrame, removals: DataFrame) -> DataFrame:
+    """Listings on the market per city and UTC day, with those that came, left and found a buyer or tenant.
+
+    A listing is on the market while its latest entry is a version, and base rows are there from
+    the start. It counts for its current city on all days. There is a row for every city and every
+    day from the first to the last on which any listing came or left.
+    """
+    along = _on_market()
+    version = F.col("kind") == 0
+    before = F.coalesce(F.lag("kind").over(along), F.lit(1))
+    last = F.last(F.when(version, F.struct("ville")), ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moves = market_entries(events, removals).select("phase", "kind", "reason", F.col("at"), before.alias("before"), last.alias("last")).where("last is not null and kind <> before")
+    gone, base = ~version, F.col("phase") == 0
+    daily = materialize(moves.groupBy(F.coalesce(canonical_city("last.ville"), F.lit("unknown")).alias("ville"), F.when(~base, utc_date("at")).alias("day")).agg(
+        F.count_if(base).alias("there"), F.count_if(version & ~base).alias("arrivals"), F.count_if(gone).alias("exits"),
+        F.count_if(gone & normalize_label("reason").isin(CONCLUDED)).alias("concluded")))
+    days = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    cities = daily.groupBy("ville").agg(F.sum("there").alias("there"))
+    every = attach_row(cities, days).select("ville", "there", F.explode(F.sequence("first", "last")).alias("day"))
+    counts = every.join(daily.drop("there"), ["ville", "day"], "left").na.fill(0, ["arrivals", "exits", "concluded"])
+    closing = F.col("there") + F.sum(F.col("arrivals") - F.col("exits")).over(Window.partitionBy("ville").orderBy("day"))
+    return counts.withColumn("closing_stock", closing).select(
+        "day", "ville", (F.col("closing_stock") - F.col("arrivals") + F.col("exits")).alias("opening_stock"), "arrivals", "exits", "concluded", "closing_stock")
+
+
 def listing_events(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The event table of the listings in ``source_dir``, after applying the delivered files that it lacks.
 

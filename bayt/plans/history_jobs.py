@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayt.plans.history import current_listings, listing_events, listing_versions, price_changes, removal_outcomes, retire_listings
+from bayt.plans.history import (
+    current_listings,
+    listing_events,
+    listing_versions,
+    market_stock_by_day,
+    price_changes,
+    removal_outcomes,
+    retire_listings,
+)
 from bayt.sources.tables import publish_run
 
 
@@ -40,3 +48,8 @@ def update_price_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def removal_outcomes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last price and the days listed of each listing taken off the market."""
     return removal_outcomes(listing_events(spark, source_dir), spark.read.parquet(f"{source_dir}/listing_removals.parquet"))
+
+
+def market_stock_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings on the market per city and day, with arrivals, exits and concluded deals."""
+    return market_stock_by_day(listing_events(spark, source_dir), spark.read.parquet(f"{source_dir}/listing_removals.parquet"))

@@ -17,7 +17,9 @@ from bayt.plans import profile as P
 from bayt.plans import quality as Q
 from bayt.plans.cleaning_jobs import bronze_rows
 from bayt.plans.comparables import comparable_listings
+from bayt.plans.duplicates import duplicate_adverts
 from bayt.plans.layers import silver_for, warehouse_for
+from bayt.plans.price_index import constant_quality_index
 from bayt.plans.price_model import estimate_prices
 from bayt.plans.warehouse import Warehouse, flat_view
 from bayt.plans.yields import rental_yields
@@ -129,6 +131,16 @@ def estimate_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimate_prices(silver_for(spark, source_dir))
 
 
+def duplicate_adverts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which listings advertise the same property, and its lowest price."""
+    return duplicate_adverts(silver_for(spark, source_dir))
+
+
+def constant_quality_price_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index of sales and rentals that a changing mix of properties doesn't move."""
+    return constant_quality_index(silver_for(spark, source_dir))
+
+
 def measures_by_grouping_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Many measures at once for a city-by-transaction visual, with the dashboard's filter semantics."""
     return M.report(_warehouse(spark, source_dir), GROUPING_MEASURES, ["ville", "transaction"])

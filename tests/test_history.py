@@ -17,6 +17,7 @@ from bayt.plans.history import (
     current_listings,
     listing_events,
     listing_versions,
+    market_stock_by_day,
     price_changes,
     removal_outcomes,
     retire_listings,
@@ -136,6 +137,45 @@ def test_price_changes_and_stays_match_a_loop(spark):
     assert {r["reason"] for r in got} == {"vendu"} and {r["days_listed"] for r in got} <= {None, 0, 1}
 
 
+def test_market_stock_matches_a_count_per_day(spark):
+    raw, changes = _made_up(spark, 7)
+    # Made-up changes spread over days, some of listings in another spelling or without a city.
+    changes = changes.withColumn("arrived_at", F.expr("arrived_at + make_dt_interval(CAST(update_id % 5 AS INT))"))
+    changes = changes.withColumn("ville", F.expr("CASE update_id % 3 WHEN 0 THEN ' Fès' WHEN 1 THEN 'rabat' END"))
+    rng = random.Random(4)
+    notices = [(i, T0 + dt.timedelta(hours=rng.randint(-30, 150)), rng.choice(["A1", "A2", "A3", "B1", "Z", None]), rng.choice([" Vendu ", "LOUÉ", "expiré", None])) for i in range(24)]
+    removals = spark.createDataFrame(notices + notices[:4], "removal_id long, removed_at timestamp, annonce_id string, reason string")
+    events = combine_events(base_events(raw).unionByName(change_events(changes)))
+    cities = {" Fès": "fes", "rabat": "rabat", "Rabat": "rabat", None: "unknown"}
+    held = {}
+    for r in events.collect():
+        held.setdefault(r["annonce_id"], []).append((r["update_id"] is not None, r["arrived_at"] or T0, 0, r["update_id"] or 0, r["ville"]))
+    start, moves = {}, []
+    for listing, versions in held.items():
+        ville = cities[max(versions, key=lambda v: v[:4])[4]]
+        start.setdefault(ville, 0)
+        there = False
+        for entry in sorted(versions + [(True, at, 1, i, reason) for i, at, to, reason in notices if to == listing], key=lambda e: e[:4]):
+            if not entry[0]:
+                start[ville] += 1
+            elif there == bool(entry[2]):
+                moves.append((ville, entry[1].date(), entry[2], entry[2] and entry[4] in (" Vendu ", "LOUÉ")))
+            there = not entry[2]
+    first, last = min(m[1] for m in moves), max(m[1] for m in moves)
+    expected = {}
+    for ville, stock in start.items():
+        for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
+            mine = [m for m in moves if m[:2] == (ville, day)]
+            came, left = sum(not m[2] for m in mine), sum(m[2] for m in mine)
+            expected[day, ville] = (stock, came, left, sum(bool(m[3]) for m in mine), stock + came - left)
+            stock += came - left
+    got = market_stock_by_day(events, removals).collect()
+    assert {(r["day"], r["ville"]): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+    active = retire_listings(current_listings(events), removals).where("status = 'active'").count()
+    assert sum(r["closing_stock"] for r in got if r["day"] == last) == active
+    assert market_stock_by_day(events.where("update_id is null"), removals.limit(0)).count() == 0
+
+
 def test_event_table_follows_the_delivered_files(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))

@@ -43,6 +43,8 @@ def rare_words(adverts: DataFrame) -> DataFrame:
 
 def advert_links(adverts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of adverts with close prices and titles that share 80% of their words."""
+    # Most adverts are the only one of their place and size.
+    adverts = materialize(adverts.join(adverts.groupBy(*SAME).agg(F.count("*").alias("here")).where("here > 1"), SAME, "left_semi"))
     keyed = materialize(adverts.join(rare_words(adverts), "advert").withColumn("word", F.explode("rare")).drop("rare"))
     lower = keyed.select(*SAME, "word", F.explode(F.sequence(F.col("step"), F.col("step") + 2)).alias("step"), F.col("step").alias("own_step"),
                          F.col("advert").alias("a"), F.col("words").alias("a_words"), F.col("high").alias("a_price"))

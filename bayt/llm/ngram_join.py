@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayt.llm.components import block_labels, connected_components
+from bayt.llm.components import block_labels
 from bayt.llm.words import grouped, hash_spans, shingles, text_buffer, word_bounds
+from bayt.operators.components import connected_components
 from bayt.operators.joins import join_null_safe, join_spread
 from bayt.session import materialize
 

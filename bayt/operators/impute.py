@@ -54,13 +54,21 @@ def group_medians(df: DataFrame, values: list[str], by: list[str]) -> DataFrame:
     return q.groupBy(*by).agg(*[F.max(F.when(F.col("_col") == v, F.col("value"))).alias(f"{v}_median") for v in values])
 
 
-def fill_group_median(df: DataFrame, values: list[str], by: list[str], stats_from: DataFrame | None = None) -> DataFrame:
-    """Fill nulls of each column in ``values`` with its group median (exact, interpolated)."""
-    med = group_medians(stats_from if stats_from is not None else df, values, by)
-    out = join_null_safe(df, med, by, "left")
-    for v in values:
-        out = out.withColumn(v, F.coalesce(F.col(v).cast("double"), F.col(f"{v}_median")))
-    return out.drop(*[f"{v}_median" for v in values])
+def fill_group_typical(df: DataFrame, numbers: list[str], labels: list[str], by: list[str]) -> DataFrame:
+    """Fill nulls of ``numbers`` with their group's median (exact, interpolated) and of ``labels`` with its mode.
+
+    All statistics go into one table with a row per group, so ``df`` is joined once.
+    """
+    stats = group_medians(df, numbers, by).withColumnsRenamed({f"{c}_median": f"_{c}" for c in numbers})
+    for c in labels:
+        stats = stats.unionByName(group_mode(df, c, by, f"_{c}"), allowMissingColumns=True)
+    columns = [*numbers, *labels]
+    stats = stats.groupBy(*by).agg(*[F.max(f"_{c}").alias(f"_{c}") for c in columns])
+    out = join_null_safe(df, stats, by, "left")
+    for c in columns:
+        own = F.col(c).cast("double") if c in numbers else F.col(c)
+        out = out.withColumn(c, F.coalesce(own, F.col(f"_{c}")))
+    return out.drop(*[f"_{c}" for c in columns])
 
 
 def infer_from_keywords(value: Column, text: Column, keywords: list[str]) -> Column:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayt.operators.joins import join_null_safe
+from bayt.session import materialize
 
 # Buckets per unit of log1p(|value|); bucket width is about 0.1% of the value.
 BUCKETS_PER_LOG_UNIT = 1024
@@ -66,13 +67,14 @@ def exact_quantiles(
     own group. Groups without any value are absent. Quantiles interpolate
     linearly at position ``(n - 1) * q`` of the sorted values.
 
-    The distinct values per group are counted first. When no group has more
+    The histogram is written once, so the input is read once. The distinct
+    values per group are counted first. When no group has more
     than ``max_buffer_values`` of them, ``percentile`` over the (value, count)
     histogram is exact and its buffer holds at most that many entries.
     Otherwise the bucketed path runs, whose memory does not depend on the data.
     """
     by = list(by or [])
-    hist = value_histogram(df, value, by)
+    hist = materialize(value_histogram(df, value, by))
     widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).collect()[0][0]
     if widest is not None and widest <= max_buffer_values:
         agg = hist.groupBy(*by).agg(

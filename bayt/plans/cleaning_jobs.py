@@ -29,6 +29,7 @@ from bayt.plans.listings import (
     typed_rows,
 )
 from bayt.sources.bronze import bronze_listings
+from bayt.session import materialize
 from bayt.sources.tables import publish_run
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def bronze_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_exact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows without exact copies, keeping the first in file order."""
     bronze = bronze_rows(spark, source_dir)
-    kept = dedup_rows(bronze)
+    kept = materialize(dedup_rows(bronze))
     log.info("exact duplicates removed: %d", bronze.count() - kept.count())
     return kept
 
@@ -81,8 +82,13 @@ def infer_property_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_rows(dedup_rows(bronze_rows(spark, source_dir)), cfg).select("line_no", "type_bien")
 
 
+def _prices(spark: SparkSession, source_dir: str, cfg: CleaningConfig) -> DataFrame:
+    """Line number, transaction and price of the de-duplicated rows, written once for the passes that follow."""
+    return materialize(typed_rows(dedup_rows(bronze_rows(spark, source_dir)), cfg).select("line_no", "transaction", "prix"))
+
+
 def _labelled(spark: SparkSession, source_dir: str, cfg: CleaningConfig) -> DataFrame:
-    typed = typed_rows(dedup_rows(bronze_rows(spark, source_dir)), cfg)
+    typed = _prices(spark, source_dir, cfg)
     return label_transactions(typed, cfg, transaction_stats(typed, cfg))
 
 
@@ -105,7 +111,7 @@ def impute_global_mode_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_by_global_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exploratory relabelling of every row from pooled price quantiles (P40 rental, P60 sale)."""
     cfg = CleaningConfig()
-    typed = typed_rows(dedup_rows(bronze_rows(spark, source_dir)), cfg)
+    typed = _prices(spark, source_dir, cfg)
     q = {float(r["prob"]): r["value"] for r in exact_quantiles(typed, "prix", [0.4, 0.6]).collect()}
     lo, hi = q.get(0.4), q.get(0.6)
     p = F.col("prix")

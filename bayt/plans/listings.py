@@ -26,7 +26,7 @@ from bayt.functions.parse import parse_iso_date, parse_number, to_int_truncated
 from bayt.functions.text import canonical_city, normalize_label
 from bayt.operators.dedup import dedup_exact
 from bayt.operators.joins import attach_row
-from bayt.operators.impute import fill_group_median, fill_group_mode, group_mode, infer_from_keywords
+from bayt.operators.impute import fill_group_mode, fill_group_typical, group_mode, infer_from_keywords
 from bayt.operators.ordered import fill_ordered
 from bayt.operators.quantiles import approx_quantiles, collect_stats, exact_quantiles, stack_values
 from bayt.plans.schema import (
@@ -143,8 +143,7 @@ def transaction_rejects(labelled: DataFrame, cfg: CleaningConfig) -> DataFrame:
 
 def impute_rooms_and_year(kept: DataFrame) -> DataFrame:
     """Room medians and year-built modes per (city, type) over kept rows; then truncate to integers."""
-    out = fill_group_median(kept, ROOM_COLUMNS, GROUP_KEYS)
-    out = fill_group_mode(out, "annee_construction", GROUP_KEYS, stats_from=kept)
+    out = fill_group_typical(kept, ROOM_COLUMNS, ["annee_construction"], GROUP_KEYS)
     for c in ROOM_COLUMNS + ["annee_construction"]:
         out = out.withColumn(c, to_int_truncated(c))
     return out

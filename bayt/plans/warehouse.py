@@ -199,30 +199,60 @@ def _keyed_tables(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return loc, bien
 
 
+#: Silver columns whose observed combinations the dimensions are drawn from.
+KEY_SETS = {
+    "place": ["ville", "quartier"],
+    "property": ["type_bien", "annee_construction", *ROOM_COLUMNS],
+    "date": ["date_publication"],
+    "transaction": ["transaction"],
+    "category": ["prix_category", "surface_category", "luxury"],
+    "detail": DETAIL_FLAGS,
+}
+
+
+def observed_keys(sk: DataFrame) -> dict[str, DataFrame]:
+    """The distinct combinations of each key set, from one pass over the listings.
+
+    Grouping sets combine equal keys before the shuffle, and the result is written once.
+    Every table also has ``age_estime``, the smallest age of its combination.
+    """
+    columns = [c for keys in KEY_SETS.values() for c in keys]
+    grouped = sk.groupingSets(list(KEY_SETS.values()), *columns)
+    found = materialize(grouped.agg(F.grouping_id().alias("_set"), F.min("age_estime").alias("age_estime")))
+
+    def of(keys: list[str]) -> DataFrame:
+        # A grouping id has a bit for each column, set where the column is not part of the key set.
+        number = int("".join("0" if c in keys else "1" for c in columns), 2)
+        return found.where(F.col("_set") == number).select(*keys, "age_estime")
+
+    return {name: of(keys) for name, keys in KEY_SETS.items()}
+
+
 def build_dimensions(sk: DataFrame, persist) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the 12 dimension tables in dependency order; return them and the numbered listing rows.
 
-    Every table is written once and later steps read the written tables, so no
-    dimension is derived twice. The numbered listing rows (silver keys plus
-    ``anomalie_id``) are written once too and feed both the anomaly dimension
-    and the facts.
+    All but the per-listing dimension come from the table of observed keys, and later steps
+    read the written tables, so no dimension is derived twice. The numbered listing rows
+    (silver keys plus ``anomalie_id``) are written once too and feed both the anomaly
+    dimension and the facts.
     """
     t: dict[str, DataFrame] = {}
     # No dimension has more rows than silver: one count bounds them all.
     n = sk.count()
-    t["subdim_ville"] = persist(lookup_dimension(sk, "ville", "ville_id", n), "subdim_ville")
-    t["subdim_quartier"] = persist(lookup_dimension(sk, "quartier", "quartier_id", n), "subdim_quartier")
-    t["subdim_type_bien"] = persist(lookup_dimension(sk, "type_bien", "type_id", n), "subdim_type_bien")
+    keys = observed_keys(sk)
+    t["subdim_ville"] = persist(lookup_dimension(keys["place"], "ville", "ville_id", n), "subdim_ville")
+    t["subdim_quartier"] = persist(lookup_dimension(keys["place"], "quartier", "quartier_id", n), "subdim_quartier")
+    t["subdim_type_bien"] = persist(lookup_dimension(keys["property"], "type_bien", "type_id", n), "subdim_type_bien")
     t["subdim_construction"] = persist(
-        lookup_dimension(sk, "annee_construction", "construction_id", n).select(
+        lookup_dimension(keys["property"], "annee_construction", "construction_id", n).select(
             "construction_id", F.col("annee_construction").cast("int").alias("annee_construction")
         ),
         "subdim_construction",
     )
-    t["subdim_caracteristique"] = persist(dim_rooms(sk, n), "subdim_caracteristique")
-    t["subdim_anomalie_detail"] = persist(dim_junk(sk), "subdim_anomalie_detail")
-    t["dim_date"] = persist(dim_date(sk, n), "dim_date")
-    pairs = number_rows(sk.select("ville", "quartier").distinct(), ["ville", "quartier"], "localisation_id", max_rows=n)
+    t["subdim_caracteristique"] = persist(dim_rooms(keys["property"], n), "subdim_caracteristique")
+    t["subdim_anomalie_detail"] = persist(dim_junk(keys["detail"]), "subdim_anomalie_detail")
+    t["dim_date"] = persist(dim_date(keys["date"], n), "dim_date")
+    pairs = number_rows(keys["place"].select("ville", "quartier"), ["ville", "quartier"], "localisation_id", max_rows=n)
     t["dim_localisation"] = persist(
         pairs.join(t["subdim_ville"], "ville").join(t["subdim_quartier"], "quartier")
         .select("localisation_id", "ville_id", "quartier_id"),
@@ -230,17 +260,14 @@ def build_dimensions(sk: DataFrame, persist) -> tuple[dict[str, DataFrame], Data
     )
     # The transaction domain is two labels after the silver filter.
     t["dim_transaction"] = persist(
-        number_rows_bounded(sk.select("transaction").where(F.col("transaction").isNotNull()).distinct(),
-                            ["transaction"], "transaction_id").select("transaction_id", "transaction"),
+        number_rows_bounded(keys["transaction"].where(F.col("transaction").isNotNull()), ["transaction"], "transaction_id")
+        .select("transaction_id", "transaction"),
         "dim_transaction",
     )
-    t["dim_category"] = persist(dim_category(sk), "dim_category")
-    bien_cols = ["type_bien", "annee_construction", *ROOM_COLUMNS]
-    bien_nk = sk.where(F.col("annee_construction").isNotNull()).dropna(subset=ROOM_COLUMNS).groupBy(*bien_cols).agg(
-        F.min("age_estime").alias("age_estime")
-    )
+    t["dim_category"] = persist(dim_category(keys["category"]), "dim_category")
+    whole = keys["property"].dropna(subset=["annee_construction", *ROOM_COLUMNS])
     bien = (
-        number_rows(bien_nk, bien_cols, "bien_id", max_rows=n)
+        number_rows(whole, KEY_SETS["property"], "bien_id", max_rows=n)
         .join(t["subdim_type_bien"], "type_bien")
         .join(t["subdim_construction"], "annee_construction")
         .join(t["subdim_caracteristique"], ROOM_COLUMNS)

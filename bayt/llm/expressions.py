@@ -22,6 +22,23 @@ def words(text: Column) -> Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
 
 
+def running_sums(values: Column, block: int = 256) -> Column:
+    """The sum up to and including each element of an integer array.
+
+    Appending copies an array, so only arrays of a block's length grow; later blocks are shifted by the totals before them.
+    """
+    def grow(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda acc, x: F.array_append(acc, F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)) + x))
+
+    def shift(parts: Column) -> Column:
+        totals = grow(F.transform(parts, lambda p: F.get(p, F.size(p) - 1)))
+        return let(totals, lambda t: F.flatten(F.transform(parts, lambda p, i: F.transform(p, lambda x: x + F.coalesce(F.get(t, i - 1), F.lit(0))))))
+
+    blocks = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int"))
+    long = let(F.transform(blocks, lambda i: grow(F.slice(values, i * block + 1, F.lit(block)))), shift)
+    return F.when(F.size(values) <= block, grow(values)).otherwise(long)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: an array of start, end (code points, end exclusive) and value.
 
@@ -31,13 +48,8 @@ def matches(text: Column, pattern: str) -> Column:
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def place(values: Column) -> Column:
-        ends = F.aggregate(
-            F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(values, F.length).alias("size")),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends")),
-            lambda acc, x: F.struct(
-                (acc["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-                F.when(x["size"].isNull(), acc["ends"]).otherwise(F.array_append(acc["ends"], acc["at"] + x["gap"] + x["size"])).alias("ends")),
-            lambda acc: acc["ends"])
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        ends = let(F.zip_with(gaps, values, lambda gap, v: F.length(gap) + F.length(v)), lambda sizes: running_sums(sizes))
         return F.zip_with(values, ends, lambda v, e: F.struct((e - F.length(v)).alias("start"), e.alias("end"), v.alias("value")))
 
     return let(found, lambda values: F.when(F.size(values) > 0, place(values)).otherwise(empty))

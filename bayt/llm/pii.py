@@ -29,13 +29,17 @@ PATTERNS = {
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _AT, _DOT = r"(?:@| ?[(\[](?:at|AT)[)\]] ?| at )", r"(?:\.| ?[(\[](?:dot|DOT)[)\]] ?| dot )"
+_SPELLED_DOT = r"(?: ?[(\[](?:dot|DOT|\.)[)\]] ?| dot )"
 #: Wide patterns; each match is a candidate of the kind it is listed under.
 CANDIDATES = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{2,63}}+)+",
+    "ip": rf"(?<![0-9A-Za-z.])[0-9]{{1,3}}(?:{_SPELLED_DOT}[0-9]{{1,3}}){{3}}(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z.+(-])[0-9](?:[ .\-]?[0-9]){11,18}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z.+(-])[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,14}(?![0-9A-Za-z])",
 }
-FEATURES = ("length", "digits", "groups", "luhn", "parens", "plus", "at", "dots", "cue")
+#: What a text must hold for a wide pattern to be tried.
+HINTS = {"email": _AT, "ip": rf"[0-9]{_SPELLED_DOT}[0-9]", "card": "[0-9]{2}", "phone": "[0-9]{2}"}
+FEATURES = ("length", "digits", "groups", "luhn", "parens", "plus", "at", "dots", "bytes", "cue")
 #: Most candidates that the trees are fitted on, and the documents they are taken from.
 FIT_ROWS, FIT_DOCS = 10_000, 20_000
 
@@ -88,7 +92,7 @@ def _none() -> Column:
 
 def candidate_spans(text: Column, fixed: Column) -> Column:
     """Spans of the wide patterns that no fixed span overlaps."""
-    wide = [F.when(text.rlike(_AT if kind == "email" else "[0-9]{2}"), _spans(matches(text, pattern), kind, False)).otherwise(_none())
+    wide = [F.when(text.rlike(HINTS[kind]), _spans(matches(text, pattern), kind, False)).otherwise(_none())
             for kind, pattern in CANDIDATES.items()]
     return F.filter(F.concat(*wide), lambda c: ~F.exists(fixed, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
@@ -100,7 +104,8 @@ def describe(value: Column, before: Column) -> Column:
     return F.array(*[x.cast("double") for x in (
         F.length(value), F.length(number), F.size(F.split(value, "[^0-9]+")),
         F.when(F.length(number).between(12, 19), luhn(number)).otherwise(False), F.regexp_count(value, F.lit(r"[()\[\]]")),
-        F.startswith(value, F.lit("+")), F.regexp_count(value, F.lit(r"(?i)@|\bat\b")), F.regexp_count(value, F.lit(r"(?i)\.|\bdot\b")), cue)])
+        F.startswith(value, F.lit("+")), F.regexp_count(value, F.lit(r"(?i)@|\bat\b")), F.regexp_count(value, F.lit(r"(?i)\.|\bdot\b")),
+        _valid("ip", F.regexp_replace(value, "[^0-9]+", ".")), cue)])
 
 
 def training_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -111,7 +116,7 @@ def training_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     spans = materialize(spans.orderBy(F.xxhash64("v"), "v").limit(FIT_ROWS // 4))
     d = digits(F.col("v"))
     last = F.pmod(F.substring(d, -1, 1).cast("int") + 5, F.lit(10)).cast("string")
-    email, card, phone = (F.col("kind") == KINDS.index(k) for k in ("email", "card", "phone"))
+    email, ip, card, phone = (F.col("kind") == KINDS.index(k) for k in KINDS)
 
     def respelled(yes: Column, value: Column, label: int) -> Column:
         return F.when(yes, F.struct(value.alias("value"), F.lit(label).alias("label")))
@@ -122,6 +127,8 @@ def training_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
         respelled(email, F.regexp_replace(F.regexp_replace("v", "@", " (at) "), r"\.", " (dot) "), 1),
         respelled(email, F.regexp_replace(F.regexp_replace("v", "@", " at "), r"\.", " dot "), 1),
         respelled(email, F.concat(F.regexp_extract("v", "^[^@]+", 0), F.lit(" at home.then")), 0),
+        respelled(ip, F.regexp_replace("v", r"\.", " (dot) "), 1), respelled(ip, F.regexp_replace("v", r"\.", "[.]"), 1),
+        respelled(ip, F.regexp_replace(F.regexp_replace("v", "^[0-9]+", "777"), r"\.", " dot "), 0),
         respelled(card, grouped, 1), respelled(card, F.concat(F.regexp_replace(d, ".$", ""), last), 0), respelled(card, F.substring(d, 1, 9), 0),
         respelled(phone & F.length(digits(national)).between(9, 11), national, 1), respelled(phone, d, 0), respelled(phone, F.substring(d, 1, 8), 0),
         respelled(phone, F.concat_ws("-", F.substring(d, 1, 4), F.substring(d, 5, 2), F.substring(d, 7, 2)), 0))

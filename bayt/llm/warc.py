@@ -52,26 +52,40 @@ def warc_record(page: dict) -> bytes:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=3, mtime=0)
 
 
-def parse_record(raw: bytes) -> dict:
-    """Page id, type, reference, payload (of a response), its length and its digest from one gzipped record.
+def _fields(lines: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
-    The digest of a response is computed from the payload that was read, and must be the stated one.
-    """
-    head, _, rest = gzip.decompress(raw).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-    stated = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != length or digest(payload) != stated):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
 
-    def number(name: str) -> int | None:
-        return int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+def _page(urn: str | None) -> int | None:
+    """The page id in a record id that :func:`warc_record` gave; null for ids of other writers."""
+    return int(urn[len("<urn:page:"):-1]) if urn and urn.startswith("<urn:page:") else None
+
+
+def parse_record(raw: bytes) -> dict:
+    """Page id, type, reference, payload (of all but revisits), its length and its digest from one record, gzipped or plain.
 
-    return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-            "payload": None if revisit else payload, "payload_bytes": length, "payload_digest": stated}
+    Payloads stay as they were sent. Their digest is computed from what was read, and must be
+    the stated one where the record has a SHA-1. A revisit without a stated length has a null one.
+    """
+    head, _, rest = (gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw).partition(b"\r\n\r\n")
+    fields = _fields(head)
+    block = rest[:int(fields["content-length"])]
+    http, payload = {}, block
+    if block.startswith(b"HTTP/"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    length = int(http["content-length"]) if "content-length" in http else None
+    scheme, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    row = {"page_id": _page(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+           "refers_to": _page(fields.get("warc-refers-to"))}
+    if fields["warc-type"] == "revisit":
+        return row | {"payload": None, "payload_bytes": length, "payload_digest": stated or None}
+    found = digest(payload)
+    if length not in (None, len(payload)) or (scheme == "sha1" and stated != found):
+        raise ValueError(f"damaged record {fields['warc-record-id']}")
+    return row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": found}
 
 
 def stored_members(file, size: int) -> dict[str, tuple[int, int]]:
@@ -106,6 +120,31 @@ def stored_members(file, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+def record_places(file, size: int) -> list[tuple[int, int]]:
+    """Start and length in the package of every record that its indexes list, in order and each once.
+
+    Every stored member under ``indexes/`` with JSON lines or CDXJ lines (a key and a time before
+    the JSON) counts, gzipped or not. A line names its archive in ``filename``; without one it
+    means the package's only archive.
+    """
+    members = stored_members(file, size)
+    archives = {name.rpartition("/")[2]: place for name, place in members.items() if name.startswith("archive/")}
+    places = set()
+    for name, (start, length) in members.items():
+        if not name.startswith("indexes/") or not name.removesuffix(".gz").endswith((".jsonl", ".cdxj", ".cdx")):
+            continue
+        lines = file.read_at(length, start)
+        for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+            if b"{" not in line or line.startswith(b"!"):  # a header of the index
+                continue
+            entry = json.loads(line[line.index(b"{"):])
+            if "filename" not in entry and len(archives) != 1:
+                raise ValueError(f"{name} doesn't say which archive holds a record")
+            base = archives[entry["filename"].rpartition("/")[2]][0] if "filename" in entry else next(iter(archives.values()))[0]
+            places.add((base + int(entry["offset"]), int(entry["length"])))
+    return sorted(places)
+
+
 def write_archives(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write pages (page_id, url, payload, refers_to) into packages under ``folder``; returns their path and record count.
 
@@ -168,7 +207,7 @@ class _Counting(io.RawIOBase):
 def read_archives(paths: DataFrame, run_bytes: int = 4_000_000) -> DataFrame:
     """Read the records of the packages in column ``path`` by range, without unpacking them.
 
-    The index member gives every record's place. The places are dealt over all tasks in
+    The package's indexes give every record's place, in any number of archive members. The places are dealt over all tasks in
     stretches of about ``run_bytes``, and each stretch is one ranged read.
     """
 
@@ -177,16 +216,18 @@ def read_archives(paths: DataFrame, run_bytes: int = 4_000_000) -> DataFrame:
             for path in batch["path"].to_pylist():
                 where, name = _open(path)
                 with where.open_input_file(name) as file:
-                    members = stored_members(file, file.size())
-                    start, length = members[INDEX]
-                    index = [json.loads(x) for x in file.read_at(length, start).splitlines()]
-                base, run, first = members[ARCHIVE][0], [], 0
-                for k, entry in enumerate(index):
-                    run.append(entry["length"])
-                    end = entry["offset"] + entry["length"]
-                    if end - first >= run_bytes or k == len(index) - 1:
-                        yield pa.RecordBatch.from_pylist([{"path": path, "start": base + first, "lengths": run}], schema=places)
-                        run, first = [], end
+                    found = record_places(file, file.size())
+                run, first, end = [], 0, 0
+                for start, length in found:
+                    if run and (start != end or end - first >= run_bytes):
+                        yield pa.RecordBatch.from_pylist([{"path": path, "start": first, "lengths": run}], schema=places)
+                        run = []
+                    if not run:
+                        first = start
+                    run.append(length)
+                    end = start + length
+                if run:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "start": first, "lengths": run}], schema=places)
 
     places = pa.schema([("path", pa.string()), ("start", pa.int64()), ("lengths", pa.list_(pa.int64()))])
     fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),

@@ -245,7 +245,9 @@ def read_archives(paths: DataFrame, run_bytes: int = 4_000_000) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(records, schema=fields)
 
     found = paths.select("path").repartition(max(1, min(10_000, paths.count())), "path").mapInArrow(locate, "path string, start bigint, lengths array<bigint>")
-    return materialize(found).repartition("path", "start").mapInArrow(
+    found = materialize(found)
+    # A stated number of tasks, since a place is a small row that stands for much to read.
+    return found.repartition(max(1, min(100_000, found.count() // 8 + 1)), "path", "start").mapInArrow(
         fetch, "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string")
 
 

@@ -4,11 +4,11 @@
 2. Every vector has its home in the cell of its nearest pivot. On the unit sphere a cosine
    of c means a distance of r = sqrt(2 - 2c), and by the triangle inequality a vector can
    have partners in another cell only if it is near enough to that cell's border, and as far
-   from other pivots as that cell's vectors are; there it is a guest. Clustered vectors
+   from other pivots as that cell's vectors are; only these cells it visits. Clustered vectors
    have few cells to visit. Directions without any clusters leave nothing to rule out: every
    vector then visits every cell, and the join compares all pairs.
-3. Each cell compares its homes with all its vectors, so every link of a vector is found in
-   its home cell. Large cells are cut into blocks, and each pair of blocks is a task.
+3. Large cells are cut into blocks. Each pair of blocks is compared once, with those vectors of
+   either that visit the other, so the memory of a task depends on the size of a block alone.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ from bayt.operators.components import connected_components
 from bayt.operators.joins import join_spread
 from bayt.session import materialize
 
-#: Most pivots (their table goes to every task), vectors per cell aimed at, and vectors per block.
-PIVOTS, CELL_ROWS, BLOCK_ROWS = 1024, 2000, 2048
+#: Most pivots (their table goes to every task), least vectors per cell aimed at, and vectors per block.
+PIVOTS, CELL_ROWS, BLOCK_ROWS = 1024, 2000, 8192
+#: Cells aimed at until they are as large as a block: a vector is sent to each cell that it visits.
+CELLS = 64
+#: Vectors that a task measures or compares at a time.
+STEP_ROWS = 512
 #: Vectors per pivot that pivots are fitted on, and pivots whose distances bound every cell.
 SAMPLED, WITNESSES = 16, 24
 
@@ -45,11 +49,32 @@ def exact_links(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """Which unit rows have a cosine of at least the threshold; close calls are summed without rounding."""
     cosine = a @ b.T
     linked = cosine >= threshold
-    for i, j in np.argwhere(np.abs(cosine - threshold) < 1e-12):
+    cosine -= threshold
+    for i, j in np.argwhere(np.abs(cosine, out=cosine) < 1e-12):
         linked[i, j] = math.fsum(a[i] * b[j]) >= threshold
     return linked
 
 
+def compare_blocks(a: np.ndarray, b: np.ndarray | None, copies_a: np.ndarray, copies_b: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Links between two blocks of unit rows, or inside the first if ``b`` is None.
+
+    Returns the number of links of each row of either block, and their groups as in :func:`block_groups`.
+    """
+    inside = b is None
+    b = a if inside else b
+    linked = np.empty((len(a), len(b)), dtype=bool)
+    for k in range(0, len(a), STEP_ROWS):
+        linked[k:k + STEP_ROWS] = exact_links(a[k:k + STEP_ROWS], b, threshold)
+    if inside:
+        np.fill_diagonal(linked, False)
+    links_a, links_b = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+    for i in np.flatnonzero(linked.any(axis=1)):
+        links_a[i] = copies_b[linked[i]].sum()
+        if not inside:
+            links_b[linked[i]] += copies_a[i]
+    return links_a, links_b, *block_groups(linked)
+
+
 def block_groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group numbers of the rows and columns of a link matrix: equal where links connect them."""
     rows = np.arange(len(linked))
@@ -95,8 +120,8 @@ def cell_bounds(classes: DataFrame, pivots: np.ndarray) -> tuple[np.ndarray, np.
     def measure(batches):
         low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
         for batch in batches:
-            for k in range(0, len(batch), 4096):
-                square = np.maximum(2 - 2 * _unit(_matrix(batch["v"].slice(k, 4096))) @ pivots.T, 0)
+            for k in range(0, len(batch), STEP_ROWS):
+                square = np.maximum(2 - 2 * _unit(_matrix(batch["v"].slice(k, STEP_ROWS))) @ pivots.T, 0)
                 home = square.argmin(axis=1)
                 distance = np.sqrt(square[:, :shape[1]])
                 np.minimum.at(low, home, distance)
@@ -123,8 +148,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     v = F.col("v")
+    kind = vectors.schema[vector_col].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"  # single precision is kept until vectors are compared
     usable = v.isNotNull() & F.exists(v, lambda x: x != 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(kind).alias("v"))
     rows = materialize(rows.withColumn("v", F.when(usable, v)).withColumn("key", F.when(F.col("v").isNotNull(), F.md5(F.concat_ws(",", v)))))
     classes = materialize(rows.where("v is not null").groupBy("key", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("width", F.size("v")))
     checked = [_link_width(classes.where(F.col("width") == w), threshold) for (w,) in classes.select("width").distinct().collect()]
@@ -147,16 +174,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
 def _link_width(classes: DataFrame, threshold: float) -> DataFrame:
     """Links of classes whose vectors have one length: key, links (partner rows) and near (a key it is connected to)."""
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    kind = classes.schema["v"].dataType.simpleString()
     count = classes.count()
-    pivots = fit_pivots(classes, max(1, min(PIVOTS, count // CELL_ROWS)))
+    cell_rows = max(CELL_ROWS, min(BLOCK_ROWS, count // CELLS))
+    pivots = fit_pivots(classes, max(1, min(PIVOTS, count // cell_rows)))
     # numpy's own loops: threads of a linear algebra library can wait forever beside a Spark session.
     apart = np.maximum(np.sqrt(np.maximum(2 - 2 * np.einsum("ik,jk->ij", pivots, pivots, optimize=False), 0)), 1e-12)
     low, high = cell_bounds(classes, pivots)
 
     def place(batches):
         for batch in batches:
-            for k in range(0, len(batch), 4096):
-                part = batch.slice(k, 4096)
+            for k in range(0, len(batch), STEP_ROWS):
+                part = batch.slice(k, STEP_ROWS)
                 square = np.maximum(2 - 2 * _unit(_matrix(part["v"])) @ pivots.T, 0)
                 home = square.argmin(axis=1)
                 nearest = square[np.arange(len(part)), home]
@@ -166,42 +195,40 @@ def _link_width(classes: DataFrame, threshold: float) -> DataFrame:
                 for w in range(low.shape[1]):
                     distance = np.sqrt(square[:, w, None])
                     near &= (distance >= low[None, :, w] - reach - 1e-7) & (distance <= high[None, :, w] + reach + 1e-7)
-                row, cell = np.nonzero(near)
-                at_home = home[row] == cell
-                row, cell, at_home = (np.concatenate([x, y]) for x, y in (
-                    (row[~at_home], np.arange(len(part))), (cell[~at_home], home), (at_home[~at_home], np.ones(len(part), dtype=bool))))
-                taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell, pa.int32()), pa.array(at_home), taken["key"], taken["copies"], taken["v"]], names=["cell", "home", "key", "copies", "v"])
-
-    placed = materialize(classes.select("key", "copies", "v").mapInArrow(place, "cell int, home boolean, key string, copies bigint, v array<double>"))
-    # One row per pivot: a proven bound for a broadcast.
-    blocks = F.broadcast(placed.groupBy("cell").agg(
-        F.ceil(F.sum(F.col("home").cast("int")) / BLOCK_ROWS).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("all")))
-    spread = F.xxhash64("key", "cell")
-    left = F.transform(F.sequence(F.lit(0), F.col("all") - 1), lambda b: F.struct(F.pmod(spread, F.col("homes")).cast("int").alias("a"), b.alias("b"), F.lit(True).alias("left")))
-    right = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda a: F.struct(a.alias("a"), F.pmod(spread, F.col("all")).cast("int").alias("b"), F.lit(False).alias("left")))
-    tasks = placed.join(blocks, "cell").where("homes > 0").withColumn("t", F.explode(F.when(F.col("home"), F.concat(left, right)).otherwise(right))).select(
-        F.concat_ws("/", "cell", "t.a", "t.b").alias("task"), "t.left", "key", "copies", "v")
+                near[np.arange(len(part)), home] = True
+                ends = np.concatenate([[0], near.sum(axis=1).cumsum()])
+                visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(near)[1], pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(home, pa.int32()), visits, part["key"], part["copies"], part["v"]], names=["cell", "visits", "key", "copies", "v"])
+
+    placed = materialize(classes.select("key", "copies", "v").mapInArrow(place, f"cell int, visits array<int>, key string, copies bigint, v {kind}"))
+    # One number per pivot: how many blocks its cell has. Blocks are numbered through all cells.
+    blocks = np.zeros(len(pivots), dtype=np.int64)
+    for cell, rows in placed.groupBy("cell").count().collect():
+        blocks[cell] = -(-rows // BLOCK_ROWS)
+    total = int(blocks.sum())
+    first, size = F.lit((blocks.cumsum() - blocks).tolist()), F.lit(blocks.tolist())
+    own = first[F.col("cell")] + F.pmod(F.xxhash64("key"), size[F.col("cell")])
+    others = F.flatten(F.transform(F.filter("visits", lambda c: size[c] > 0), lambda c: F.sequence(first[c], first[c] + size[c] - 1)))
+    tasks = placed.select("key", "copies", "v", own.alias("own"), F.explode(others).alias("other")).select(
+        (F.least("own", "other") * total + F.greatest("own", "other")).alias("task"), (F.col("own") <= F.col("other")).alias("left"), "key", "copies", "v")
 
     def compare(batches):
         for group in grouped(batches, "task"):
+            inside = group["task"][0].as_py() % (total + 1) == 0  # the pair of a block with itself
             left = group["left"].to_numpy()
-            a, b = group.filter(pa.array(left)), group.filter(pa.array(~left))
+            a = group.filter(pa.array(left))
+            b = a if inside else group.filter(pa.array(~left))
             if not len(a) or not len(b):
                 continue
-            linked = exact_links(_unit(_matrix(a["v"])), _unit(_matrix(b["v"])), threshold)
+            links_a, links_b, rows, columns = compare_blocks(
+                _unit(_matrix(a["v"])), None if inside else _unit(_matrix(b["v"])), a["copies"].to_numpy(), b["copies"].to_numpy(), threshold)
             ka, kb = a["key"].to_numpy(), b["key"].to_numpy()
-            where = {k: j for j, k in enumerate(kb)}
-            for i, k in enumerate(ka):
-                if k in where:
-                    linked[i, where[k]] = False
-            rows, columns = block_groups(linked)
-            links = linked @ b["copies"].to_numpy()
-            guest = np.flatnonzero(columns < len(ka))
-            some = np.flatnonzero(links)
+            some, others = np.flatnonzero(links_a), np.flatnonzero(columns < len(ka))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([ka[some], kb[guest]]), pa.string()), pa.array(np.concatenate([links[some], np.zeros(len(guest), dtype=np.int64)]), pa.int64()),
-                 pa.array(np.concatenate([ka[rows[some]], ka[columns[guest]]]), pa.string())], names=["key", "links", "near"])
+                [pa.array(np.concatenate([ka[some], kb[others]]), pa.string()), pa.array(np.concatenate([links_a[some], links_b[others]]), pa.int64()),
+                 pa.array(np.concatenate([ka[rows[some]], ka[columns[others]]]), pa.string())], names=["key", "links", "near"])
 
-    return materialize(tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "key string, links bigint, near string"))
+    # Little data but long work: partitions follow the number of comparisons, up to one for each pair of blocks.
+    parts = min(total * (total + 1) // 2, count * count // 2**23 + 8, 4096)
+    dealt = tasks.repartition(parts, "task").sortWithinPartitions("task")
+    return materialize(dealt.mapInArrow(compare, "key string, links bigint, near string"))

@@ -55,7 +55,7 @@ def test_clustered_vectors_visit_few_cells(spark, monkeypatch):
     def watch(df):
         out = written(df)
         if "cell" in out.columns:
-            placed.append(out.count())
+            placed.append(out.selectExpr("sum(size(visits))").first()[0])
         return out
 
     monkeypatch.setattr(vector_join, "materialize", watch)
@@ -63,3 +63,26 @@ def test_clustered_vectors_visit_few_cells(spark, monkeypatch):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert [found[i] for i in range(2000)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist() and max(found.values()) > 5
     assert placed[0] < 4 * 2000  # of 40 cells
+
+
+def test_vectors_without_clusters_are_placed_once(spark, monkeypatch):
+    for name, value in (("CELL_ROWS", 50), ("BLOCK_ROWS", 60)):
+        monkeypatch.setattr(vector_join, name, value)
+    rng = np.random.default_rng(4)
+    loose = rng.normal(size=(500, 6))  # no clusters: every vector visits most cells
+    vectors = np.concatenate([loose, rng.normal(size=6) + rng.normal(scale=0.1, size=(200, 6))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32))], "vec_id long, embedding array<float>")
+    placed, written = [], vector_join.materialize
+
+    def watch(df):
+        out = written(df)
+        if "cell" in out.columns:
+            placed.append(out.count())
+        return out
+
+    monkeypatch.setattr(vector_join, "materialize", watch)
+    found = {r["vec_id"]: r["n_links"] for r in vector_join.near_duplicate_vectors(table).collect()}
+    exact = vectors.astype(np.float32).astype(np.float64)
+    unit = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+    assert [found[i] for i in range(700)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert placed == [700]

@@ -104,3 +104,20 @@ def test_price_quantiles_approx_job_within_rank_bound(spark, sf001, cleaned):
         lo = s_[max(0, int(np.floor(p - 0.001 * n)))]
         hi = s_[min(n - 1, int(np.ceil(p + 0.001 * n)))]
         assert lo <= approx[stat][0] <= hi, stat
+
+
+def test_runs_recorded_at_the_same_time_are_all_listed(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from bayt.sources.tables import AUDIT_SCHEMA, MANIFEST_SCHEMA, Run, audit_row, read_log, record_runs
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def record(i):
+        record_runs(spark, [Run("silver", f"r{i}", f"{root}/r{i}", ("t",))], root)
+        audit_row(spark, "silver", "t", i, "SUCCESS", None, root)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(record, range(24)))
+    assert {r["run_id"] for r in read_log(spark, f"{root}/_manifest", MANIFEST_SCHEMA).collect()} == {f"r{i}" for i in range(24)}
+    assert {r["rows_loaded"] for r in read_log(spark, f"{root}/audit/load_logs", AUDIT_SCHEMA).collect()} == set(range(24))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bayt.operators.dedup import dedup_exact
 from bayt.operators.impute import fill_group_typical
-from bayt.plans.warehouse import KEY_SETS, keyed_silver, observed_keys
+from bayt.plans.warehouse import KEY_SETS, flat_view, keyed_silver, observed_keys
 
 
 def test_observed_keys_equal_distinct_combinations(cleaned):
@@ -21,3 +22,21 @@ def test_group_medians_and_modes_fill_in_one_join(spark):
     assert filled.columns == df.columns
     assert sorted(map(str, map(tuple, filled.collect()))) == sorted(map(str, [
         ("a", 1.0, 1990), ("a", 4.0, 1990), ("a", 2.0, 1990), ("a", 2.0, 2001), (None, 5.0, 1970), (None, 5.0, 1970), ("b", None, None)]))
+
+
+def _row_shuffles(df) -> int:
+    """How many exchanges the plan has, broadcasts left out."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning")
+
+
+def test_small_statistics_and_dimensions_are_joined_without_a_shuffle(spark, warehouse):
+    df = spark.createDataFrame([("a", 1.0, 1990), ("a", None, None)], "g string, rooms double, year int")
+    assert _row_shuffles(fill_group_typical(df, ["rooms"], ["year"], ["g"])) == 0
+    assert _row_shuffles(flat_view(warehouse)) == 0
+
+
+def test_rows_without_copies_stay_in_place(spark):
+    rows = [(3, "x", None), (1, "x", None), (2, None, "x"), (4, None, None), (5, None, None), (6, "y", "z")]
+    df = spark.createDataFrame(rows, "n long, a string, b string")
+    assert sorted(r["n"] for r in dedup_exact(df, ["a", "b"], "n").collect()) == [1, 2, 4, 6]

@@ -23,7 +23,7 @@ from bayt.session import materialize
 from bayt.sources.bronze import bronze_listings
 from bayt.sources.keyed_table import mark_applied, unapplied_files, update_table
 from bayt.sources.tables import layer_path, source_fingerprint
-from bayt.streaming.updates import base_rows, change_records, stream_key
+from bayt.streaming.updates import change_records, stream_key
 
 CONTENT = [c for c in LISTING_COLUMNS if c != "annonce_id"]
 #: Reasons of removal that stand for a deal.
@@ -36,8 +36,8 @@ def _in_time() -> WindowSpec:
 
 
 def base_events(bronze: DataFrame) -> DataFrame:
-    """The first row in file order of each listing id, as events."""
-    return base_rows(bronze).select(
+    """All base rows with a listing id, as events; :func:`combine_events` keeps the first in file order of each listing."""
+    return bronze.where(F.col("annonce_id").isNotNull()).select(
         "annonce_id", F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(None).cast("long").alias("update_id"), "line_no", *CONTENT)
 
 
@@ -48,15 +48,20 @@ def change_events(updates: DataFrame) -> DataFrame:
 
 
 def combine_events(events: DataFrame) -> DataFrame:
-    """Each event once, with ``opens``: whether its content differs from that of the event before it.
+    """Each event once, with its place in the listing's history.
 
+    ``opens`` says whether its content differs from that of the event before it, ``latest``
+    whether no event follows it, and ``base_line`` is the line number of the listing's base row.
     Of several base rows of a listing, the first in file order stays.
     """
-    once = events.groupBy("annonce_id", "update_id").agg(F.min_by(F.struct("arrived_at", "line_no", *CONTENT), F.coalesce("line_no", F.lit(0))).alias("e"))
+    # One shuffle by listing serves both the grouping and the window.
+    once = events.repartition("annonce_id").groupBy("annonce_id", "update_id").agg(F.min_by(F.struct("arrived_at", "line_no", *CONTENT), F.coalesce("line_no", F.lit(0))).alias("e"))
     flat = once.select("annonce_id", "update_id", "e.*")
     content = F.struct(*CONTENT)
     along = _in_time()
-    return flat.withColumn("opens", (F.row_number().over(along) == 1) | ~content.eqNullSafe(F.lag(content).over(along)))
+    return flat.select(
+        "*", ((F.row_number().over(along) == 1) | ~content.eqNullSafe(F.lag(content).over(along))).alias("opens"),
+        F.lead("annonce_id").over(along).isNull().alias("latest"), F.first("line_no").over(along).alias("base_line"))
 
 
 def listing_versions(events: DataFrame) -> DataFrame:
@@ -70,11 +75,8 @@ def listing_versions(events: DataFrame) -> DataFrame:
 
 def current_listings(events: DataFrame) -> DataFrame:
     """The latest content of each listing, with its source (base or update) and the base row's line number."""
-    # A base row's null capture time must come before all others.
-    order = F.struct(F.col("update_id").isNotNull(), "arrived_at", "update_id")
-    latest = events.groupBy("annonce_id").agg(F.max_by(F.struct(*CONTENT, "update_id", "arrived_at"), order).alias("e"), F.min("line_no").alias("line_no"))
-    return latest.select("annonce_id", *[f"e.{c}" for c in CONTENT], F.when(F.col("e.update_id").isNull(), "base").otherwise("update").alias("source"),
-                         "e.update_id", "e.arrived_at", "line_no")
+    return events.where("latest").select("annonce_id", *CONTENT, F.when(F.col("update_id").isNull(), "base").otherwise("update").alias("source"),
+                                         "update_id", "arrived_at", F.col("base_line").alias("line_no"))
 
 
 def deciding_notices(removals: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def listing_events(spark: SparkSession, source_dir: str, root: str | None = None
     file that was changed or taken back, starts a new event table.
     """
     updates = f"{source_dir}/listing_updates.parquet"
-    base = f"{layer_path(spark, 'events', root)}/{stream_key(source_dir)}/{source_fingerprint(spark, [f'{source_dir}/listings_raw.parquet'])}"
+    base = f"{layer_path(spark, 'listing_events', root)}/{stream_key(source_dir)}/{source_fingerprint(spark, [f'{source_dir}/listings_raw.parquet'])}"
     for attempt in range(1000):
         table, ledger = f"{base}/{attempt}/events", f"{base}/{attempt}/applied"
         new, changed = unapplied_files(spark, updates, f"{ledger}_updates")

@@ -13,6 +13,7 @@ from bayt.plans.history import (
     removal_outcomes,
     retire_listings,
 )
+from bayt.session import materialize
 from bayt.sources.tables import publish_run
 
 
@@ -30,7 +31,7 @@ def listing_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def retire_listings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each listing is active or retired; writes the active listings and an archive of the retired ones."""
     current = current_listings(listing_events(spark, source_dir)).drop("line_no")
-    judged = retire_listings(current, spark.read.parquet(f"{source_dir}/listing_removals.parquet"))
+    judged = materialize(retire_listings(current, spark.read.parquet(f"{source_dir}/listing_removals.parquet")))
     notice = ("removed_at", "removal_id", "reason")
     run = publish_run(spark, "market", {
         "listings_active": judged.where("status = 'active'").drop("status", *notice), "listings_retired": judged.where("status = 'retired'").drop("status")})

@@ -30,9 +30,9 @@ CONTENT = [c for c in LISTING_COLUMNS if c != "annonce_id"]
 CONCLUDED = ["vendu", "loué"]
 
 
-def _in_time() -> WindowSpec:
+def _in_time(*within: str) -> WindowSpec:
     """A listing's events in order: its base row, then change records by capture time and id."""
-    return Window.partitionBy("annonce_id").orderBy(F.col("update_id").isNotNull(), "arrived_at", "update_id")
+    return Window.partitionBy(*within, "annonce_id").orderBy(F.col("update_id").isNotNull(), "arrived_at", "update_id")
 
 
 def base_events(bronze: DataFrame) -> DataFrame:
@@ -52,13 +52,14 @@ def combine_events(events: DataFrame) -> DataFrame:
 
     ``opens`` says whether its content differs from that of the event before it, ``latest``
     whether no event follows it, and ``base_line`` is the line number of the listing's base row.
-    Of several base rows of a listing, the first in file order stays.
+    Of several base rows of a listing, the first in file order stays. Events may have the
+    ``bucket`` of their listing; if they are dealt by it, they are not shuffled again.
     """
-    # One shuffle by listing serves both the grouping and the window.
-    once = events.repartition("annonce_id").groupBy("annonce_id", "update_id").agg(F.min_by(F.struct("arrived_at", "line_no", *CONTENT), F.coalesce("line_no", F.lit(0))).alias("e"))
-    flat = once.select("annonce_id", "update_id", "e.*")
+    within = [c for c in events.columns if c == "bucket"]
+    once = events.groupBy(*within, "annonce_id", "update_id").agg(F.min_by(F.struct("arrived_at", "line_no", *CONTENT), F.coalesce("line_no", F.lit(0))).alias("e"))
+    flat = once.select(*within, "annonce_id", "update_id", "e.*")
     content = F.struct(*CONTENT)
-    along = _in_time()
+    along = _in_time(*within)
     return flat.select(
         "*", ((F.row_number().over(along) == 1) | ~content.eqNullSafe(F.lag(content).over(along))).alias("opens"),
         F.lead("annonce_id").over(along).isNull().alias("latest"), F.first("line_no").over(along).alias("base_line"))

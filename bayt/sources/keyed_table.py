@@ -38,25 +38,27 @@ def update_table(path: str, key: str, incoming: DataFrame, combine: Callable[[Da
 
     Returns the number of buckets that were open to change, all of them for a new table.
 
-    ``combine`` takes old and new rows together and returns the rows to keep, with the same
-    columns. It must look at rows of one key at a time and give the same result when rows come twice.
+    ``combine`` takes old and new rows together, dealt by their ``bucket``, and returns the rows to keep, with the same
+    columns. If it groups by ``bucket`` and key, a new table is shuffled only once. It must look at rows of one key at a time and give the same result when rows come twice.
     """
     old = read_or_none(incoming.sparkSession, path)
+    incoming = incoming.withColumn("bucket", bucket_of(key, buckets))
     if old is None:
-        _overwrite(combine(incoming).withColumn("bucket", bucket_of(key, buckets)), path)
+        _overwrite(combine(incoming.repartition("bucket")), path)
         return buckets
-    incoming = materialize(incoming.withColumn("bucket", bucket_of(key, buckets)))
+    incoming = materialize(incoming)
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
     if touched:
         rows = old.where(F.col("bucket").isin(touched)).select(*incoming.columns).unionByName(incoming)
         # Written apart first: a partition can't be overwritten while it is read.
-        _overwrite(materialize(combine(rows.drop("bucket")).withColumn("bucket", bucket_of(key, buckets))), path)
+        # A written bucket is read in pieces, which meet again so that they don't become a file each.
+        _overwrite(materialize(combine(rows.repartition("bucket"))).hint("rebalance", "bucket"), path)
     return len(touched)
 
 
 def _overwrite(rows: DataFrame, path: str) -> None:
-    """Replace the buckets that ``rows`` belong to. Large buckets are written by several tasks, small ones together."""
-    rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the buckets that ``rows`` belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy("bucket").parquet(path)
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:

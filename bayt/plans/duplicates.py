@@ -8,7 +8,7 @@ two titles that share most of their words always share one of these.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayt.functions.text import fold_accents
@@ -20,6 +20,8 @@ from bayt.session import materialize
 SAME = ["transaction", "ville", "type_bien", "surface", "nb_chambres"]
 #: Width of a price step in logarithms. Prices in one step differ by less than 5%, and those three steps apart by more.
 PRICE_STEP = 0.05
+#: Neighbouring price steps that are compared in one place. An advert is sent to a second such band only if its close prices reach into it.
+BAND = 4
 
 
 def title_words(title: Column | str) -> Column:
@@ -29,29 +31,36 @@ def title_words(title: Column | str) -> Column:
 
 
 def rare_words(adverts: DataFrame) -> DataFrame:
-    """``advert`` and ``rare``: the words of which it shares at least one with every title that is 80% like its own.
+    """``advert`` and ``rare`` per row of ``advert``, ``place`` and ``words``: the words of which it shares at least one with every title that is 80% like its own.
 
     A title of n words shares at least 4n/5 with such a title, so one of any n/5 + 1 words is
-    shared. The rarest among the adverts of the same place and size are taken.
+    shared. The rarest among the adverts of the same place and size are taken, without those
+    that no other advert has.
     """
-    words = materialize(adverts.select("advert", *SAME, F.explode("words").alias("word")))
-    counted = join_spread(words, words.groupBy(*SAME, "word").agg(F.count("*").alias("uses")), [*SAME, "word"])
+    words = materialize(adverts.select("advert", "place", F.explode("words").alias("word")))
+    counted = join_spread(words, words.groupBy("place", "word").agg(F.count("*").alias("uses")), ["place", "word"])
     ranked = counted.groupBy("advert").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
     size = F.size("ranked")
-    return ranked.select("advert", F.slice(F.col("ranked.word"), F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1).alias("rare"))
+    rarest = F.slice("ranked", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
+    return ranked.select("advert", F.filter(rarest, lambda w: w["uses"] > 1)["word"].alias("rare")).where(F.size("rare") > 0)
 
 
 def advert_links(adverts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of adverts with close prices and titles that share 80% of their words."""
-    # Most adverts are the only one of their place and size.
-    adverts = materialize(adverts.join(adverts.groupBy(*SAME).agg(F.count("*").alias("here")).where("here > 1"), SAME, "left_semi"))
+    # Most adverts have no other of their place and size within two price steps. The rest get one advert's number as a short name for both.
+    along = Window.partitionBy(*SAME).orderBy("step", "advert")
+    close = (F.col("step") - F.lag("step").over(along) <= 2) | (F.lead("step").over(along) - F.col("step") <= 2)
+    adverts = materialize(adverts.select("advert", F.first("advert").over(along).alias("place"), "words", "step", "low", "high", close.alias("close")).where("close").drop("close"))
     keyed = materialize(adverts.join(rare_words(adverts), "advert").withColumn("word", F.explode("rare")).drop("rare"))
-    lower = keyed.select(*SAME, "word", F.explode(F.sequence(F.col("step"), F.col("step") + 2)).alias("step"), F.col("step").alias("own_step"),
+    band = F.floor(F.col("step") / BAND)
+    reached = F.array_distinct(F.array(band, F.floor((F.col("step") + 2) / BAND)))
+    lower = keyed.select("place", "word", F.explode(reached).alias("band"), F.col("step").alias("own_step"),
                          F.col("advert").alias("a"), F.col("words").alias("a_words"), F.col("high").alias("a_price"))
-    upper = keyed.select(*SAME, "word", "step", F.col("advert").alias("b"), F.col("words").alias("b_words"), F.col("low").alias("b_price"))
+    upper = keyed.select("place", "word", band.alias("band"), "step", F.col("advert").alias("b"), F.col("words").alias("b_words"), F.col("low").alias("b_price"))
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    return lower.join(upper, [*SAME, "word", "step"]).where(
-        ((F.col("own_step") < F.col("step")) | (F.col("a") < F.col("b"))) & (20 * (F.col("b_price") - F.col("a_price")) <= F.col("b_price"))
+    return lower.join(upper, ["place", "word", "band"]).where(
+        F.col("step").between(F.col("own_step"), F.col("own_step") + 2)
+        & ((F.col("own_step") < F.col("step")) | (F.col("a") < F.col("b"))) & (20 * (F.col("b_price") - F.col("a_price")) <= F.col("b_price"))
         & (5 * shared >= 4 * (F.size("a_words") + F.size("b_words") - shared))).select("a", "b")
 
 
@@ -73,10 +82,15 @@ def duplicate_adverts(silver: DataFrame) -> DataFrame:
     adverts = materialize(compared.groupBy(*alike).agg(
         F.min("line_no").alias("advert"), F.count("*").alias("n"), F.min("prix").alias("low"), F.max("prix").alias("high")))
     roots = connected_components(advert_links(adverts)).withColumnRenamed("node", "advert")
-    placed = materialize(adverts.join(roots, "advert", "left").withColumn("property_line_no", F.coalesce("root", "advert")).drop("root"))
+    # Properties are put together from numbers alone; titles and places are joined once they are known.
+    placed = materialize(adverts.select("advert", "n", "low").join(roots, "advert", "left").withColumn("property_line_no", F.coalesce("root", "advert")).drop("root"))
     properties = placed.groupBy("property_line_no").agg(F.sum("n").alias("adverts"), F.min("low").alias("lowest_price"))
-    known_properties = join_spread(placed.select(*alike, "property_line_no"), properties, ["property_line_no"])
-    return join_spread(compared.select("line_no", *alike), known_properties, alike).select(alone.columns).unionByName(alone)
+    known_properties = join_spread(placed.select("advert", "property_line_no"), properties, ["property_line_no"])
+    # Only properties with several adverts have to be looked up.
+    named = adverts.select("advert", *alike).join(known_properties.where("adverts > 1"), "advert").drop("advert")
+    found = join_spread(compared.select("line_no", "prix", *alike), materialize(named), alike, "left")
+    return found.select("line_no", F.coalesce("property_line_no", "line_no").alias("property_line_no"), F.coalesce("adverts", F.lit(1)).cast("long").alias("adverts"),
+                        F.coalesce("lowest_price", "prix").alias("lowest_price")).unionByName(alone)
 
 
 #: The matching pairs of the table ``silver``, each listing against all others of its place and size.

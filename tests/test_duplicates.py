@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from bayt.plans.duplicates import MATCHING_ADVERTS_SQL, duplicate_adverts, title_words
+from bayt.plans.duplicates import MATCHING_ADVERTS_SQL, advert_links, duplicate_adverts, title_words
 from bayt.session import materialize
 
 SCHEMA = "line_no long, transaction string, ville string, type_bien string, surface double, nb_chambres int, prix double, titre string"
@@ -78,3 +78,12 @@ def test_no_adverts(spark):
     assert duplicate_adverts(spark.createDataFrame([], SCHEMA)).count() == 0
     lone = spark.createDataFrame([(1, None, None, None, None, None, None, None)], SCHEMA)
     assert _found(lone.where(F.lit(True))) == {1: (1, 1, None)}
+
+
+def test_adverts_are_compared_by_the_short_name_of_their_place(spark):
+    rows = [(i, "vente", "rabat", "villa", 80.0, 2, ["mer", "vue"], step, price, price) for i, step, price in ((1, 3, 118.0), (2, 4, 123.0), (3, 5, 130.0), (4, 9, 160.0))]
+    adverts = spark.createDataFrame(rows, "advert long, transaction string, ville string, type_bien string, surface double, nb_chambres int, words array<string>, step long, low double, high double")
+    links = advert_links(adverts)
+    assert {tuple(r) for r in links.collect()} == {(1, 2)}
+    # The pairs are looked for without moving the columns that make up a place.
+    assert "ville" not in links._jdf.queryExecution().optimizedPlan().toString()

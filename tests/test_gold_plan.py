@@ -40,3 +40,7 @@ def test_rows_without_copies_stay_in_place(spark):
     rows = [(3, "x", None), (1, "x", None), (2, None, "x"), (4, None, None), (5, None, None), (6, "y", "z")]
     df = spark.createDataFrame(rows, "n long, a string, b string")
     assert sorted(r["n"] for r in dedup_exact(df, ["a", "b"], "n").collect()) == [1, 2, 4, 6]
+
+
+def test_imputed_rows_are_read_from_the_rows_before_them(cleaned):
+    assert set(cleaned.labelled.inputFiles()) <= set(cleaned.base.inputFiles())

@@ -24,7 +24,7 @@ from bayt.plans.history import (
 )
 from bayt.plans.schema import LISTING_COLUMNS
 from bayt.sources.bronze import bronze_listings
-from bayt.sources.keyed_table import update_table
+from bayt.sources.keyed_table import bucket_of, update_table
 from bayt.streaming.updates import UPDATE_SCHEMA, change_records, merge_updates
 
 T0 = dt.datetime(2026, 1, 1)
@@ -83,6 +83,13 @@ def test_versions_in_any_order_of_delivery(spark):
         assert _rows(current_listings(events)) == _rows(merged)
 
 
+def test_events_dealt_by_bucket_are_not_shuffled_again(spark):
+    raw, _ = _made_up(spark)
+    dealt = base_events(raw).withColumn("bucket", bucket_of("annonce_id")).repartition("bucket")
+    plan = combine_events(dealt)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_an_update_rewrites_only_its_own_buckets(spark):
     raw, changes = _made_up(spark)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/events"

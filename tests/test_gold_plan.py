@@ -44,3 +44,7 @@ def test_rows_without_copies_stay_in_place(spark):
 
 def test_imputed_rows_are_read_from_the_rows_before_them(cleaned):
     assert set(cleaned.labelled.inputFiles()) <= set(cleaned.base.inputFiles())
+
+
+def test_labelled_rows_are_read_from_the_typed_rows(cleaned):
+    assert set(cleaned.typed.inputFiles()) <= set(cleaned.labelled.inputFiles())

@@ -47,7 +47,7 @@ def measure_model(wh: Warehouse, *columns: str) -> DataFrame:
     bien = t["dim_bien"].join(t["subdim_type_bien"], "type_id").select("bien_id", "type_bien")
     anomalies = t["dim_anomalies"].join(
         F.broadcast(t["subdim_anomalie_detail"].select("detail_id", "prix_par_m2_broken")), "detail_id"
-    ).select("anomalie_id", "is_anomaly", "prix_par_m2_broken")
+    ).select("anomalie_id", "is_anomaly", "prix_par_m2_broken").where("is_anomaly or prix_par_m2_broken")  # other facts get false without a row
     m = t["fact_annonces"].where(F.col("prix_par_m2").isNull() | (F.col("prix_par_m2") > 0))
     dimensions = [
         (t["dim_date"], "date_id", "inner"), (loc, "localisation_id", "inner"), (bien, "bien_id", "inner"),
@@ -121,11 +121,12 @@ def _apply_where(model: DataFrame, where: dict | None, skip: set[str] = frozense
 
 
 def measures(model: DataFrame, names: list[str], by: list[str] | None = None, where: dict | None = None,
-             wh: Warehouse | None = None) -> DataFrame:
+             wh: Warehouse | None = None, prices: DataFrame | None = None) -> DataFrame:
     """Evaluate ``names`` per ``by`` group under ``where`` filters (column -> value, list or Column).
 
     Returns one row per group that has model rows, with one column per measure.
     ``wh`` is needed for the dimension counts ``city_count`` and ``districts_per_city``.
+    ``prices`` are the rows of ``model`` with the columns that the median price needs, where these take fewer joins.
     Measures that fix a column ignore a grouping by it and the filter listed under
     its name; all-cities baselines and ranks are computed before a city filter,
     which then selects rows. Measures against earlier months need ``year`` and ``month`` in
@@ -175,7 +176,7 @@ def measures(model: DataFrame, names: list[str], by: list[str] | None = None, wh
         if n in need:
             out = out.withColumn(n, F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")))
     if "median_price" in need:
-        med = exact_quantiles(rows, "prix", [0.5], by=by).select(*by, F.col("value").alias("median_price"))
+        med = exact_quantiles(rows if prices is None else _apply_where(prices, where), "prix", [0.5], by=by).select(*by, F.col("value").alias("median_price"))
         out = join_null_safe(out, med, by, "left")
     if need & TOP_PLACES:
         out = join_null_safe(out, top_places(rows, by).select(*by, *sorted(need & TOP_PLACES)), by, "left")
@@ -247,7 +248,7 @@ def report(wh: Warehouse, names: list[str], by: list[str]) -> DataFrame:
         columns.add("quartier")
     if need & TIME_MEASURES:
         columns.add("date_publication")
-    return measures(measure_model(wh, *columns), names, by, wh=wh)
+    return measures(measure_model(wh, *columns), names, by, wh=wh, prices=measure_model(wh, *by, "prix"))
 
 
 KPI_MEASURES = [

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from bayt.operators.dedup import dedup_exact
 from bayt.operators.impute import fill_group_typical
+from bayt.operators.quantiles import exact_quantiles
+from bayt.plans import measures
 from bayt.plans.warehouse import KEY_SETS, flat_view, keyed_silver, observed_keys
 
 
@@ -48,3 +50,12 @@ def test_imputed_rows_are_read_from_the_rows_before_them(cleaned):
 
 def test_labelled_rows_are_read_from_the_typed_rows(cleaned):
     assert set(cleaned.typed.inputFiles()) <= set(cleaned.labelled.inputFiles())
+
+
+def test_median_price_is_read_without_the_anomaly_table(monkeypatch, warehouse):
+    seen = []
+    monkeypatch.setattr(measures, "exact_quantiles", lambda rows, *args, **kw: seen.append(rows) or exact_quantiles(rows, *args, **kw))
+    found = measures.kpi_overview(warehouse).collect()[0]
+    assert not set(seen[0].inputFiles()) & set(warehouse["dim_anomalies"].inputFiles())
+    want = measures.measures(measures.measure_model(warehouse), measures.KPI_MEASURES, wh=warehouse).collect()[0]
+    assert found["median_price"] == want["median_price"] and found["anomaly_count"] == want["anomaly_count"] > 0

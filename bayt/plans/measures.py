@@ -56,7 +56,8 @@ def measure_model(wh: Warehouse, *columns: str) -> DataFrame:
     ]
     for dimension, key, how in dimensions:
         if not columns or set(columns) & set(dimension.columns):
-            m = m.join(dimension, key, how)
+            # Dimensions joined from several tables are written: their size is known then, and small ones don't shuffle the facts.
+            m = m.join(materialize(dimension) if key in ("localisation_id", "bien_id") else dimension, key, how)
     attributes = {
         **{c: F.col(c) for c in ("annonce_id", "date_publication")},
         **{c: F.col(c).cast("int") for c in ("year", "month", "quarter")},

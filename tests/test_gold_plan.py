@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from bayt.operators.dedup import dedup_exact
 from bayt.operators.impute import fill_group_typical
 from bayt.operators.quantiles import exact_quantiles
@@ -59,3 +61,15 @@ def test_median_price_is_read_without_the_anomaly_table(monkeypatch, warehouse):
     assert not set(seen[0].inputFiles()) & set(warehouse["dim_anomalies"].inputFiles())
     want = measures.measures(measures.measure_model(warehouse), measures.KPI_MEASURES, wh=warehouse).collect()[0]
     assert found["median_price"] == want["median_price"] and found["anomaly_count"] == want["anomaly_count"] > 0
+
+
+@pytest.fixture
+def long_facts(spark, warehouse):
+    """A broadcast limit that the facts exceed and the dimensions of places and properties don't."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    yield warehouse
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reports_by_place_leave_long_facts_where_they_are(long_facts):
+    assert _row_shuffles(measures.measure_model(long_facts, "ville", "quartier", "prix")) == 0

@@ -50,9 +50,9 @@ def measure_model(wh: Warehouse, *columns: str) -> DataFrame:
     ).select("anomalie_id", "is_anomaly", "prix_par_m2_broken").where("is_anomaly or prix_par_m2_broken")  # other facts get false without a row
     m = t["fact_annonces"].where(F.col("prix_par_m2").isNull() | (F.col("prix_par_m2") > 0))
     dimensions = [
+        (anomalies, "anomalie_id", "left"),  # the only one as long as the facts: joined while these are narrow
         (t["dim_date"], "date_id", "inner"), (loc, "localisation_id", "inner"), (bien, "bien_id", "inner"),
         (t["dim_transaction"], "transaction_id", "inner"), (F.broadcast(t["dim_category"]), "prix_category_id", "inner"),
-        (anomalies, "anomalie_id", "left"),
     ]
     for dimension, key, how in dimensions:
         if not columns or set(columns) & set(dimension.columns):

@@ -73,3 +73,9 @@ def long_facts(spark, warehouse):
 
 def test_reports_by_place_leave_long_facts_where_they_are(long_facts):
     assert _row_shuffles(measures.measure_model(long_facts, "ville", "quartier", "prix")) == 0
+
+
+def test_facts_meet_the_anomaly_table_while_they_are_narrow(long_facts):
+    plan = measures.measure_model(long_facts, "ville", "is_anomaly")._jdf.queryExecution().executedPlan().toString()
+    # An inner step stands further down.
+    assert plan.index("BroadcastHashJoin [localisation_id") < plan.index("SortMergeJoin [anomalie_id")

@@ -249,7 +249,11 @@ def report(wh: Warehouse, names: list[str], by: list[str]) -> DataFrame:
         columns.add("quartier")
     if need & TIME_MEASURES:
         columns.add("date_publication")
-    return measures(measure_model(wh, *columns), names, by, wh=wh, prices=measure_model(wh, *by, "prix"))
+    model = measure_model(wh, *columns)
+    if columns & {"is_anomaly", "prix_par_m2_broken"} and any(set(by) & set(FIXED[n][0]) for n in need if n in FIXED):
+        # Measures that fix a grouped column take a pass of their own: the long anomaly table is joined once for all passes.
+        model = materialize(model)
+    return measures(model, names, by, wh=wh, prices=measure_model(wh, *by, "prix"))
 
 
 KPI_MEASURES = [

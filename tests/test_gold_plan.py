@@ -79,3 +79,10 @@ def test_facts_meet_the_anomaly_table_while_they_are_narrow(long_facts):
     plan = measures.measure_model(long_facts, "ville", "is_anomaly")._jdf.queryExecution().executedPlan().toString()
     # An inner step stands further down.
     assert plan.index("BroadcastHashJoin [localisation_id") < plan.index("SortMergeJoin [anomalie_id")
+
+
+def test_grouped_measures_join_the_anomaly_table_once(long_facts):
+    found = measures.report(long_facts, ["total_listings", "sale_count", "anomaly_count"], ["ville", "transaction"])
+    assert not set(found.inputFiles()) & set(long_facts["dim_anomalies"].inputFiles())
+    want = measures.measures(measures.measure_model(long_facts), ["total_listings", "sale_count", "anomaly_count"], ["ville", "transaction"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))

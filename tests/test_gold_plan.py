@@ -7,7 +7,7 @@ import pytest
 from bayt.operators.dedup import dedup_exact
 from bayt.operators.impute import fill_group_typical
 from bayt.operators.quantiles import exact_quantiles
-from bayt.plans import measures
+from bayt.plans import gold_jobs, measures
 from bayt.plans.warehouse import KEY_SETS, flat_view, keyed_silver, observed_keys
 
 
@@ -86,3 +86,10 @@ def test_grouped_measures_join_the_anomaly_table_once(long_facts):
     assert not set(found.inputFiles()) & set(long_facts["dim_anomalies"].inputFiles())
     want = measures.measures(measures.measure_model(long_facts), ["total_listings", "sale_count", "anomaly_count"], ["ville", "transaction"])
     assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_flat_export_joins_the_facts_once(monkeypatch, spark, long_facts):
+    monkeypatch.setattr(gold_jobs, "warehouse_for", lambda *args: long_facts)
+    flat = gold_jobs.export_flat_csv_job(spark, "")
+    assert not set(flat.inputFiles()) & set(long_facts.fact.inputFiles())
+    assert flat.count() == long_facts.fact.count()
